@@ -1,0 +1,68 @@
+"""Compare a Spark result with the same question asked of DuckDB."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = (
+    "quote_pages", "live_quotes", "price_history", "commodity_aliases", "users", "posts", "new_posts",
+    "registrations", "site_events", "shipments", "places", "routes",
+)
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6)
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    return v
+
+
+def rows_of(records: list, columns: list[str]) -> list[tuple]:
+    out = [tuple(_norm(r[c]) for c in columns) for r in records]
+    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    cols = df.columns
+    return cols, rows_of([r.asDict(recursive=True) for r in df.collect()], cols)
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    data = res.fetchall()
+    return cols, rows_of([dict(zip(cols, r)) for r in data], cols)
+
+
+def assert_same(df, con, sql: str) -> None:
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duck_rows(con, sql)
+    assert s_cols == d_cols, (s_cols, d_cols)
+    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
+    for a, b in zip(s_rows, d_rows):
+        assert a == b, (a, b)
