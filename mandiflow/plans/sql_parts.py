@@ -33,3 +33,15 @@ priced AS (
          market || ', ' || {title_case_sql(f"upper({strip_sql('state')})")} AS market_label
   FROM (SELECT *, {plain_number_sql("replace(modal_price, ',', '')")} AS n FROM live_quotes) q
 )"""
+
+
+# price_history cleaned: match keys, parsed day, month (NaT when unparsed), numeric price.
+CLEAN_HISTORY = f"""
+hist AS (
+  SELECT lower({strip_sql('commodity')}) AS commodity_key, lower({strip_sql('state')}) AS state_key, market_name,
+         d AS price_day, coalesce(strftime(d, '%Y-%m'), 'NaT') AS month,
+         {plain_number_sql('modal_price')} AS modal_price
+  FROM (SELECT *, CASE WHEN regexp_full_match(price_date, '[0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}}')
+                       THEN CAST(try_strptime(price_date, '%d %b %Y') AS DATE) END AS d
+        FROM price_history)
+)"""
