@@ -45,3 +45,30 @@ hist AS (
                        THEN CAST(try_strptime(price_date, '%d %b %Y') AS DATE) END AS d
         FROM price_history)
 )"""
+
+
+def blank_sql(x: str) -> str:
+    return f"({x} IS NULL OR {x} = '')"
+
+
+def bad_sql(x: str) -> str:
+    return f"(NOT {blank_sql(x)} AND {plain_number_sql(x)} IS NULL)"
+
+
+# Shipments whose amounts are blank or parse, with defaults applied.
+PARSED_SHIPMENTS = f"""
+ps AS (
+  SELECT s.*, NOT {blank_sql('price')} AS price_given, NOT {blank_sql('distance')} AS distance_given,
+         coalesce({plain_number_sql('quantity')}, 0.0) AS q, coalesce({plain_number_sql('price')}, 0.0) AS p,
+         coalesce({plain_number_sql('distance')}, 0.0) AS dist, coalesce({plain_number_sql('rate_per_km')}, 25.0) AS rate
+  FROM shipments s
+  WHERE NOT {bad_sql('quantity')} AND NOT {bad_sql('price')} AND NOT {bad_sql('distance')}
+    AND NOT {bad_sql('rate_per_km')}
+)"""
+
+# Newest board, priced and labelled; first geocoder hit per place; first route per directed pair.
+NEWEST_BOARD = f"""
+{PRICED_QUOTES.strip()},
+board AS (SELECT * FROM priced WHERE snapshot_id = (SELECT max(snapshot_id) FROM live_quotes)),
+hits AS (SELECT place, arg_min(lat, hit_rank) AS lat, arg_min(lon, hit_rank) AS lon FROM places GROUP BY place),
+fr AS (SELECT origin, destination, arg_min(distance_m, route_rank) AS distance_m FROM routes GROUP BY ALL)"""
