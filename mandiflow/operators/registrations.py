@@ -109,10 +109,14 @@ def admitted_users(users: DataFrame, verdicts: DataFrame) -> DataFrame:
     return users.unionByName(new.select(*users.columns))
 
 
-def append_new_posts(posts: DataFrame, new_posts: DataFrame) -> DataFrame:
-    """A verdict per submission: seq, accepted, reason, new_id (current largest id plus seq)."""
+def append_new_posts(posts: DataFrame, new_posts: DataFrame, base_id: int | None = None) -> DataFrame:
+    """A verdict per submission: seq, accepted, reason, new_id (current largest id plus seq).
+
+    ``base_id`` fixes the largest existing id up front (a stream numbers
+    against the table it started from); by default it is read from ``posts``.
+    """
     judged = validate_posts(new_posts, trim=False)
-    max_id = posts.agg(F.max("id")).scalar()
+    max_id = F.lit(base_id) if base_id is not None else posts.agg(F.max("id")).scalar()
     return judged.select(
         "seq",
         F.col("is_valid").alias("accepted"),

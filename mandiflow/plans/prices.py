@@ -310,3 +310,23 @@ def coverage_on_newest(quotes: DataFrame) -> DataFrame:
     """Distinct markets, commodities and states on the newest snapshot only."""
     newest = quotes.agg(F.max("snapshot_id").alias("snapshot_id"))
     return Q.coverage_counts(quotes.join(newest, "snapshot_id", "left_semi"))
+
+
+QUOTE_COLUMNS = ["snapshot_id", "row_ord", "state", "market", "commodity", "min_price", "modal_price", "max_price"]
+
+
+def export_prices_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quotes table as headered CSV and return the files read back as text."""
+    from mandiflow.session import run_dir
+    from mandiflow.sources.sinks import export_csv, read_csv_text
+
+    out = run_dir(spark, "prices_csv")
+    export_csv(_quotes(spark, tables_dir).select(*QUOTE_COLUMNS), out)
+    return read_csv_text(spark, out, QUOTE_COLUMNS)
+
+
+EXPORT_PRICES_CSV_SQL = """
+SELECT CAST(snapshot_id AS VARCHAR) AS snapshot_id, CAST(row_ord AS VARCHAR) AS row_ord, state, market, commodity,
+       min_price, modal_price, max_price
+FROM live_quotes
+"""

@@ -57,3 +57,44 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/mandiflow/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators that run Python on executors (page parsing, stateful stream
+    updates) call this. It zips the package as loaded on the driver and adds
+    it with ``addPyFile``, the same thing ``--py-files`` does at submit time;
+    Spark then distributes the archive to every executor.
+    """
+    import io
+    import os
+    import zipfile
+
+    import mandiflow
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(mandiflow.__file__))
+    if not os.path.isdir(pkg_dir):
+        _SHIPPED.add(app)
+        return
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        root = os.path.dirname(pkg_dir)
+        for folder, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    target = os.path.join(tempfile.mkdtemp(prefix="mandiflow-pyfiles-"), "mandiflow.zip")
+    with open(target, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -21,6 +21,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
     ``2,150`` therefore stays one field. Empty strings are written as ``""``
     so they read back as empty strings, while NULLs stay unquoted-empty.
+    Surrounding spaces are kept: Spark's CSV writer trims them by default.
     """
     (
         df.write.mode("errorifexists")
@@ -28,10 +29,17 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
 
+# An unquoted empty field already reads as NULL; no text field should also turn into NULL,
+# so the reader's NULL marker is a character CSV text never holds.
+NO_NULL_TEXT = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read headered CSV written by ``export_csv`` with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
@@ -41,6 +49,9 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("nullValue", NO_NULL_TEXT)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
