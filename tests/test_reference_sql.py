@@ -1,0 +1,36 @@
+"""Every query that has a reference SQL text gives the same rows as that SQL on DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from mandiflow.plans import community, history, prices, streams, transport
+from oracle import assert_same, duck
+
+MODULES = (prices, history, transport, community, streams)
+
+
+def _pairs():
+    out = []
+    for mod in MODULES:
+        for name in dir(mod):
+            if name.endswith("_SQL") and not name.startswith("_"):
+                fn = getattr(mod, name[: -len("_SQL")].lower(), None)
+                if callable(fn):
+                    out.append(pytest.param(fn, getattr(mod, name), id=f"{mod.__name__.rsplit('.', 1)[-1]}.{fn.__name__}"))
+    return out
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("query,sql", _pairs())
+def test_matches_reference_sql(spark, sf001, con, query, sql):
+    assert_same(query(spark, sf001), con, sql)
+
+
+@pytest.mark.parametrize("query,sql", [p for p in _pairs() if "stream" not in p.id])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
+    assert_same(query(spark, odd_dir), duck(odd_dir), sql)
