@@ -119,13 +119,14 @@ def month_spine(history: DataFrame) -> DataFrame:
     return months.select("commodity_key", F.row_number().over(w).alias("pos"), "month")
 
 
-def _series_keys(h: DataFrame) -> DataFrame:
+def _series_keys(means: DataFrame) -> DataFrame:
     # One key row per series to draw: national and state for each (commodity, state)
-    # with history, and one per market of that state.
-    pairs = h.where(F.col("state_key").isNotNull()).select("commodity_key", "state_key").distinct()
+    # with history, and one per market of that state. All come from the state and
+    # market levels of the monthly means, which are already small.
+    pairs = means.where(F.col("level") == "state").select("commodity_key", "state_key").distinct()
     markets = (
-        h.where(F.col("state_key").isNotNull() & F.col("market_name").isNotNull())
-        .select("commodity_key", "state_key", F.col("market_name").alias("market"))
+        means.where(F.col("level") == "market")
+        .select("commodity_key", "state_key", "market")
         .distinct()
         .withColumn("level", F.lit("market"))
     )
@@ -136,23 +137,28 @@ def _series_keys(h: DataFrame) -> DataFrame:
     return national.unionByName(state).unionByName(markets)
 
 
-def align_series(history: DataFrame) -> DataFrame:
-    """Every national, state and market series of each (commodity, state) on the commodity's month axis.
+def spine_of(means: DataFrame) -> DataFrame:
+    """The month axis from the national level: every month with a row, NaT included."""
+    return means.where(F.col("level") == "national").select("commodity_key", "month")
 
-    Months of the axis without rows in a series give NULL, never zero or a
-    carried-forward value. The axis and the series keys are aggregates, so
-    both sides of the joins are as small as the result itself.
-    """
-    h = _cleaned(history).where(F.col("commodity_key").isNotNull())
-    spine = h.select("commodity_key", "month").distinct()
-    keys = _series_keys(h)
-    means = monthly_levels(h)
-    grid = keys.join(spine, "commodity_key")
+
+def level_means(means: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The national, state and market means as separate join-ready tables."""
     national = means.where(F.col("level") == "national").select("commodity_key", "month", F.col("avg_price").alias("n_avg"))
     state = means.where(F.col("level") == "state").select("commodity_key", "state_key", "month",
                                                           F.col("avg_price").alias("s_avg"))
     market = means.where(F.col("level") == "market").select("commodity_key", "state_key", "market", "month",
                                                             F.col("avg_price").alias("m_avg"))
+    return national, state, market
+
+
+def place_on_axis(keys: DataFrame, means: DataFrame) -> DataFrame:
+    """Series keys (commodity, state, level, market) times the commodity's months, with the means.
+
+    Months without rows in a series give NULL, never zero or a carried-forward value.
+    """
+    national, state, market = level_means(means)
+    grid = keys.join(spine_of(means), "commodity_key")
     out = (
         grid.join(national, ["commodity_key", "month"], "left")
         .join(state, ["commodity_key", "state_key", "month"], "left")
@@ -163,7 +169,20 @@ def align_series(history: DataFrame) -> DataFrame:
         .when(F.col("level") == "state", F.col("s_avg"))
         .otherwise(F.col("m_avg"))
     )
-    return out.select("commodity_key", "state_key", "level", "market", "month", avg.alias("avg_price"))
+    return out.withColumn("avg_price", avg).drop("n_avg", "s_avg", "m_avg")
+
+
+def align_series(history: DataFrame) -> DataFrame:
+    """Every national, state and market series of each (commodity, state) on the commodity's month axis.
+
+    The history is scanned once: one grouping-sets aggregate yields all
+    means, and the axis and series keys are read off that small result, so
+    every join below runs on aggregates rather than on history rows.
+    """
+    means = monthly_levels(history).checkpoint()
+    return place_on_axis(_series_keys(means), means).select(
+        "commodity_key", "state_key", "level", "market", "month", "avg_price"
+    )
 
 
 def monthly_history_coverage(history: DataFrame) -> DataFrame:

@@ -25,6 +25,21 @@ def _priced(quotes: DataFrame) -> DataFrame:
     return clean_prices(quotes) if "price" not in quotes.columns else quotes
 
 
+def state_sums(quotes: DataFrame) -> DataFrame:
+    """Sum and count of prices per (snapshot, commodity, state as stored): the base of every average.
+
+    Means at any coarser level are re-aggregated from these small sums, so a
+    report needs one pass over the quotes for all of its averages and requests.
+    """
+    return _priced(quotes).groupBy("snapshot_id", "commodity", "state").agg(
+        F.sum("price").alias("price_sum"), F.count("*").alias("n")
+    )
+
+
+def _mean(sums: DataFrame, keys: list, name: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(round2(F.sum("price_sum") / F.sum("n")).alias(name), F.sum("n").alias("quotes"))
+
+
 def national_average(quotes: DataFrame) -> DataFrame:
     """Mean price per (snapshot, commodity), unparsed prices counted as 0, half-even at 2 places."""
     return _priced(quotes).groupBy("snapshot_id", "commodity").agg(
@@ -58,9 +73,15 @@ def present_requests(quotes: DataFrame) -> DataFrame:
     return quotes.select("snapshot_id", "commodity", request_state(F.col("state")).alias("state_name")).distinct()
 
 
-def attach_state_average(requests: DataFrame, quotes: DataFrame) -> DataFrame:
+def attach_state_average(requests: DataFrame, quotes: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Add ``state_avg`` and ``has_state_data``; a state without quotes gives 0 and false."""
-    means = _state_means(quotes)
+    if sums is None:
+        means = _state_means(quotes)
+    else:
+        means = _mean(
+            sums.withColumn("state_name", state_key(F.col("state"))),
+            ["snapshot_id", "commodity", "state_name"], "state_avg",
+        ).drop("quotes")
     joined = requests.join(means, ["snapshot_id", "commodity", "state_name"], "left")
     return joined.select(
         *requests.columns,
@@ -144,10 +165,13 @@ def price_comparison_report(
     ranking, so the join fans out by at most ``k`` rows per request.
     """
     priced = _priced(quotes)
+    sums = state_sums(priced)
     if requests is None:
-        requests = present_requests(priced)
-    averaged = attach_state_average(requests, priced).join(
-        national_average(priced).drop("quotes"), ["snapshot_id", "commodity"]
+        requests = sums.select(
+            "snapshot_id", "commodity", request_state(F.col("state")).alias("state_name")
+        ).distinct()
+    averaged = attach_state_average(requests, priced, sums).join(
+        _mean(sums, ["snapshot_id", "commodity"], "national_avg").drop("quotes"), ["snapshot_id", "commodity"]
     )
     state_lists = _state_list(priced, state_k, highest=False).withColumn("list_name", F.lit("state_low")).unionByName(
         _state_list(priced, state_k, highest=True).withColumn("list_name", F.lit("state_high"))
