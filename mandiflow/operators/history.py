@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandiflow.functions import plain_number, round2, strip
+from mandiflow.session import checkpointed
 
 UNPARSED_MONTH = "NaT"
 # Day (1-2 digits), English month abbreviation in any case, 4-digit year, single spaces.
@@ -179,7 +180,7 @@ def align_series(history: DataFrame) -> DataFrame:
     means, and the axis and series keys are read off that small result, so
     every join below runs on aggregates rather than on history rows.
     """
-    means = monthly_levels(history).checkpoint()
+    means = checkpointed(monthly_levels(history))
     return place_on_axis(_series_keys(means), means).select(
         "commodity_key", "state_key", "level", "market", "month", "avg_price"
     )

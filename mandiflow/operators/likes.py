@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mandiflow.session import checkpointed
+
 LIKE_ACTIONS = ("like", "unlike")
 
 
@@ -63,7 +65,7 @@ def replay_likes(
     ``start``: post_id, likes0 (count before the first event, NULL as 0).
     Returns post_id, likes, last_change (NULL when no event changed the count).
     """
-    per_event = _chunked(events, order, partitions).checkpoint(eager=True)
+    per_event = checkpointed(_chunked(events, order, partitions))
 
     chunks = per_event.groupBy("post_id", "chunk").agg(
         F.sum("delta").alias("a"), F.least(F.lit(0), F.min("s")).alias("m")

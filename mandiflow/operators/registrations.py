@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mandiflow.functions import PLAIN_NUMBER, plain_number, strip
 from mandiflow.operators.community import pack_crops, validate_posts
+from mandiflow.session import checkpointed
 
 REQUIRED_SIGNUP_FIELDS = ("full_name", "email", "phone", "user_type")
 MAX_ROUNDS = 1000
@@ -50,21 +51,21 @@ def _admission_rounds(candidates: DataFrame) -> DataFrame:
     single_e = c.groupBy("email").agg(F.count("*").alias("n"), F.min("seq").alias("seq")).where("n = 1")
     single_p = c.groupBy("phone").agg(F.count("*").alias("n"), F.min("seq").alias("seq")).where("n = 1")
     free = single_e.select("seq").join(single_p.select("seq"), "seq").select("seq", F.lit(True).alias("admitted"))
-    remaining = c.join(free.select("seq"), "seq", "left_anti").checkpoint()
+    remaining = checkpointed(c.join(free.select("seq"), "seq", "left_anti"))
     decided = [free]
     for _ in range(MAX_ROUNDS):
         if remaining.isEmpty():
             break
         first_e = remaining.groupBy("email").agg(F.min("seq").alias("seq")).select("seq")
         first_p = remaining.groupBy("phone").agg(F.min("seq").alias("seq")).select("seq")
-        admitted = remaining.join(first_e, "seq", "left_semi").join(first_p, "seq", "left_semi").checkpoint()
+        admitted = checkpointed(remaining.join(first_e, "seq", "left_semi").join(first_p, "seq", "left_semi"))
         rest = remaining.join(admitted.select("seq"), "seq", "left_anti")
         clash = rest.join(admitted.select("email"), "email", "left_semi").select("seq").unionByName(
             rest.join(admitted.select("phone"), "phone", "left_semi").select("seq")
         ).distinct()
         decided.append(admitted.select("seq", F.lit(True).alias("admitted")))
         decided.append(clash.select("seq", F.lit(False).alias("admitted")))
-        remaining = rest.join(clash, "seq", "left_anti").checkpoint()
+        remaining = checkpointed(rest.join(clash, "seq", "left_anti"))
     else:
         raise RuntimeError("registration conflicts did not settle")
     out = decided[0]
@@ -79,7 +80,7 @@ def admit_registrations(users: DataFrame, registrations: DataFrame) -> DataFrame
     New ids are the current largest id plus ``seq``: distinct, above every
     existing id and increasing with ``seq``, without a global row numbering.
     """
-    judged = _eligible(users, registrations).checkpoint()
+    judged = checkpointed(_eligible(users, registrations))
     candidates = judged.where(F.col("reason").isNull())
     verdicts = _admission_rounds(candidates)
     max_id = users.agg(F.max("id")).scalar()

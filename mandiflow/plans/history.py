@@ -49,6 +49,7 @@ def write_clean_history(spark: SparkSession, history_raw: DataFrame, out: str) -
         F.count_if(F.col("price_day").isNull()).alias("unparsed_dates"),
         F.count_if(F.col("modal_price").isNull()).alias("unparsed_prices"),
     ).first().asDict()
+    spark.createDataFrame([counts]).coalesce(1).write.json(f"{out}_report")
     log.info("cleaned history at %s: %s", out, json.dumps(counts))
     return counts
 

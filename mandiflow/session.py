@@ -98,3 +98,13 @@ def ship_package(spark: SparkSession) -> None:
         fh.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate results that several branches of a plan read, so
+    they are computed once and survive the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
