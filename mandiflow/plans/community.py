@@ -339,3 +339,12 @@ SELECT id, full_name, email, phone, user_type, state, district, farm_size, prima
        is_active
 FROM users
 """
+
+
+APPEND_NEW_POSTS_SQL = """
+SELECT seq, ok AS accepted,
+       CASE WHEN coalesce(length(title), 0) = 0 THEN 'missing_title'
+            WHEN coalesce(length(content), 0) = 0 THEN 'missing_content' END AS reason,
+       CASE WHEN ok THEN (SELECT max(id) FROM posts) + seq END AS new_id
+FROM (SELECT *, coalesce(length(title) > 0 AND length(content) > 0, false) AS ok FROM new_posts)
+"""

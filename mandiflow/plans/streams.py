@@ -46,3 +46,11 @@ def stream_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_new_posts")
     J.run_new_posts(spark, tables_dir, read_table(spark, tables_dir, "posts"), out)
     return J.streamed_verdicts(spark, out).select("seq", "accepted", "reason")
+
+
+STREAM_NEW_POSTS_SQL = """
+SELECT seq, coalesce(length(title) > 0 AND length(content) > 0, false) AS accepted,
+       CASE WHEN coalesce(length(title), 0) = 0 THEN 'missing_title'
+            WHEN coalesce(length(content), 0) = 0 THEN 'missing_content' END AS reason
+FROM new_posts
+"""
