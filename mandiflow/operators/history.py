@@ -207,3 +207,47 @@ def approx_history_quantiles(history: DataFrame, accuracy: int = 10000) -> DataF
     )
     return q.select("commodity_key", "month", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p90"))
+
+
+def seasonal_price_index(history: DataFrame) -> DataFrame:
+    """How each calendar month's prices compare with the commodity's overall mean (100 = average).
+
+    Tells a farmer in which months a commodity usually sells dear or cheap.
+    Only dated, priced rows count. Two aggregates over the same scan; the
+    join is between small per-commodity tables.
+    """
+    h = _cleaned(history).where(
+        F.col("commodity_key").isNotNull() & F.col("price_day").isNotNull() & F.col("modal_price").isNotNull()
+    )
+    by_month = h.groupBy("commodity_key", F.month("price_day").alias("calendar_month")).agg(
+        F.avg("modal_price").alias("_m"), F.count("*").alias("rows")
+    )
+    overall = h.groupBy("commodity_key").agg(F.avg("modal_price").alias("_all"))
+    joined = by_month.join(overall, "commodity_key")
+    return joined.select(
+        "commodity_key", "calendar_month", "rows", round2(F.col("_m")).alias("avg_price"),
+        round2(F.try_divide(F.col("_m"), F.nullif(F.col("_all"), F.lit(0.0))) * 100).alias("index"),
+    )
+
+
+def price_volatility_by_market(history: DataFrame) -> DataFrame:
+    """Month-to-month movement of each market's monthly mean price, to flag unstable markets.
+
+    Per (commodity, state, market): months with a mean, the mean of those
+    monthly means, their population standard deviation, and the largest
+    absolute change in percent between consecutive observed months. The
+    window runs over one market's months, so it is as small as the series.
+    """
+    monthly = monthly_market_average(history).where(
+        (F.col("month") != UNPARSED_MONTH) & F.col("avg_price").isNotNull()
+    )
+    w = Window.partitionBy("commodity_key", "state_key", "market_name").orderBy("month")
+    prev = F.lag("avg_price").over(w)
+    change = F.abs(F.try_divide(F.col("avg_price") - prev, F.nullif(prev, F.lit(0.0)))) * 100
+    moves = monthly.withColumn("change_pct", change)
+    return moves.groupBy("commodity_key", "state_key", "market_name").agg(
+        F.count("*").alias("months"),
+        round2(F.avg("avg_price")).alias("mean_price"),
+        round2(F.stddev_pop("avg_price")).alias("price_stddev"),
+        round2(F.max("change_pct")).alias("max_change_pct"),
+    )

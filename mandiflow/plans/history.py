@@ -265,3 +265,42 @@ SELECT live.canonical_key, live_avg, ha.hist_month, ha.hist_avg, live_avg - ha.h
        CASE WHEN ha.hist_avg <> 0 THEN (live_avg - ha.hist_avg) / ha.hist_avg * 100 END AS gap_pct
 FROM live LEFT JOIN ha ON ha.commodity_key = live.canonical_key
 """
+
+
+def seasonal_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.seasonal_price_index(_history(spark, tables_dir))
+
+
+SEASONAL_PRICE_INDEX_SQL = f"""
+WITH {CLEAN_HISTORY},
+h2 AS (SELECT * FROM hist WHERE commodity_key IS NOT NULL AND price_day IS NOT NULL AND modal_price IS NOT NULL),
+bm AS (SELECT commodity_key, CAST(month(price_day) AS INTEGER) AS calendar_month, avg(modal_price) AS m,
+              count(*) AS rows FROM h2 GROUP BY ALL),
+oa AS (SELECT commodity_key, avg(modal_price) AS a FROM h2 GROUP BY ALL)
+SELECT bm.commodity_key, calendar_month, rows, {round2_sql('m')} AS avg_price,
+       CASE WHEN a <> 0 THEN {round2_sql('m / a * 100')} END AS index
+FROM bm JOIN oa USING (commodity_key)
+"""
+
+
+def price_volatility_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.price_volatility_by_market(_history(spark, tables_dir))
+
+
+# Stated in SQL for a tolerance check: engines compute standard deviations differently in the last bits.
+PRICE_VOLATILITY_BY_MARKET_REFERENCE = f"""
+WITH {CLEAN_HISTORY},
+mm AS (
+  SELECT commodity_key, state_key, market_name, month, {round2_sql('avg(modal_price)')} AS avg_price
+  FROM hist WHERE commodity_key IS NOT NULL AND state_key IS NOT NULL AND market_name IS NOT NULL GROUP BY ALL
+),
+mv AS (
+  SELECT *, abs(CASE WHEN lag(avg_price) OVER w <> 0
+                     THEN (avg_price - lag(avg_price) OVER w) / lag(avg_price) OVER w END) * 100 AS change_pct
+  FROM mm WHERE month <> 'NaT' AND avg_price IS NOT NULL
+  WINDOW w AS (PARTITION BY commodity_key, state_key, market_name ORDER BY month)
+)
+SELECT commodity_key, state_key, market_name, count(*) AS months, {round2_sql('avg(avg_price)')} AS mean_price,
+       {round2_sql('stddev_pop(avg_price)')} AS price_stddev, {round2_sql('max(change_pct)')} AS max_change_pct
+FROM mv GROUP BY ALL
+"""
