@@ -72,20 +72,82 @@ def like_count_stream(events: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def run_like_counts(
+def run_like_counts_in_state(
     spark: SparkSession, folder: str, posts: DataFrame, out: str, trigger: dict | None = None,
     max_files: int | None = None,
 ):
-    """Keep like counts in ``out``/counts; the state lives in ``out``/checkpoint."""
+    """Like counts kept in the state store (``applyInPandasWithState``), updates in ``out``/counts.
+
+    Low latency and no growing log, but a post's events of one micro-batch
+    are folded in one task, so ``max_files`` should bound the batch when one
+    post draws a large share of events.
+    """
     ship_package(spark)
     updates = like_count_stream(read_stream(spark, folder, "site_events", max_files), posts)
     writer = updates.writeStream.format("parquet").outputMode("append").option("path", f"{out}/counts")
     return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint")
 
 
+def _latest_counts(spark: SparkSession, out: str, posts_touched: DataFrame) -> DataFrame:
+    """Latest logged (likes, last_event) of the touched posts; none before the first batch."""
+    log = spark.read.schema(LIKE_LOG).parquet(f"{out}/counts")
+    return (
+        log.join(posts_touched, "post_id", "left_semi")
+        .groupBy("post_id")
+        .agg(F.max_by(F.struct("likes", "last_event"), "last_event").alias("s"))
+        .select("post_id", F.col("s.likes").alias("likes"), F.col("s.last_event").alias("last_event"))
+    )
+
+
+LIKE_LOG = "post_id long, likes long, last_event long, batch_id long"
+
+
+def run_like_counts(
+    spark: SparkSession, folder: str, posts: DataFrame, out: str, trigger: dict | None = None,
+    max_files: int | None = None,
+):
+    """Keep like counts current, one micro-batch at a time, with the skew-safe batch replay.
+
+    Each batch: keep like/unlike events on existing posts, drop re-deliveries
+    (an event id already applied to the post, or repeated in the batch),
+    start from the post's last logged count (or its stored likes), replay in
+    event id order with the chunked replay, and append the new counts to the
+    log ``out``/counts. A re-run of a failed batch appends identical rows, so
+    readers taking the latest row per post are unaffected.
+    """
+    from mandiflow.operators.likes import replay_likes
+
+    stored = posts.select(F.col("id").alias("post_id"), F.col("likes").alias("stored_likes"))
+    events = read_stream(spark, folder, "site_events", max_files).where(F.col("action").isin(*LIKE_ACTIONS))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        ev = batch.select("event_id", "post_id", "action").dropDuplicates(["event_id"]).join(
+            stored.select("post_id"), "post_id", "left_semi"
+        )
+        touched = ev.select("post_id").distinct()
+        try:
+            previous = _latest_counts(spark, out, touched)
+        except Exception:
+            previous = spark.createDataFrame([], "post_id long, likes long, last_event long")
+        ev = ev.join(previous.select("post_id", "last_event"), "post_id", "left").where(
+            F.col("last_event").isNull() | (F.col("event_id") > F.col("last_event"))
+        ).select("event_id", "post_id", F.when(F.col("action") == "like", 1).otherwise(-1).alias("delta"))
+        start = stored.join(touched, "post_id", "left_semi").join(previous, "post_id", "left").select(
+            "post_id", F.coalesce(F.col("likes"), F.col("stored_likes")).alias("likes0")
+        )
+        counts = replay_likes(ev, start, ["event_id"]).select("post_id", "likes")
+        last = ev.groupBy("post_id").agg(F.max("event_id").alias("last_event"))
+        counts.join(last, "post_id").withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+            "append"
+        ).parquet(f"{out}/counts")
+
+    writer = events.writeStream.foreachBatch(apply)
+    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint")
+
+
 def current_like_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count per post from the update log."""
-    log = spark.read.schema(LIKE_OUTPUT).parquet(f"{out}/counts")
+    """The latest count per post from the update log (either way of keeping the counts)."""
+    log = spark.read.schema("post_id long, likes long, last_event long").parquet(f"{out}/counts")
     return log.groupBy("post_id").agg(F.max_by("likes", "last_event").alias("likes"))
 
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 import pyarrow.parquet as pq
 
 from mandiflow.operators import ingest as IG
@@ -29,7 +30,8 @@ def _split(src: str, table: str, dest: str, parts: int) -> list[str]:
     return paths
 
 
-def test_like_counts_survive_a_restart(spark, sf001):
+@pytest.mark.parametrize("runner", [J.run_like_counts, J.run_like_counts_in_state])
+def test_like_counts_survive_a_restart(spark, sf001, runner):
     arrivals = tempfile.mkdtemp(prefix="arrivals-")
     staged = tempfile.mkdtemp(prefix="staged-")
     files = _split(sf001, "site_events", staged, 4)
@@ -37,10 +39,10 @@ def test_like_counts_survive_a_restart(spark, sf001):
     posts = read_table(spark, sf001, "posts")
     for f in files[:2]:
         os.link(f, os.path.join(arrivals, os.path.basename(f)))
-    J.run_like_counts(spark, arrivals, posts, out, max_files=1)
+    runner(spark, arrivals, posts, out, max_files=1)
     for f in files[2:]:
         os.link(f, os.path.join(arrivals, os.path.basename(f)))
-    J.run_like_counts(spark, arrivals, posts, out, max_files=1)
+    runner(spark, arrivals, posts, out, max_files=1)
     got = {r.post_id: r.likes for r in J.current_like_counts(spark, out).collect()}
 
     events = read_table(spark, sf001, "site_events")
