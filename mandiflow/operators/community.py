@@ -34,9 +34,18 @@ def posts_with_author(posts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def lookup_users(keys: DataFrame, users: DataFrame, by: str = "email") -> DataFrame:
-    """Resolve a table of keys to user records by exact equality; a miss gives NULL fields."""
-    u = users.select(F.col(by), F.col("id").alias("user_id"), "full_name", "user_type")
-    return keys.where(F.col(by).isNotNull()).join(u, by, "left")
+    """Resolve a table of keys to user records by exact equality; a miss gives NULL fields.
+
+    The users table is first narrowed to the requested keys with a semi-join
+    against the (broadcast, once proven small) key set, so a small lookup
+    does not shuffle every user.
+    """
+    from mandiflow.operators.joins import bounded_broadcast
+
+    keys = keys.where(F.col(by).isNotNull())
+    wanted = bounded_broadcast(keys.select(by).distinct())
+    u = users.join(wanted, by, "left_semi").select(F.col(by), F.col("id").alias("user_id"), "full_name", "user_type")
+    return keys.join(u, by, "left")
 
 
 def farmer_count(users: DataFrame) -> DataFrame:

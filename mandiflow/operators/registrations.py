@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 
 from mandiflow.functions import PLAIN_NUMBER, plain_number, strip
 from mandiflow.operators.community import pack_crops, validate_posts
+from mandiflow.operators.joins import bounded_broadcast
 from mandiflow.session import checkpointed
 
 REQUIRED_SIGNUP_FIELDS = ("full_name", "email", "phone", "user_type")
 MAX_ROUNDS = 1000
 
 
+def _taken(users: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` in the batch that some existing user already has."""
+    wanted = bounded_broadcast(batch.select(key).where(F.col(key).isNotNull()).distinct())
+    return users.select(key).join(wanted, key, "left_semi").distinct()
+
+
 def _eligible(users: DataFrame, registrations: DataFrame) -> DataFrame:
     """Forms with every required field, a readable farm size, and an email and phone nobody has yet."""
     r = registrations
@@ -27,8 +34,11 @@ def _eligible(users: DataFrame, registrations: DataFrame) -> DataFrame:
     for cond, name in reversed(checks):
         reason = F.when(cond, F.lit(name)).otherwise(reason)
     r = r.withColumn("reason", reason)
-    taken_email = users.select("email", F.lit("email_taken").alias("_te"))
-    taken_phone = users.select("phone", F.lit("phone_taken").alias("_tp"))
+    # The batch is small next to the users table: its keys are broadcast (once proven
+    # small) and the users table is semi-joined against them without a shuffle, so
+    # only the taken keys, at most one per form, meet the forms again.
+    taken_email = _taken(users, registrations, "email").withColumn("_te", F.lit("email_taken"))
+    taken_phone = _taken(users, registrations, "phone").withColumn("_tp", F.lit("phone_taken"))
     r = r.join(taken_email, "email", "left").join(taken_phone, "phone", "left")
     return r.withColumn("reason", F.coalesce("reason", "_te", "_tp")).drop("_te", "_tp")
 
