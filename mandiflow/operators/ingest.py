@@ -18,7 +18,7 @@ QUOTE_CELLS = len(QUOTE_TEXT_COLUMNS)
 QUOTE_COLUMNS = ["snapshot_id", "row_ord", *QUOTE_TEXT_COLUMNS, "price", "price_ok"]
 
 
-def judge_pages(page_records: DataFrame) -> DataFrame:
+def assess_pages(page_records: DataFrame) -> DataFrame:
     """Add ``body`` (rows after the header), ``rows_seen``, ``max_cells`` and ``reason`` per page."""
     body = F.slice(F.col("rows"), 2, F.greatest(F.size("rows") - 1, F.lit(0)))
     p = page_records.withColumn("body", F.when(F.size("rows") > 1, body).otherwise(F.array().cast("array<array<string>>")))
@@ -31,7 +31,7 @@ def judge_pages(page_records: DataFrame) -> DataFrame:
 
 def shape_quote_rows(page_records: DataFrame) -> DataFrame:
     """Typed quotes of every accepted page: six text cells plus ``price`` and ``price_ok``."""
-    accepted = judge_pages(page_records).where(F.col("reason").isNull())
+    accepted = assess_pages(page_records).where(F.col("reason").isNull())
     rows = accepted.select("snapshot_id", F.posexplode("body").alias("pos", "cells"))
     cells = [F.coalesce(F.get(F.col("cells"), i), F.lit("")).alias(c) for i, c in enumerate(QUOTE_TEXT_COLUMNS)]
     quotes = rows.select("snapshot_id", (F.col("pos") + 1).cast("long").alias("row_ord"), *cells)
@@ -40,6 +40,6 @@ def shape_quote_rows(page_records: DataFrame) -> DataFrame:
 
 def quote_page_rejects(page_records: DataFrame) -> DataFrame:
     """Pages that yield no quotes: snapshot_id, reason (``over_wide`` or ''), rows_seen, max_cells."""
-    return judge_pages(page_records).where(F.col("reason").isNotNull()).select(
+    return assess_pages(page_records).where(F.col("reason").isNotNull()).select(
         "snapshot_id", "reason", "rows_seen", "max_cells"
     )

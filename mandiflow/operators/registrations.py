@@ -1,7 +1,7 @@
 """Bulk loads into the community tables: sign-ups, new posts and deletions.
 
 Plain Parquet has no ``MERGE``; each operator returns the new table (and a
-per-form verdict), which the caller writes to a new folder.
+per-form decision), which the caller writes to a new folder.
 """
 
 from __future__ import annotations
@@ -85,16 +85,16 @@ def _admission_rounds(candidates: DataFrame) -> DataFrame:
 
 
 def admit_registrations(users: DataFrame, registrations: DataFrame) -> DataFrame:
-    """A verdict per form: seq, admitted, new_id, email, phone, farm_size and the refusal reason.
+    """A decision per form: seq, admitted, new_id, email, phone, farm_size and the refusal reason.
 
     New ids are the current largest id plus ``seq``: distinct, above every
     existing id and increasing with ``seq``, without a global row numbering.
     """
-    judged = checkpointed(_eligible(users, registrations))
-    candidates = judged.where(F.col("reason").isNull())
-    verdicts = _admission_rounds(candidates)
+    checked = checkpointed(_eligible(users, registrations))
+    candidates = checked.where(F.col("reason").isNull())
+    decisions = _admission_rounds(candidates)
     max_id = users.agg(F.max("id")).scalar()
-    out = judged.join(verdicts, "seq", "left")
+    out = checked.join(decisions, "seq", "left")
     admitted = F.coalesce(F.col("admitted"), F.lit(False))
     reason = F.when(admitted, F.lit(None)).otherwise(F.coalesce(F.col("reason"), F.lit("duplicate_in_batch")))
     return out.select(
@@ -109,9 +109,9 @@ def admit_registrations(users: DataFrame, registrations: DataFrame) -> DataFrame
     )
 
 
-def admitted_users(users: DataFrame, verdicts: DataFrame) -> DataFrame:
+def admitted_users(users: DataFrame, decisions: DataFrame) -> DataFrame:
     """The users table after the batch: old rows plus admitted forms as new accounts."""
-    new = verdicts.where("admitted").select(
+    new = decisions.where("admitted").select(
         F.col("new_id").alias("id"), "full_name", "email", "phone", "user_type", "state", "district",
         "farm_size", pack_crops(F.col("crops")).alias("primary_crops"),
         F.col("submitted_at").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("last_login"),
@@ -121,14 +121,14 @@ def admitted_users(users: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def append_new_posts(posts: DataFrame, new_posts: DataFrame, base_id: int | None = None) -> DataFrame:
-    """A verdict per submission: seq, accepted, reason, new_id (current largest id plus seq).
+    """A decision per submission: seq, accepted, reason, new_id (current largest id plus seq).
 
     ``base_id`` fixes the largest existing id up front (a stream numbers
     against the table it started from); by default it is read from ``posts``.
     """
-    judged = validate_posts(new_posts, trim=False)
+    checked = validate_posts(new_posts, trim=False)
     max_id = F.lit(base_id) if base_id is not None else posts.agg(F.max("id")).scalar()
-    return judged.select(
+    return checked.select(
         "seq",
         F.col("is_valid").alias("accepted"),
         "reason",
@@ -137,9 +137,9 @@ def append_new_posts(posts: DataFrame, new_posts: DataFrame, base_id: int | None
     )
 
 
-def appended_posts(posts: DataFrame, verdicts: DataFrame) -> DataFrame:
+def appended_posts(posts: DataFrame, decisions: DataFrame) -> DataFrame:
     """The posts table with the accepted submissions: zero likes, both times = submission time."""
-    new = verdicts.where("accepted").select(
+    new = decisions.where("accepted").select(
         F.col("new_id").alias("id"), "user_id", "title", "content", "category", F.lit(0).cast("long").alias("likes"),
         F.col("submitted_at").alias("created_at"), F.col("submitted_at").alias("updated_at"),
     )

@@ -284,24 +284,24 @@ FROM pn GROUP BY category
 
 
 def admit_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge the sign-up batch, write the new users table and the refused forms, return the verdicts."""
+    """Check the sign-up batch, write the new users table and the refused forms, return the decisions."""
     users = _t(spark, tables_dir, "users")
-    verdicts = RG.admit_registrations(users, _t(spark, tables_dir, "registrations"))
+    decisions = RG.admit_registrations(users, _t(spark, tables_dir, "registrations"))
     out = run_dir(spark, "admit_registrations")
-    verdicts.write.parquet(f"{out}/verdicts")
-    stored = spark.read.parquet(f"{out}/verdicts")
+    decisions.write.parquet(f"{out}/decisions")
+    stored = spark.read.parquet(f"{out}/decisions")
     RG.admitted_users(users, stored).write.parquet(f"{out}/users")
     stored.where(~F.col("admitted")).select("seq", "email", "phone", "reason").write.parquet(f"{out}/rejected")
     return stored.select("seq", "admitted", "new_id", "email", "phone", "farm_size")
 
 
 def append_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge the submitted posts, write the new posts table, return the verdicts."""
+    """Check the submitted posts, write the new posts table, return the decisions."""
     posts = _t(spark, tables_dir, "posts")
-    verdicts = RG.append_new_posts(posts, _t(spark, tables_dir, "new_posts"))
+    decisions = RG.append_new_posts(posts, _t(spark, tables_dir, "new_posts"))
     out = run_dir(spark, "append_new_posts")
-    verdicts.write.parquet(f"{out}/verdicts")
-    stored = spark.read.parquet(f"{out}/verdicts")
+    decisions.write.parquet(f"{out}/decisions")
+    stored = spark.read.parquet(f"{out}/decisions")
     RG.appended_posts(posts, stored).write.parquet(f"{out}/posts")
     return stored.select("seq", "accepted", "reason", "new_id")
 

@@ -213,7 +213,7 @@ req AS (
   FROM (SELECT DISTINCT commodity, state FROM live_quotes) r
   LEFT JOIN commodity_aliases a ON a.live_name = upper({strip_sql('r.commodity')})
 ),
-judged AS (
+checked AS (
   SELECT req.*, CASE WHEN NOT mapped THEN 'unmapped_commodity'
                      WHEN NOT EXISTS (SELECT 1 FROM h2 WHERE h2.commodity_key = req.ck) THEN 'no_commodity_history'
                      WHEN NOT EXISTS (SELECT 1 FROM h2 WHERE h2.commodity_key = req.ck AND h2.state_key = req.sk)
@@ -221,7 +221,7 @@ judged AS (
                      ELSE 'ok' END AS status
   FROM req
 ),
-ok AS (SELECT * FROM judged WHERE status = 'ok'),
+ok AS (SELECT * FROM checked WHERE status = 'ok'),
 markets AS (SELECT DISTINCT commodity_key, state_key, market_name AS market FROM h2
             WHERE state_key IS NOT NULL AND market_name IS NOT NULL)
 SELECT ok.commodity, ok.state, 'ok' AS status, 'national' AS level, CAST(NULL AS VARCHAR) AS market, s.month,
@@ -237,7 +237,7 @@ FROM ok JOIN markets m ON m.commodity_key = ok.ck AND m.state_key = ok.sk
 JOIN spine s ON s.commodity_key = ok.ck
 LEFT JOIN mkt ON mkt.commodity_key = ok.ck AND mkt.state_key = ok.sk AND mkt.market = m.market AND mkt.month = s.month
 UNION ALL
-SELECT commodity, state, status, NULL, NULL, NULL, NULL FROM judged WHERE status <> 'ok'
+SELECT commodity, state, status, NULL, NULL, NULL, NULL FROM checked WHERE status <> 'ok'
 """
 
 
@@ -288,7 +288,7 @@ def price_volatility_by_market(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # Stated in SQL for a tolerance check: engines compute standard deviations differently in the last bits.
-PRICE_VOLATILITY_BY_MARKET_REFERENCE = f"""
+PRICE_VOLATILITY_BY_MARKET_STATEMENT = f"""
 WITH {CLEAN_HISTORY},
 mm AS (
   SELECT commodity_key, state_key, market_name, month, {round2_sql('avg(modal_price)')} AS avg_price

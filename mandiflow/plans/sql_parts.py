@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL texts (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of the queries (DuckDB dialect)."""
 
 # Surrounding whitespace removed (the tables hold spaces, tabs and newlines).
 def strip_sql(x: str) -> str:

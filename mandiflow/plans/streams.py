@@ -45,7 +45,7 @@ def refresh_overview_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_new_posts")
     J.run_new_posts(spark, tables_dir, read_table(spark, tables_dir, "posts"), out)
-    return J.streamed_verdicts(spark, out).select("seq", "accepted", "reason")
+    return J.streamed_decisions(spark, out).select("seq", "accepted", "reason")
 
 
 STREAM_NEW_POSTS_SQL = """

@@ -248,7 +248,7 @@ def current_overview(spark: SparkSession, users: DataFrame, out: str) -> DataFra
 
 def run_new_posts(spark: SparkSession, folder: str, posts: DataFrame, out: str, trigger: dict | None = None,
                   max_files: int | None = None):
-    """Judge arriving submissions and log them with new ids to ``out``/verdicts (exactly-once file sink).
+    """Check arriving submissions and log them with new ids to ``out``/decisions (exactly-once file sink).
 
     New ids are the largest id of the posts table the stream started from
     plus ``seq``, so they stay the same across restarts.
@@ -257,23 +257,23 @@ def run_new_posts(spark: SparkSession, folder: str, posts: DataFrame, out: str,
 
     subs = read_stream(spark, folder, "new_posts", max_files)
     base_id = posts.agg(F.max("id")).first()[0] or 0
-    verdicts = append_new_posts(posts, subs, base_id=base_id)
-    writer = verdicts.writeStream.format("parquet").option("path", f"{out}/verdicts")
+    decisions = append_new_posts(posts, subs, base_id=base_id)
+    writer = decisions.writeStream.format("parquet").option("path", f"{out}/decisions")
     return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint")
 
 
-VERDICT_SCHEMA = (
+DECISION_SCHEMA = (
     "seq long, accepted boolean, reason string, new_id long, user_id long, title string, content string, "
     "category string, submitted_at timestamp_ntz"
 )
 
 
-def streamed_verdicts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(VERDICT_SCHEMA).parquet(f"{out}/verdicts")
+def streamed_decisions(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(DECISION_SCHEMA).parquet(f"{out}/decisions")
 
 
 def posts_with_streamed(spark: SparkSession, posts: DataFrame, out: str) -> DataFrame:
     """The posts table with every accepted streamed submission appended once."""
     from mandiflow.operators.registrations import appended_posts
 
-    return appended_posts(posts, streamed_verdicts(spark, out))
+    return appended_posts(posts, streamed_decisions(spark, out))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from mandiflow.plans import history
-from oracle import duck
+from duck_compare import duck
 
 
 def test_volatility_matches_sql_within_rounding(spark, sf001):
@@ -13,7 +13,7 @@ def test_volatility_matches_sql_within_rounding(spark, sf001):
         (r.commodity_key, r.state_key, r.market_name): r
         for r in history.price_volatility_by_market(spark, sf001).collect()
     }
-    res = duck(sf001).execute(history.PRICE_VOLATILITY_BY_MARKET_REFERENCE)
+    res = duck(sf001).execute(history.PRICE_VOLATILITY_BY_MARKET_STATEMENT)
     cols = [d[0] for d in res.description]
     rows = [dict(zip(cols, r)) for r in res.fetchall()]
     assert len(rows) == len(got)

@@ -1,11 +1,11 @@
-"""Every query that has a reference SQL text gives the same rows as that SQL on DuckDB."""
+"""Every query that has an SQL statement gives the same rows as that statement run on DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
 from mandiflow.plans import community, history, prices, streams, transport
-from oracle import assert_same, duck
+from duck_compare import assert_same, duck
 
 MODULES = (prices, history, transport, community, streams)
 
@@ -27,10 +27,10 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("query,sql", _pairs())
-def test_matches_reference_sql(spark, sf001, con, query, sql):
+def test_matches_sql_statement(spark, sf001, con, query, sql):
     assert_same(query(spark, sf001), con, sql)
 
 
 @pytest.mark.parametrize("query,sql", [p for p in _pairs() if "stream" not in p.id])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), duck(odd_dir), sql)
