@@ -229,10 +229,16 @@ def post_engagement_by_category(posts_now: DataFrame) -> DataFrame:
     )
 
 
-def overview_stats(users: DataFrame, quotes: DataFrame) -> DataFrame:
+# Figures the front page showed instead of empty counts: markets, commodities, states, farmers.
+PLACEHOLDER_COUNTS = {"markets": 500, "commodities": 50, "states": 20, "farmers": 10000}
+
+
+def overview_stats(users: DataFrame, quotes: DataFrame, placeholders: bool = False) -> DataFrame:
     """Front-page counts: farmers, and markets, commodities and states on the newest snapshot.
 
-    True counts by default; nothing is substituted for an empty table.
+    True counts by default. ``placeholders=True`` shows the page's stand-in
+    figures instead of empty counts (no quotes: 500, 50, 20; no farmers:
+    10,000) and sets ``is_placeholder`` when any was used.
     """
     newest = quotes.agg(F.max("snapshot_id").alias("snapshot_id"))
     board = quotes.join(newest, "snapshot_id", "left_semi")
@@ -240,8 +246,19 @@ def overview_stats(users: DataFrame, quotes: DataFrame) -> DataFrame:
         F.count_distinct("market").alias("markets"),
         F.count_distinct("commodity").alias("commodities"),
         F.count_distinct("state").alias("states"),
+        F.count("*").alias("_rows"),
     )
     farmers = users.agg(F.count_if(F.col("user_type") == "farmer").alias("farmers"))
-    return coverage.select(
-        farmers.scalar().alias("farmers"), "markets", "commodities", "states", F.lit(False).alias("is_placeholder")
+    out = coverage.select(farmers.scalar().alias("farmers"), "markets", "commodities", "states", "_rows")
+    if not placeholders:
+        return out.select("farmers", "markets", "commodities", "states", F.lit(False).alias("is_placeholder"))
+    no_quotes = F.col("_rows") == 0
+    no_farmers = F.col("farmers") == 0
+    return out.select(
+        F.when(no_farmers, F.lit(PLACEHOLDER_COUNTS["farmers"]).cast("long")).otherwise(F.col("farmers")).alias("farmers"),
+        *[
+            F.when(no_quotes, F.lit(PLACEHOLDER_COUNTS[c]).cast("long")).otherwise(F.col(c)).alias(c)
+            for c in ("markets", "commodities", "states")
+        ],
+        (no_quotes | no_farmers).alias("is_placeholder"),
     )

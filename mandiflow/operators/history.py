@@ -251,3 +251,15 @@ def price_volatility_by_market(history: DataFrame) -> DataFrame:
         round2(F.stddev_pop("avg_price")).alias("price_stddev"),
         round2(F.max("change_pct")).alias("max_change_pct"),
     )
+
+
+def filter_history(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """History rows of the requested (commodity, state) pairs, matched stripped and case-insensitively.
+
+    ``requests`` has ``commodity`` (a history name) and ``state``; a left
+    semi-join keeps each history row once however many requests match it.
+    """
+    keys = requests.select(
+        history_key(F.col("commodity")).alias("commodity_key"), history_key(F.col("state")).alias("state_key")
+    ).distinct()
+    return _cleaned(history).join(keys, ["commodity_key", "state_key"], "left_semi")

@@ -177,17 +177,9 @@ def snapshot_price_change(quotes: DataFrame) -> DataFrame:
         F.lag("price").over(w).alias("price1"),
         F.col("price").alias("price2"),
     ).where(F.col("prev_snapshot_id").isNotNull())
-    difference = F.col("price2") - F.col("price1")
-    return paired.select(
-        "commodity",
-        "market_label",
-        "prev_snapshot_id",
-        "snapshot_id",
-        "price1",
-        "price2",
-        difference.alias("difference"),
-        F.round(F.try_divide(difference, F.nullif(F.col("price1"), F.lit(0.0))) * 100, 2).alias("percentage"),
-        (F.col("price2") > F.col("price1")).alias("higher"),
+    return compare_prices(paired, "price1", "price2").select(
+        "commodity", "market_label", "prev_snapshot_id", "snapshot_id", "price1", "price2", "difference",
+        "percentage", "higher",
     )
 
 
@@ -203,3 +195,45 @@ def approx_median_price(quotes: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy).alias("q"),
     ).select("snapshot_id", "commodity", "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
              F.col("q")[2].alias("p75"))
+
+
+def normalize_keys(df: DataFrame, style: str = "live") -> DataFrame:
+    """Add matching keys: ``state_key`` and ``commodity_key``.
+
+    ``live``: state stripped and upper-cased, commodity exact (board and
+    transport matching). ``history``: both stripped and lower-cased. Inner
+    spaces are kept, so a double space only matches a double space.
+    """
+    if style == "live":
+        return df.withColumn("state_key", request_state(F.col("state"))).withColumn("commodity_key", F.col("commodity"))
+    if style == "history":
+        return df.withColumn("state_key", F.lower(strip(F.col("state")))).withColumn(
+            "commodity_key", F.lower(strip(F.col("commodity")))
+        )
+    raise ValueError(f"unknown key style {style!r}")
+
+
+def filter_by_commodity(quotes: DataFrame, commodity: str | None) -> DataFrame:
+    """Rows of exactly this commodity (case-sensitive); an empty argument keeps every row."""
+    if not commodity:
+        return quotes
+    return quotes.where(F.col("commodity") == F.lit(commodity))
+
+
+def filter_by_state(quotes: DataFrame, state: str | None) -> DataFrame:
+    """Rows of this state, ignoring case (not stripped); an empty argument keeps every row."""
+    if not state:
+        return quotes
+    return quotes.where(F.upper(F.col("state")) == F.upper(F.lit(state)))
+
+
+def compare_prices(df: DataFrame, price1: str, price2: str) -> DataFrame:
+    """Add ``difference`` (price2 - price1), ``percentage`` of price1 at 2 places (NULL for a zero
+    base) and ``higher`` (price2 > price1)."""
+    p1, p2 = F.col(price1), F.col(price2)
+    diff = p2 - p1
+    return (
+        df.withColumn("difference", diff)
+        .withColumn("percentage", F.round(F.try_divide(diff, F.nullif(p1, F.lit(0.0))) * 100, 2))
+        .withColumn("higher", p2 > p1)
+    )

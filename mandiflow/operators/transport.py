@@ -13,7 +13,7 @@ commodity and state), so the join with shipments fans out by at most ``k``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandiflow.functions import PLAIN_NUMBER, plain_number, strip
@@ -261,22 +261,16 @@ def opportunity_net_revenue(
     )
 
 
-def rupees(text: Column) -> Column:
-    return F.concat(F.lit("₹"), text)
-
-
 def opportunity_money_text(opps: DataFrame) -> DataFrame:
     """Rupee texts: gross (half-even whole, ungrouped), cost and net (Indian grouping), gross in thousands."""
-    from mandiflow.functions import indian_grouping
+    from mandiflow.operators.money import money_text
 
-    gross_whole = F.rint(F.col("gross_revenue")).cast("bigint").cast("string")
-    k = F.round(F.col("gross_revenue") / 1000, 0).cast("bigint").cast("string")
     return opps.select(
         "shipment_id", "scope", "rank",
-        F.when(F.col("gross_revenue").isNotNull(), rupees(gross_whole)).alias("gross_text"),
-        F.when(F.col("transport_cost").isNotNull(), rupees(indian_grouping(F.col("transport_cost")))).alias("cost_text"),
-        F.when(F.col("net_revenue").isNotNull(), rupees(indian_grouping(F.col("net_revenue")))).alias("net_text"),
-        F.when(F.col("gross_revenue").isNotNull(), F.concat(rupees(k), F.lit("K"))).alias("gross_k"),
+        money_text(F.col("gross_revenue"), "fixed0").alias("gross_text"),
+        money_text(F.col("transport_cost"), "indian").alias("cost_text"),
+        money_text(F.col("net_revenue"), "indian").alias("net_text"),
+        money_text(F.col("gross_revenue"), "thousands").alias("gross_k"),
     )
 
 

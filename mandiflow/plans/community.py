@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mandiflow.operators import community as C
 from mandiflow.operators import likes as LK
 from mandiflow.operators import registrations as RG
-from mandiflow.plans.sql_parts import plain_number_sql, strip_sql
+from mandiflow.plans.sql_parts import strip_sql
 from mandiflow.session import run_dir
 from mandiflow.sources.sinks import persist_table, read_persisted
 from mandiflow.sources.tables import declared_schema, read_table

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mandiflow.operators import quotes as Q
 from mandiflow.operators import rankings as R
-from mandiflow.plans.sql_parts import PRICED_QUOTES, round2_sql, strip_sql, title_case_sql
+from mandiflow.plans.sql_parts import PRICED_QUOTES, round2_sql, strip_sql
 from mandiflow.sources.tables import read_table
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow.operators import transport as TP
-from mandiflow.plans.sql_parts import NEWEST_BOARD, PARSED_SHIPMENTS, blank_sql, bad_sql, plain_number_sql, strip_sql
+from mandiflow.plans.sql_parts import NEWEST_BOARD, PARSED_SHIPMENTS, blank_sql, plain_number_sql, strip_sql
 from mandiflow.session import run_dir
 from mandiflow.sources.tables import read_table
 
