@@ -255,3 +255,25 @@ FROM trips
 UNION ALL
 SELECT shipment_id, scope, rank, market_label, km, transport_cost, gross_revenue, net_revenue, route_status FROM onr
 """
+
+
+def _indian_sql(x: str) -> str:
+    # Whole number with Indian grouping: reverse the digits above the last three and
+    # put a comma after every pair.
+    s = f"CAST(CAST(abs({x}) AS BIGINT) AS VARCHAR)"
+    grouped = (
+        f"CASE WHEN length({s}) <= 3 THEN {s} ELSE reverse(trim(regexp_replace(reverse(left({s}, length({s}) - 3)), "
+        f"'([0-9]{{2}})', '\\1,', 'g'), ',')) || ',' || right({s}, 3) END"
+    )
+    return f"CASE WHEN {x} IS NOT NULL THEN '₹' || CASE WHEN {x} < 0 THEN '-' ELSE '' END || {grouped} END"
+
+
+OPPORTUNITY_MONEY_TEXT_SQL = f"""
+WITH {_ROUTED_OPPORTUNITIES}
+SELECT shipment_id, scope, rank,
+       '₹' || CAST(CAST(round_even(gross_revenue, 0) AS BIGINT) AS VARCHAR) AS gross_text,
+       {_indian_sql('transport_cost')} AS cost_text,
+       {_indian_sql('net_revenue')} AS net_text,
+       '₹' || CAST(CAST(round(gross_revenue / 1000) AS BIGINT) AS VARCHAR) || 'K' AS gross_k
+FROM onr
+"""
