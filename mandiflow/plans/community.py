@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mandiflow.operators import community as C
 from mandiflow.operators import likes as LK
 from mandiflow.operators import registrations as RG
-from mandiflow.plans.sql_parts import strip_sql
+from mandiflow.plans.sql_parts import plain_number_sql, strip_sql
 from mandiflow.session import run_dir
 from mandiflow.sources.sinks import persist_table, read_persisted
 from mandiflow.sources.tables import declared_schema, read_table
@@ -348,3 +348,33 @@ SELECT seq, ok AS accepted,
        CASE WHEN ok THEN (SELECT max(id) FROM posts) + seq END AS new_id
 FROM (SELECT *, coalesce(length(title) > 0 AND length(content) > 0, false) AS ok FROM new_posts)
 """
+
+
+# Sign-up admission walked form by form in submission order: a form is admitted when it
+# is eligible and neither its email nor its phone was admitted before.
+ADMIT_REGISTRATIONS_SQL = f"""
+WITH RECURSIVE
+forms AS (
+  SELECT r.*, {plain_number_sql('r.farm_size')} AS fs,
+         full_name IS NOT NULL AND email IS NOT NULL AND phone IS NOT NULL AND user_type IS NOT NULL
+         AND (farm_size IS NULL OR {strip_sql('farm_size')} = '' OR {plain_number_sql('farm_size')} IS NOT NULL)
+         AND email NOT IN (SELECT email FROM users) AND phone NOT IN (SELECT phone FROM users) AS eligible,
+         row_number() OVER (ORDER BY seq) AS rn
+  FROM registrations r
+),
+walk(rn, emails, phones, seq, admitted) AS (
+  SELECT 0, CAST([] AS VARCHAR[]), CAST([] AS VARCHAR[]), CAST(NULL AS BIGINT), false
+  UNION ALL
+  SELECT f.rn,
+         CASE WHEN f.eligible AND NOT list_contains(w.emails, f.email) AND NOT list_contains(w.phones, f.phone)
+              THEN list_append(w.emails, f.email) ELSE w.emails END,
+         CASE WHEN f.eligible AND NOT list_contains(w.emails, f.email) AND NOT list_contains(w.phones, f.phone)
+              THEN list_append(w.phones, f.phone) ELSE w.phones END,
+         f.seq,
+         f.eligible AND NOT list_contains(w.emails, f.email) AND NOT list_contains(w.phones, f.phone)
+  FROM walk w JOIN forms f ON f.rn = w.rn + 1
+)
+SELECT f.seq, w.admitted, CASE WHEN w.admitted THEN (SELECT max(id) FROM users) + f.seq END AS new_id,
+       f.email, f.phone, CASE WHEN w.admitted THEN f.fs END AS farm_size
+FROM forms f JOIN walk w ON w.seq = f.seq
+"""
