@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow.operators import transport as TP
-from mandiflow.plans.sql_parts import NEWEST_BOARD, PARSED_SHIPMENTS, blank_sql, plain_number_sql, strip_sql
+from mandiflow.plans.sql_parts import NEWEST_BOARD, PARSED_SHIPMENTS, bad_sql, blank_sql, plain_number_sql, strip_sql
 from mandiflow.session import run_dir
 from mandiflow.sources.tables import read_table
 
@@ -277,3 +277,18 @@ SELECT shipment_id, scope, rank,
        '₹' || CAST(CAST(round(gross_revenue / 1000) AS BIGINT) AS VARCHAR) || 'K' AS gross_k
 FROM onr
 """
+
+
+def _validation_reason_sql() -> str:
+    amounts = ("quantity", "price", "distance", "rate_per_km")
+    whens = [f"WHEN {bad_sql(a)} THEN 'bad_{a}'" for a in amounts]
+    whens += [f"WHEN {plain_number_sql(a)} < 0 THEN 'negative_{a}'" for a in amounts]
+    whens += [f"WHEN {blank_sql(c)} THEN 'missing_{c}'" for c in ("crop", "origin", "destination")]
+    return "CASE " + " ".join(whens) + " END"
+
+
+# The first failed rule is named: unreadable amounts, then negative amounts, then missing fields.
+VALIDATE_SHIPMENTS_SQL = f"""
+SELECT shipment_id, reason IS NULL AS is_valid, reason
+FROM (SELECT shipment_id, {_validation_reason_sql()} AS reason FROM shipments)
+"""
