@@ -43,7 +43,7 @@ def lookup_users(keys: DataFrame, users: DataFrame, by: str = "email") -> DataFr
     from mandiflow.operators.joins import bounded_broadcast
 
     keys = keys.where(F.col(by).isNotNull())
-    wanted = bounded_broadcast(keys.select(by).distinct())
+    wanted = bounded_broadcast(keys.select(by).distinct(), bound_by=keys)
     u = users.join(wanted, by, "left_semi").select(F.col(by), F.col("id").alias("user_id"), "full_name", "user_type")
     return keys.join(u, by, "left")
 

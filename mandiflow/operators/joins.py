@@ -19,6 +19,11 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it is proven to hold at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when it is proven to hold at most ``max_rows`` rows, else ``df`` unchanged.
+
+    ``bound_by`` is an input with at least as many rows as ``df`` (the table
+    ``df`` aggregates or filters); checking it instead stops the count early
+    rather than computing ``df`` first.
+    """
+    return F.broadcast(df) if has_at_most(bound_by if bound_by is not None else df, max_rows) else df

@@ -20,7 +20,7 @@ MAX_ROUNDS = 1000
 
 def _taken(users: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Values of ``key`` in the batch that some existing user already has."""
-    wanted = bounded_broadcast(batch.select(key).where(F.col(key).isNotNull()).distinct())
+    wanted = bounded_broadcast(batch.select(key).where(F.col(key).isNotNull()).distinct(), bound_by=batch)
     return users.select(key).join(wanted, key, "left_semi").distinct()
 
 

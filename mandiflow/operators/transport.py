@@ -150,7 +150,7 @@ def first_hits(places: DataFrame) -> DataFrame:
 
 def attach_coordinates(shipments: DataFrame, places: DataFrame) -> DataFrame:
     """Add origin and destination coordinates from each name's first geocoder hit."""
-    hits = bounded_broadcast(first_hits(places))
+    hits = bounded_broadcast(first_hits(places), bound_by=places)
     o = hits.select(F.col("place").alias("origin"), F.col("lat").alias("origin_lat"), F.col("lon").alias("origin_lon"))
     d = hits.select(F.col("place").alias("destination"), F.col("lat").alias("dest_lat"),
                     F.col("lon").alias("dest_lon"))
@@ -170,7 +170,7 @@ def attach_route(trips: DataFrame, places: DataFrame, routes: DataFrame, origin:
 
     Status, first matching: origin_not_found, destination_not_found, no_route, ok.
     """
-    names = bounded_broadcast(first_hits(places).select("place"))
+    names = bounded_broadcast(places.select("place").distinct(), bound_by=places)
     o = names.select(F.col("place").alias("_o"), F.lit(True).alias("_o_found"))
     d = names.select(F.col("place").alias("_d"), F.lit(True).alias("_d_found"))
     r = first_routes(routes).select(F.col("origin").alias("_o"), F.col("destination").alias("_d"), "distance_m",
