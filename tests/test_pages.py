@@ -86,3 +86,23 @@ def test_extraction_equals_brute_force_on_tables(spark, sf001, odd_dir):
             for r in PG.extract_table_rows(spark.read.parquet(f"{folder}/quote_pages.parquet")).collect()
         }
         assert got == expected
+
+
+def test_ingest_equals_brute_force_on_tables(spark, sf001, odd_dir):
+    from mandiflow.plans import pages as plans
+
+    for folder in (sf001, odd_dir):
+        table = pd.read_parquet(f"{folder}/quote_pages.parquet")
+        expected = set()
+        for s, page in zip(table["snapshot_id"], table["html"]):
+            body = brute_force_rows(page)[1:]
+            if not body or max(len(r) for r in body) > 6:
+                continue
+            for i, cells in enumerate(body, start=1):
+                padded = (cells + [""] * 6)[:6]
+                expected.add((int(s), i, *padded))
+        got = {
+            (r.snapshot_id, r.row_ord, r.state, r.market, r.commodity, r.min_price, r.modal_price, r.max_price)
+            for r in plans.ingest_quote_pages(spark, folder).collect()
+        }
+        assert got == expected
