@@ -25,7 +25,7 @@ def plain_number(text: Column) -> Column:
 
 
 def _live_text(modal_price: Column) -> Column:
-    return F.regexp_replace(modal_price, ",", "")
+    return F.replace(modal_price, F.lit(","), F.lit(""))
 
 
 def live_price(modal_price: Column) -> Column:

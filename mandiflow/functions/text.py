@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding Unicode whitespace: spaces, tabs, newlines, no-break spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode whitespace, as Python's str.strip removes it: tab, newline, vertical tab,
+# form feed, carriage return, file/group/record/unit separators, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(text: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace; ``trim`` only removes spaces."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode whitespace (plain ``trim`` only removes spaces).
+
+    ``trim`` with an explicit character set runs without a regular expression.
+    """
+    return F.trim(text, F.lit(WHITESPACE))
 
 
 def title_case(text: Column) -> Column:
