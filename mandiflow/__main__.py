@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it."""
     from mandiflow.plans.catalog import QUERIES
 
     parser = argparse.ArgumentParser(prog="mandiflow", description=__doc__)

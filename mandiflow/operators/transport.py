@@ -232,10 +232,12 @@ def opportunities(shipments: DataFrame, quotes: DataFrame, scope: str, k: int =
 
 
 def national_opportunities(shipments: DataFrame, quotes: DataFrame, k: int = OPPORTUNITY_K) -> DataFrame:
+    """The five best-paying newest-board markets for each shipment's crop nationally."""
     return opportunities(shipments, quotes, "national", k).drop("origin")
 
 
 def state_opportunities(shipments: DataFrame, quotes: DataFrame, k: int = OPPORTUNITY_K) -> DataFrame:
+    """The five best-paying newest-board markets for each shipment's crop in the destination's state."""
     return opportunities(shipments, quotes, "state", k).drop("origin")
 
 

@@ -53,4 +53,5 @@ def price_board(quotes: DataFrame, snapshot_id: int | None = None) -> DataFrame:
 
 
 def commodity_price_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest snapshot's whole price page as nested rows: averages, ranked lists and pickers per commodity and state."""
     return price_board(read_table(spark, tables_dir, "live_quotes"))

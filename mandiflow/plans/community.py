@@ -19,6 +19,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def posts_with_author(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post with its author's name, Unknown when the account is gone."""
     return C.posts_with_author(_t(spark, tables_dir, "posts"), _t(spark, tables_dir, "users")).select(
         "id", "user_id", "author"
     )
@@ -31,6 +32,7 @@ FROM posts p LEFT JOIN users u ON u.id = p.user_id
 
 
 def lookup_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sign-up form's email resolved to an existing account, empty when none."""
     keys = _t(spark, tables_dir, "registrations").select("seq", "email")
     return C.lookup_users(keys, _t(spark, tables_dir, "users")).select(
         "seq", "email", "user_id", "full_name", "user_type"
@@ -44,6 +46,7 @@ FROM registrations r LEFT JOIN users u ON u.email = r.email WHERE r.email IS NOT
 
 
 def farmer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of accounts of type farmer."""
     return C.farmer_count(_t(spark, tables_dir, "users"))
 
 
@@ -51,6 +54,7 @@ FARMER_COUNT_SQL = "SELECT count(*) FILTER (WHERE user_type = 'farmer') AS farme
 
 
 def user_post_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts written by every user, 0 when none."""
     return C.user_post_count(_t(spark, tables_dir, "users"), _t(spark, tables_dir, "posts"))
 
 
@@ -60,6 +64,7 @@ SELECT u.id AS user_id, count(p.id) AS posts_count FROM users u LEFT JOIN posts
 
 
 def user_total_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likes received on every user's posts, 0 when none."""
     return C.user_total_likes(_t(spark, tables_dir, "users"), _t(spark, tables_dir, "posts"))
 
 
@@ -70,6 +75,7 @@ FROM users u LEFT JOIN posts p ON p.user_id = u.id GROUP BY u.id
 
 
 def recent_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten newest posts."""
     return C.recent_posts(_t(spark, tables_dir, "posts")).select("rank", "id", "user_id", "title", "created_at")
 
 
@@ -82,6 +88,7 @@ SELECT * FROM (
 
 
 def recent_posts_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five newest posts of every user."""
     return C.recent_posts_per_user(_t(spark, tables_dir, "posts")).select("user_id", "rank", "id", "title", "created_at")
 
 
@@ -95,6 +102,7 @@ SELECT * FROM (
 
 
 def post_excerpts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed and dashboard excerpts of every post."""
     return C.post_excerpts(_t(spark, tables_dir, "posts"))
 
 
@@ -107,6 +115,7 @@ FROM posts
 
 
 def format_activity_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed, dashboard and profile date texts of every post."""
     return C.format_activity_dates(_t(spark, tables_dir, "posts"))
 
 
@@ -119,6 +128,7 @@ FROM posts
 
 
 def user_crop_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's comma-packed crop list as one row per crop."""
     return C.user_crop_lists(_t(spark, tables_dir, "users"))
 
 
@@ -131,6 +141,7 @@ FROM (SELECT id, unnest(string_split(primary_crops, ',')) AS crop,
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role label, farm location and farm size text of every user."""
     return C.user_profiles(_t(spark, tables_dir, "users"))
 
 
@@ -147,6 +158,7 @@ FROM users
 
 
 def validate_posts_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The browser's stricter post check beside the server's."""
     return C.validate_posts_trimmed(_t(spark, tables_dir, "new_posts"))
 
 
@@ -159,6 +171,7 @@ FROM new_posts
 
 
 def overview_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The front page's farmers, markets, commodities and states on the newest snapshot."""
     return C.overview_stats(_t(spark, tables_dir, "users"), _t(spark, tables_dir, "live_quotes"))
 
 
@@ -171,6 +184,7 @@ FROM live_quotes WHERE snapshot_id = (SELECT max(snapshot_id) FROM live_quotes)
 
 
 def community_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten newest posts ready for the feed: author, excerpt and date text."""
     return C.community_feed(_t(spark, tables_dir, "posts"), _t(spark, tables_dir, "users"))
 
 
@@ -187,6 +201,7 @@ SELECT * FROM (
 
 
 def user_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's activity summary: posts, likes received and five newest posts."""
     return C.user_dashboard(_t(spark, tables_dir, "users"), _t(spark, tables_dir, "posts"))
 
 
@@ -267,6 +282,7 @@ FROM users u LEFT JOIN l ON l.user_id = u.id
 
 
 def post_engagement_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, authors, likes and the most-liked post per category after replaying like events."""
     posts = _t(spark, tables_dir, "posts")
     applied = LK.apply_like_events(posts, _t(spark, tables_dir, "site_events"))
     return C.post_engagement_by_category(LK.updated_posts(posts, applied))

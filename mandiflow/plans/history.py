@@ -55,6 +55,7 @@ def write_clean_history(spark: SparkSession, history_raw: DataFrame, out: str) -
 
 
 def read_clean_history(spark: SparkSession, path: str) -> DataFrame:
+    """Read a cleaned history table written by ``write_clean_history``."""
     return spark.read.schema(CLEANED_HISTORY_SCHEMA).parquet(path).select(*CLEANED_HISTORY_COLUMNS)
 
 
@@ -72,6 +73,7 @@ SELECT commodity_key, state_key, market_name, price_day, month, modal_price FROM
 
 
 def bucket_history_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and priced rows per commodity and month, unreadable dates in the NaT bucket."""
     return H.bucket_history_months(_history(spark, tables_dir))
 
 
@@ -82,6 +84,7 @@ SELECT commodity_key, month, count(*) AS rows, count(modal_price) AS priced FROM
 
 
 def monthly_national_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean price of every history commodity over all markets."""
     return H.monthly_national_average(_history(spark, tables_dir))
 
 
@@ -93,6 +96,7 @@ FROM hist WHERE commodity_key IS NOT NULL GROUP BY ALL
 
 
 def monthly_state_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean price of every history commodity in every state."""
     return H.monthly_state_average(_history(spark, tables_dir))
 
 
@@ -104,6 +108,7 @@ FROM hist WHERE commodity_key IS NOT NULL AND state_key IS NOT NULL GROUP BY ALL
 
 
 def monthly_market_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean price of every history commodity in every market of every state."""
     return H.monthly_market_average(_history(spark, tables_dir))
 
 
@@ -115,6 +120,7 @@ FROM hist WHERE commodity_key IS NOT NULL AND state_key IS NOT NULL AND market_n
 
 
 def history_market_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sorted markets with history for each commodity and state."""
     return H.history_market_list(_history(spark, tables_dir))
 
 
@@ -126,6 +132,7 @@ FROM hist WHERE commodity_key IS NOT NULL AND state_key IS NOT NULL AND market_n
 
 
 def month_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months in which each history commodity has rows, in order."""
     return H.month_spine(_history(spark, tables_dir))
 
 
@@ -137,6 +144,7 @@ FROM (SELECT DISTINCT commodity_key, month FROM hist WHERE commodity_key IS NOT
 
 
 def align_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National, state and market monthly series of each commodity and state on one month axis, gaps NULL."""
     return H.align_series(_history(spark, tables_dir))
 
 
@@ -167,6 +175,7 @@ FROM markets m JOIN spine s USING (commodity_key) LEFT JOIN mkt USING (commodity
 
 
 def monthly_history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets, commodities, rows and priced rows reporting per state and month."""
     return H.monthly_history_coverage(_history(spark, tables_dir))
 
 
@@ -179,10 +188,12 @@ FROM hist WHERE state_key IS NOT NULL AND month <> 'NaT' GROUP BY ALL
 
 
 def approx_history_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile prices per history commodity and month."""
     return H.approx_history_quantiles(_history(spark, tables_dir))
 
 
 def resolve_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every live commodity name with the history commodity it maps to, NULL when unmapped."""
     return TR.resolve_commodity(read_table(spark, tables_dir, "live_quotes"),
                                 read_table(spark, tables_dir, "commodity_aliases"))
 
@@ -196,6 +207,7 @@ LEFT JOIN commodity_aliases a ON a.live_name = upper({strip_sql('c.commodity')})
 
 
 def price_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every commodity and state on the board: the aligned monthly trends, or why there are none."""
     return TR.price_trend_report(
         read_table(spark, tables_dir, "live_quotes"),
         read_table(spark, tables_dir, "commodity_aliases"),
@@ -242,6 +254,7 @@ SELECT commodity, state, status, NULL, NULL, NULL, NULL FROM checked WHERE statu
 
 
 def live_vs_history_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each mapped commodity's newest live national average against its latest monthly history average."""
     return TR.live_vs_history_gap(
         read_table(spark, tables_dir, "live_quotes"),
         read_table(spark, tables_dir, "commodity_aliases"),
@@ -268,6 +281,7 @@ FROM live LEFT JOIN ha ON ha.commodity_key = live.canonical_key
 
 
 def seasonal_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calendar month's mean price against the commodity's overall mean, to advise when to sell."""
     return H.seasonal_price_index(_history(spark, tables_dir))
 
 
@@ -284,6 +298,7 @@ FROM bm JOIN oa USING (commodity_key)
 
 
 def price_volatility_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread and largest month-to-month move of each market's monthly mean price, to flag unstable markets."""
     return H.price_volatility_by_market(_history(spark, tables_dir))
 
 

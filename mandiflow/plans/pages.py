@@ -21,6 +21,7 @@ QUOTES_SCHEMA = (
 
 
 def extract_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cell texts of every data row of every saved price page."""
     return PG.extract_table_rows(read_table(spark, tables_dir, "quote_pages"))
 
 
@@ -42,10 +43,12 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out: str) -> dict:
 
 
 def ingest_quote_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every saved page once, store typed quotes and the refused pages, and return the stored quotes."""
     out = run_dir(spark, "ingest_quote_pages")
     ingest_pages(spark, read_table(spark, tables_dir, "quote_pages"), out)
     return spark.read.schema(QUOTES_SCHEMA).parquet(f"{out}/quotes")
 
 
 def quote_page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved pages that yield no quotes, with the reason, rows seen and widest row."""
     return IG.quote_page_rejects(PG.extract_pages(read_table(spark, tables_dir, "quote_pages")))

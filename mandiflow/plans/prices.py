@@ -16,6 +16,7 @@ def _quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_live_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quote's modal price as a number (commas removed; unreadable = 0) with a flag saying whether it parsed."""
     return Q.clean_prices(_quotes(spark, tables_dir)).select("snapshot_id", "row_ord", "price", "price_ok")
 
 
@@ -26,6 +27,7 @@ SELECT snapshot_id, row_ord, price, price_ok FROM priced
 
 
 def label_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display labels of every quote: market with the state as shown (rankings) and with the title-cased state (transport form)."""
     return Q.label_markets(_quotes(spark, tables_dir)).select("snapshot_id", "row_ord", "chart_label", "market_label")
 
 
@@ -36,6 +38,7 @@ SELECT snapshot_id, row_ord, market || ', ' || state AS chart_label, market_labe
 
 
 def search_rows(spark: SparkSession, tables_dir: str, text: str = "pur") -> DataFrame:
+    """Quote rows where any text cell contains ``text`` (default 'pur'), ignoring case, as the board's search box filters."""
     return Q.search_rows(_quotes(spark, tables_dir), text).select(
         "snapshot_id", "row_ord", "state", "market", "commodity", "modal_price"
     )
@@ -49,6 +52,7 @@ WHERE contains(upper(state), 'PUR') OR contains(upper(market), 'PUR') OR contain
 
 
 def national_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price of each commodity in each snapshot, unreadable prices counted as 0."""
     return R.national_average(_quotes(spark, tables_dir))
 
 
@@ -60,6 +64,7 @@ FROM priced GROUP BY snapshot_id, commodity
 
 
 def state_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price of each commodity in every state of each snapshot, 0 and a false flag when the state has no quotes."""
     return R.state_average(_quotes(spark, tables_dir)).select(
         "snapshot_id", "commodity", "state_name", "state_avg", "has_state_data"
     )
@@ -84,18 +89,22 @@ FROM req r LEFT JOIN m USING (snapshot_id, commodity, state_name)
 
 
 def state_lowest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five cheapest quotes of each commodity in each state per snapshot."""
     return R.state_lowest_prices(_quotes(spark, tables_dir))
 
 
 def state_highest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best-paying quotes of each commodity in each state per snapshot."""
     return R.state_highest_prices(_quotes(spark, tables_dir))
 
 
 def national_lowest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten cheapest quotes of each commodity nationally per snapshot."""
     return R.national_lowest_prices(_quotes(spark, tables_dir))
 
 
 def national_highest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-paying quotes of each commodity nationally per snapshot."""
     return R.national_highest_prices(_quotes(spark, tables_dir))
 
 
@@ -134,6 +143,7 @@ NATIONAL_HIGHEST_PRICES_SQL = _national_list_sql("DESC")
 
 
 def attach_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National best-paying quotes beside the national average and each requested state's average."""
     return R.attach_benchmarks(_quotes(spark, tables_dir))
 
 
@@ -166,6 +176,7 @@ FROM ra JOIN nh USING (snapshot_id, commodity)
 
 
 def price_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every snapshot, commodity and state: the four ranked lists with both averages, what the price page shows."""
     return R.price_comparison_report(_quotes(spark, tables_dir))
 
 
@@ -199,6 +210,7 @@ FROM ra JOIN lists l
 
 
 def commodities_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sorted commodities quoted in each state of each snapshot (the page's commodity picker)."""
     return Q.commodities_by_state(_quotes(spark, tables_dir))
 
 
@@ -209,6 +221,7 @@ FROM live_quotes GROUP BY snapshot_id, state
 
 
 def states_by_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sorted states quoting each commodity of each snapshot (the page's state picker)."""
     return Q.states_by_commodity(_quotes(spark, tables_dir))
 
 
@@ -219,6 +232,7 @@ FROM live_quotes GROUP BY snapshot_id, commodity
 
 
 def markets_by_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sorted destination labels the transport form offers for each commodity."""
     return Q.markets_by_commodity(_quotes(spark, tables_dir))
 
 
@@ -230,6 +244,7 @@ FROM priced GROUP BY snapshot_id, commodity
 
 
 def distinct_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All states and commodities of each snapshot, numbered in sorted order."""
     return Q.distinct_domains(_quotes(spark, tables_dir))
 
 
@@ -246,6 +261,7 @@ FROM v
 
 
 def price_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One price per commodity and destination label per snapshot, the last listed row winning (the form's price fill)."""
     return Q.price_lookup(_quotes(spark, tables_dir))
 
 
@@ -257,6 +273,7 @@ FROM priced GROUP BY snapshot_id, commodity, market_label
 
 
 def coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct markets, commodities and states of each snapshot."""
     return Q.coverage_counts(_quotes(spark, tables_dir))
 
 
@@ -268,10 +285,12 @@ FROM live_quotes GROUP BY snapshot_id
 
 
 def approx_coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog distinct counts per snapshot and over all snapshots, within 5%, for fast dashboards."""
     return Q.approx_coverage_counts(_quotes(spark, tables_dir))
 
 
 def snapshot_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each market's price for a commodity moved between consecutive snapshots."""
     return Q.snapshot_price_change(_quotes(spark, tables_dir))
 
 
@@ -292,6 +311,7 @@ FROM p WHERE prev_snapshot_id IS NOT NULL
 
 
 def approx_median_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartile prices of each commodity in each snapshot, from mergeable sketches."""
     return Q.approx_median_price(_quotes(spark, tables_dir))
 
 

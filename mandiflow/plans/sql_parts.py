@@ -2,11 +2,13 @@
 
 # Surrounding whitespace removed (the tables hold spaces, tabs and newlines).
 def strip_sql(x: str) -> str:
+    """SQL: surrounding whitespace removed."""
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
 
 # A plain decimal number after stripping, else NULL.
 def plain_number_sql(x: str) -> str:
+    """SQL: a plain decimal number after stripping, else NULL."""
     s = strip_sql(x)
     return (
         f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
@@ -16,6 +18,7 @@ def plain_number_sql(x: str) -> str:
 
 # Title case restarting after every non-letter.
 def title_case_sql(x: str) -> str:
+    """SQL: title case restarting after every non-letter."""
     return (
         f"array_to_string(list_transform(regexp_extract_all({x}, '\\pL+|\\PL+'), "
         f"lambda w: upper(w[1]) || lower(w[2:])), '')"
@@ -23,6 +26,7 @@ def title_case_sql(x: str) -> str:
 
 
 def round2_sql(x: str) -> str:
+    """SQL: half-to-even rounding at 2 places."""
     return f"round_even(({x}) * 100, 0) / 100"
 
 
@@ -48,10 +52,12 @@ hist AS (
 
 
 def blank_sql(x: str) -> str:
+    """SQL: NULL or empty."""
     return f"({x} IS NULL OR {x} = '')"
 
 
 def bad_sql(x: str) -> str:
+    """SQL: neither blank nor a plain decimal number."""
     return f"(NOT {blank_sql(x)} AND {plain_number_sql(x)} IS NULL)"
 
 

@@ -13,6 +13,7 @@ from mandiflow.streaming import jobs as J
 
 
 def stream_like_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the like-count stream over the arriving events until caught up; return the current counts."""
     out = run_dir(spark, "stream_like_counts")
     J.run_like_counts(spark, tables_dir, read_table(spark, tables_dir, "posts"), out)
     return J.current_like_counts(spark, out)
@@ -25,24 +26,28 @@ SELECT post_id, CAST(max(s_last + greatest(l0, -m_all)) AS BIGINT) AS likes FROM
 
 
 def stream_last_login(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the login stream until caught up; return every user's last successful login."""
     out = run_dir(spark, "stream_last_login")
     J.run_last_login(spark, tables_dir, out)
     return J.users_with_logins(spark, read_table(spark, tables_dir, "users"), out).select("id", "last_login")
 
 
 def stream_quote_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the page ingest stream until caught up; return the stored quotes."""
     out = run_dir(spark, "stream_quote_ingest")
     J.run_quote_ingest(spark, tables_dir, out)
     return spark.read.schema(QUOTES_SCHEMA).parquet(f"{out}/quotes")
 
 
 def refresh_overview_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the front-page refresh until caught up; return the last good counts."""
     out = run_dir(spark, "refresh_overview_stream")
     J.run_overview_refresh(spark, tables_dir, out)
     return J.current_overview(spark, read_table(spark, tables_dir, "users"), out)
 
 
 def stream_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the submission stream until caught up; return each submission's decision."""
     out = run_dir(spark, "stream_new_posts")
     J.run_new_posts(spark, tables_dir, read_table(spark, tables_dir, "posts"), out)
     return J.streamed_decisions(spark, out).select("seq", "accepted", "reason")

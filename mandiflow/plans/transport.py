@@ -20,6 +20,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def split_market_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shipment's destination split into its state key and short market name."""
     return TP.split_market_labels(_t(spark, tables_dir, "shipments")).select("shipment_id", "dest_state", "short_market")
 
 
@@ -34,10 +35,12 @@ FROM shipments
 
 
 def validate_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which shipment forms the calculator would refuse, and the first failed rule."""
     return TP.validate_shipments(_t(spark, tables_dir, "shipments")).select("shipment_id", "is_valid", "reason")
 
 
 def shipment_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transport cost, revenue, net and per-quintal profit of every shipment whose amounts parse."""
     return TP.shipment_profit(_t(spark, tables_dir, "shipments"))
 
 
@@ -52,6 +55,7 @@ FROM ps
 
 
 def autofill_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shipment's price: the typed one, else the newest board price of its crop at its destination."""
     return TP.autofill_price(_t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes")).select(
         "shipment_id", "filled_price", "source"
     )
@@ -70,6 +74,7 @@ FROM shipments s LEFT JOIN lk ON lk.commodity = s.crop AND lk.market_label = s.d
 
 
 def attach_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin and destination coordinates of every shipment from each place's first geocoder hit."""
     return TP.attach_coordinates(_t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "places")).select(
         "shipment_id", "origin_lat", "origin_lon", "dest_lat", "dest_lon"
     )
@@ -83,6 +88,7 @@ FROM shipments s LEFT JOIN hits o ON o.place = s.origin LEFT JOIN hits d ON d.pl
 
 
 def attach_route_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first road route's distance of every shipment, with a status when it is missing."""
     return TP.attach_route_distance(
         _t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "places"), _t(spark, tables_dir, "routes")
     ).select("shipment_id", "route_status", "km", "km_1dp")
@@ -108,10 +114,12 @@ FROM j
 
 
 def national_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best-paying newest-board markets for each shipment's crop nationally."""
     return TP.national_opportunities(_t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes"))
 
 
 def state_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best-paying newest-board markets for each shipment's crop in the destination's state."""
     return TP.state_opportunities(_t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes"))
 
 
@@ -171,6 +179,7 @@ onr AS (
 
 
 def opportunity_net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-rupee transport cost and net revenue of every alternative market with a route."""
     return TP.opportunity_net_revenue(
         _t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes"),
         _t(spark, tables_dir, "places"), _t(spark, tables_dir, "routes"),
@@ -184,6 +193,7 @@ SELECT shipment_id, scope, rank, market_label, route_status, km, transport_cost,
 
 
 def opportunity_money_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rupee display texts of the alternatives' gross revenue, cost and net revenue."""
     return TP.opportunity_money_text(
         TP.opportunity_net_revenue(
             _t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes"),
@@ -193,6 +203,7 @@ def opportunity_money_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transport_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chosen trip of every shipment: board-filled price, routed distance and profit."""
     return TP.transport_trip_report(
         _t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes"),
         _t(spark, tables_dir, "places"), _t(spark, tables_dir, "routes"),

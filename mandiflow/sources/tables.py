@@ -78,6 +78,7 @@ def declared_schema(name: str) -> T.StructType:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table file in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

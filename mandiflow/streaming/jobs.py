@@ -269,6 +269,7 @@ DECISION_SCHEMA = (
 
 
 def streamed_decisions(spark: SparkSession, out: str) -> DataFrame:
+    """The decisions logged by the submission stream."""
     return spark.read.schema(DECISION_SCHEMA).parquet(f"{out}/decisions")
 
 
