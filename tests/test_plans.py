@@ -33,3 +33,35 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df = TP.split_market_labels(read_table(spark, sf001, "shipments")).select("shipment_id", "dest_state")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<shipment_id:bigint,destination:string>" in text
+
+
+PYTHON_ALLOWED = {
+    "extract_table_rows", "ingest_quote_pages", "quote_page_rejects", "stream_quote_ingest", "refresh_overview_stream",
+}
+
+
+def test_catalog_plans_have_no_cartesian_products(spark, sf0001):
+    from mandiflow.plans.catalog import QUERIES
+
+    for name, query in QUERIES.items():
+        text = plan(query(spark, sf0001))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+        if name not in PYTHON_ALLOWED:
+            assert "MapInPandas" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from mandiflow.operators.likes import apply_like_events
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            report = prices.price_comparison_report(spark, sf001).collect()
+            likes = apply_like_events(read_table(spark, sf001, "posts"), read_table(spark, sf001, "site_events")).collect()
+            trend = history.price_trend_report(spark, sf001).collect()
+            results.append((sorted(report), sorted(likes), sorted(trend, key=str)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
