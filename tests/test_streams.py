@@ -82,3 +82,44 @@ def test_overview_keeps_last_good_page(spark, sf001):
     got = J.current_overview(spark, read_table(spark, sf001, "users"), out).first()
     assert got.snapshot_id == frame["snapshot_id"].max()
     assert got.markets > 0
+
+
+def test_last_login_stream_resumes(spark, sf001):
+    from mandiflow.operators.likes import update_last_login
+
+    arrivals = tempfile.mkdtemp(prefix="logins-")
+    staged = tempfile.mkdtemp(prefix="logins-staged-")
+    files = _split(sf001, "site_events", staged, 3)
+    out = tempfile.mkdtemp(prefix="logins-out-")
+    users = read_table(spark, sf001, "users")
+    os.link(files[0], os.path.join(arrivals, os.path.basename(files[0])))
+    J.run_last_login(spark, arrivals, out)
+    for f in files[1:]:
+        os.link(f, os.path.join(arrivals, os.path.basename(f)))
+    J.run_last_login(spark, arrivals, out)
+    J.run_last_login(spark, arrivals, out)
+    got = sorted(J.users_with_logins(spark, users, out).select("id", "last_login").collect())
+    expected = sorted(update_last_login(users, read_table(spark, sf001, "site_events")).select("id", "last_login").collect())
+    assert got == expected
+
+
+def test_new_posts_stream_appends_each_post_once(spark, sf001):
+    from mandiflow.operators.registrations import append_new_posts
+
+    arrivals = tempfile.mkdtemp(prefix="subs-")
+    staged = tempfile.mkdtemp(prefix="subs-staged-")
+    files = _split(sf001, "new_posts", staged, 2)
+    out = tempfile.mkdtemp(prefix="subs-out-")
+    posts = read_table(spark, sf001, "posts")
+    os.link(files[0], os.path.join(arrivals, os.path.basename(files[0])))
+    J.run_new_posts(spark, arrivals, posts, out)
+    J.run_new_posts(spark, arrivals, posts, out)
+    os.link(files[1], os.path.join(arrivals, os.path.basename(files[1])))
+    J.run_new_posts(spark, arrivals, posts, out)
+    table = J.posts_with_streamed(spark, posts, out)
+    expected = append_new_posts(posts, read_table(spark, sf001, "new_posts")).where("accepted")
+    assert table.count() == posts.count() + expected.count()
+    assert table.select("id").distinct().count() == table.count()
+    got = sorted(J.streamed_decisions(spark, out).select("seq", "accepted", "reason", "new_id").collect())
+    assert got == sorted(append_new_posts(posts, read_table(spark, sf001, "new_posts")).select(
+        "seq", "accepted", "reason", "new_id").collect())
