@@ -204,3 +204,15 @@ def test_one_market_in_two_states_counts_once(spark):
     q = quotes(spark, [("Goa", "Yard", "X", "", "1", ""), ("Kerala", "Yard", "X", "", "1", "")])
     got = Q.coverage_counts(q).first()
     assert (got.markets, got.states) == (1, 2)
+
+
+def test_every_aligned_series_spans_its_axis(spark, sf001):
+    from mandiflow.sources.tables import read_table
+
+    history = read_table(spark, sf001, "price_history")
+    spine = {r.commodity_key: r.n for r in H.month_spine(history).groupBy("commodity_key").count()
+             .withColumnRenamed("count", "n").collect()}
+    lengths = H.align_series(history).groupBy("commodity_key", "state_key", "level", "market").count().collect()
+    assert lengths
+    for r in lengths:
+        assert r["count"] == spine[r.commodity_key]

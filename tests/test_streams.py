@@ -123,3 +123,19 @@ def test_new_posts_stream_appends_each_post_once(spark, sf001):
     got = sorted(J.streamed_decisions(spark, out).select("seq", "accepted", "reason", "new_id").collect())
     assert got == sorted(append_new_posts(posts, read_table(spark, sf001, "new_posts")).select(
         "seq", "accepted", "reason", "new_id").collect())
+
+
+def test_overview_stream_equals_batch_counts(spark, sf001):
+    from mandiflow.operators.community import overview_stats
+
+    arrivals = tempfile.mkdtemp(prefix="overview-eq-")
+    pq.write_table(pq.read_table(os.path.join(sf001, "quote_pages.parquet")),
+                   os.path.join(arrivals, "quote_pages-000.parquet"))
+    out = tempfile.mkdtemp(prefix="overview-eq-out-")
+    J.run_overview_refresh(spark, arrivals, out)
+    users = read_table(spark, sf001, "users")
+    streamed = J.current_overview(spark, users, out).first()
+    quotes = IG.shape_quote_rows(PG.extract_pages(read_table(spark, sf001, "quote_pages")))
+    batch = overview_stats(users, quotes).first()
+    assert (streamed.farmers, streamed.markets, streamed.commodities, streamed.states) == (
+        batch.farmers, batch.markets, batch.commodities, batch.states)
