@@ -38,8 +38,10 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, out: str) -> dict:
     rejects = IG.quote_page_rejects(records)
     rejects.where(F.col("reason") == "over_wide").select("snapshot_id", "reason").write.parquet(f"{out}/rejects")
     empty = rejects.count()
-    log.info("ingested pages into %s; %d pages yielded no quotes", out, empty)
-    return {"pages_without_quotes": empty}
+    report = {"pages": records.count(), "pages_without_quotes": empty}
+    spark.createDataFrame([report]).coalesce(1).write.json(f"{out}/report")
+    log.info("ingested pages into %s: %s", out, report)
+    return report
 
 
 def ingest_quote_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
