@@ -216,3 +216,30 @@ def test_every_aligned_series_spans_its_axis(spark, sf001):
     assert lengths
     for r in lengths:
         assert r["count"] == spine[r.commodity_key]
+
+
+def test_nested_trend_report_keeps_every_value(spark, sf001):
+    from mandiflow.operators.trends import nest_trend_report, price_trend_report
+    from mandiflow.sources.tables import read_table
+
+    long = price_trend_report(
+        read_table(spark, sf001, "live_quotes"), read_table(spark, sf001, "commodity_aliases"),
+        read_table(spark, sf001, "price_history"),
+    )
+    flat = {(r.commodity, r.state, r.level, r.market, r.month, r.avg_price) for r in long.where("status = 'ok'").collect()}
+    statuses = {(r.commodity, r.state): r.status for r in long.collect()}
+    rebuilt = set()
+    nested = nest_trend_report(long).collect()
+    assert {(r.commodity, r.state): r.status for r in nested} == statuses
+    for r in nested:
+        if r.status != "ok":
+            continue
+        assert r.months == sorted(r.months) and len(r.national_series) == len(r.months) == len(r.state_series)
+        for i, m in enumerate(r.months):
+            rebuilt.add((r.commodity, r.state, "national", None, m, r.national_series[i]))
+            rebuilt.add((r.commodity, r.state, "state", None, m, r.state_series[i]))
+        for market, series in (r.market_series or {}).items():
+            assert len(series) == len(r.months)
+            for i, m in enumerate(r.months):
+                rebuilt.add((r.commodity, r.state, "market", market, m, series[i]))
+    assert rebuilt == flat
