@@ -40,10 +40,22 @@ def like_events(site_events: DataFrame, posts: DataFrame) -> DataFrame:
     return ev.withColumn("delta", F.when(F.col("action") == "like", F.lit(1)).otherwise(F.lit(-1)))
 
 
+ROWS_PER_CHUNK = 2_000_000
+
+
+def chunk_count(events: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
+    """Range partitions for the replay: the session default, or more when the events need them.
+
+    AQE can merge small range partitions but never splits large ones, so the
+    count grows with the data to keep every chunk near ``rows_per_chunk``.
+    """
+    default = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(default, -(-events.count() // rows_per_chunk))
+
+
 def _chunked(events: DataFrame, order: list[str], partitions: int | None) -> DataFrame:
     """Per event: its chunk, and the running sum and running minimum before it within the chunk."""
-    spark = events.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or chunk_count(events)
     ranged = events.repartitionByRange(n, "post_id", *order).withColumn("chunk", F.spark_partition_id())
     w = Window.partitionBy("post_id", "chunk").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -30,15 +30,17 @@ CLEANED_HISTORY_SCHEMA = (
 def write_clean_history(spark: SparkSession, history_raw: DataFrame, out: str) -> dict:
     """Write the cleaned history partitioned by commodity and report unparsed dates and prices.
 
-    Rows are range-partitioned on (commodity, state, month) before the write:
-    a commodity holding a tenth of the file is spread over several tasks,
-    each task writes few commodity folders, and row groups come out sorted
-    for min/max pruning on state and month. The counts come from the written
-    table, so the report never re-reads the raw text.
+    A ``REBALANCE`` on the commodity key lets AQE size the write tasks from
+    the data: a commodity holding a tenth of the file is split over several
+    tasks, small commodities are packed together, and each task writes few
+    commodity folders. Rows are sorted by state and month within each task so
+    row groups carry tight min/max ranges for pruning. The counts come from
+    the written table, so the report never re-reads the raw text.
     """
     cleaned = H.clean_history(history_raw)
     (
-        cleaned.repartitionByRange("commodity_key", "state_key", "month")
+        cleaned.hint("rebalance", "commodity_key")
+        .sortWithinPartitions("commodity_key", "state_key", "month")
         .write.mode("errorifexists")
         .partitionBy("commodity_key")
         .parquet(out)
