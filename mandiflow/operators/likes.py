@@ -118,7 +118,9 @@ def apply_like_events(posts: DataFrame, site_events: DataFrame, partitions: int
     = the time of the last event that changed the count, or the post's stored
     ``updated_at`` when none did.
     """
-    events = like_events(site_events, posts)
+    # Counted, sampled for the range bounds and shuffled: stored once so the
+    # de-duplication and the post check run a single time.
+    events = checkpointed(like_events(site_events, posts))
     start = posts.select(F.col("id").alias("post_id"), F.col("likes").alias("likes0"))
     replayed = replay_likes(events, start, ["ts", "event_id"], partitions)
     stored = posts.select(F.col("id").alias("post_id"), F.col("updated_at").alias("_stored"))
