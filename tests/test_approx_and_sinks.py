@@ -90,3 +90,15 @@ def test_price_lookup_json_parses_to_the_lookup(spark, sf001):
             assert lookup[(r.snapshot_id, r.commodity, k)] == v
             seen += 1
     assert seen == len(lookup)
+
+
+def test_csv_round_trip_keeps_awkward_text(spark):
+    from mandiflow.sources.sinks import export_csv, read_csv_text
+
+    # Made-up cells: grouped numbers, quotes, line breaks, padding, empty and missing values.
+    rows = [("1", "2,150", 'say "hi"', "line\nbreak"), ("2", "", " padded ", None), ("3", "NA", ",", '"')]
+    df = spark.createDataFrame(rows, "k string, a string, b string, c string")
+    out = tempfile.mkdtemp(prefix="csv-") + "/export"
+    export_csv(df, out)
+    back = read_csv_text(spark, out, ["k", "a", "b", "c"])
+    assert sorted(back.collect()) == sorted(df.collect())
