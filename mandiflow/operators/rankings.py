@@ -104,6 +104,19 @@ def top_k(quotes: DataFrame, keys: list, k: int, highest: bool) -> DataFrame:
     return _priced(quotes).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def top_k_both(quotes: DataFrame, keys: list, k: int) -> DataFrame:
+    """The ``k`` lowest and the ``k`` highest priced rows of each group in one window.
+
+    Each row is emitted once per direction (``_dir`` low or high) and ordered
+    by the price signed for its direction, so one shuffle and one
+    ``WindowGroupLimit`` serve both lists instead of two scans.
+    """
+    both = _priced(quotes).withColumn("_dir", F.explode(F.array(F.lit("low"), F.lit("high"))))
+    signed = F.when(F.col("_dir") == "high", -F.col("price")).otherwise(F.col("price"))
+    w = Window.partitionBy(*keys, "_dir").orderBy(signed.asc(), F.col("row_ord").asc())
+    return both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def _state_list(quotes: DataFrame, k: int, highest: bool) -> DataFrame:
     keyed = _priced(quotes).withColumn("state_key", state_key(F.col("state")))
     ranked = top_k(keyed, ["snapshot_id", "commodity", "state_key"], k, highest)
@@ -173,12 +186,15 @@ def price_comparison_report(
     averaged = attach_state_average(requests, priced, sums).join(
         _mean(sums, ["snapshot_id", "commodity"], "national_avg").drop("quotes"), ["snapshot_id", "commodity"]
     )
-    state_lists = _state_list(priced, state_k, highest=False).withColumn("list_name", F.lit("state_low")).unionByName(
-        _state_list(priced, state_k, highest=True).withColumn("list_name", F.lit("state_high"))
+    keyed = priced.withColumn("state_key", state_key(F.col("state")))
+    state_lists = top_k_both(keyed, ["snapshot_id", "commodity", "state_key"], state_k).select(
+        "snapshot_id", "commodity", "state_key", F.concat(F.lit("state_"), F.col("_dir")).alias("list_name"), "rank",
+        F.col("market").alias("label"), "price",
+    )
+    national_lists = top_k_both(priced, ["snapshot_id", "commodity"], national_k).select(
+        "snapshot_id", "commodity", F.concat(F.lit("national_"), F.col("_dir")).alias("list_name"), "rank",
+        chart_label(F.col("market"), F.col("state")).alias("label"), "price",
     )
-    national_lists = _national_list(priced, national_k, highest=False).withColumn(
-        "list_name", F.lit("national_low")
-    ).unionByName(_national_list(priced, national_k, highest=True).withColumn("list_name", F.lit("national_high")))
     cols = [
         "snapshot_id", "commodity", "state_name", "list_name", "rank", "label", "price", "national_avg",
         "state_avg", "has_state_data",
