@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from mandiflow.operators import community as C
 from mandiflow.operators import ingest as IG
 from mandiflow.operators.likes import LIKE_ACTIONS, successful_logins
-from mandiflow.session import ship_package
+from mandiflow.session import checkpointed, ship_package
 from mandiflow.sources import pages as PG
 from mandiflow.sources.tables import SCHEMAS
 
@@ -121,8 +121,11 @@ def run_like_counts(
     events = read_stream(spark, folder, "site_events", max_files).where(F.col("action").isin(*LIKE_ACTIONS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ev = batch.select("event_id", "post_id", "action").dropDuplicates(["event_id"]).join(
-            stored.select("post_id"), "post_id", "left_semi"
+        # The batch's events feed several jobs below; stored once per batch.
+        ev = checkpointed(
+            batch.select("event_id", "post_id", "action").dropDuplicates(["event_id"]).join(
+                stored.select("post_id"), "post_id", "left_semi"
+            )
         )
         touched = ev.select("post_id").distinct()
         try:
