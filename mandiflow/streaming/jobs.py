@@ -88,32 +88,69 @@ def run_like_counts_in_state(
     return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint")
 
 
-def _latest_counts(spark: SparkSession, out: str, posts_touched: DataFrame) -> DataFrame:
-    """Latest logged (likes, last_event) of the touched posts; none before the first batch."""
-    log = spark.read.schema(LIKE_LOG).parquet(f"{out}/counts")
+COUNT_COLUMNS = "post_id long, likes long, last_event long"
+LIKE_LOG = f"{COUNT_COLUMNS}, batch_id long"
+LIKE_SNAPSHOT = f"{COUNT_COLUMNS}, as_of long"
+COMPACT_EVERY = 50
+
+
+def _mark(spark: SparkSession, out: str, before: int | None = None) -> int | None:
+    """The latest batch whose snapshot is complete (strictly before ``before`` when given)."""
+    try:
+        marks = spark.read.schema("as_of long").parquet(f"{out}/marks")
+    except Exception:
+        return None
+    if before is not None:
+        marks = marks.where(F.col("as_of") < before)
+    return marks.agg(F.max("as_of")).first()[0]
+
+
+def _counts_as_of(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Latest (likes, last_event) per post from the last snapshot and the log after it.
+
+    With ``before``, only batches earlier than it count, so a batch that is
+    run again after a failure starts from the same counts as the first time.
+    """
+    mark = _mark(spark, out, before)
+    parts = []
+    if mark is not None:
+        snap = spark.read.schema(LIKE_SNAPSHOT).parquet(f"{out}/snapshots").where(F.col("as_of") == mark)
+        parts.append(snap.select("post_id", "likes", "last_event"))
+    try:
+        log = spark.read.schema(LIKE_LOG).parquet(f"{out}/log")
+        if mark is not None:
+            log = log.where(F.col("batch_id") > mark)
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        parts.append(log.select("post_id", "likes", "last_event"))
+    except Exception:
+        pass
+    if not parts:
+        return spark.createDataFrame([], COUNT_COLUMNS)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return (
-        log.join(posts_touched, "post_id", "left_semi")
-        .groupBy("post_id")
+        rows.groupBy("post_id")
         .agg(F.max_by(F.struct("likes", "last_event"), "last_event").alias("s"))
         .select("post_id", F.col("s.likes").alias("likes"), F.col("s.last_event").alias("last_event"))
     )
 
 
-LIKE_LOG = "post_id long, likes long, last_event long, batch_id long"
-
-
 def run_like_counts(
     spark: SparkSession, folder: str, posts: DataFrame, out: str, trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = None, compact_every: int = COMPACT_EVERY,
 ):
     """Keep like counts current, one micro-batch at a time, with the skew-safe batch replay.
 
     Each batch: keep like/unlike events on existing posts, drop re-deliveries
     (an event id already applied to the post, or repeated in the batch),
-    start from the post's last logged count (or its stored likes), replay in
-    event id order with the chunked replay, and append the new counts to the
-    log ``out``/counts. A re-run of a failed batch appends identical rows, so
-    readers taking the latest row per post are unaffected.
+    start from the post's latest count (or its stored likes), replay in event
+    id order with the chunked replay, and append the new counts to the log
+    ``out``/log, partitioned by batch. Every ``compact_every`` batches the
+    current counts are written as a snapshot and marked, so later batches
+    read one snapshot and the log after it instead of the whole log; nothing
+    is deleted. A re-run of a failed batch starts from the counts before it
+    and appends identical rows, which readers taking the latest row per post
+    ignore.
     """
     from mandiflow.operators.likes import replay_likes
 
@@ -128,10 +165,7 @@ def run_like_counts(
             )
         )
         touched = ev.select("post_id").distinct()
-        try:
-            previous = _latest_counts(spark, out, touched)
-        except Exception:
-            previous = spark.createDataFrame([], "post_id long, likes long, last_event long")
+        previous = _counts_as_of(spark, out, before=batch_id).join(touched, "post_id", "left_semi")
         ev = ev.join(previous.select("post_id", "last_event"), "post_id", "left").where(
             F.col("last_event").isNull() | (F.col("event_id") > F.col("last_event"))
         ).select("event_id", "post_id", F.when(F.col("action") == "like", 1).otherwise(-1).alias("delta"))
@@ -142,15 +176,26 @@ def run_like_counts(
         last = ev.groupBy("post_id").agg(F.max("event_id").alias("last_event"))
         counts.join(last, "post_id").withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
             "append"
-        ).parquet(f"{out}/counts")
+        ).partitionBy("batch_id").parquet(f"{out}/log")
+        if batch_id > 0 and batch_id % compact_every == 0:
+            snapshot = _counts_as_of(spark, out, before=batch_id + 1)
+            snapshot.withColumn("as_of", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+                "as_of"
+            ).parquet(f"{out}/snapshots")
+            spark.createDataFrame([(batch_id,)], "as_of long").write.mode("append").parquet(f"{out}/marks")
 
     writer = events.writeStream.foreachBatch(apply)
     return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint")
 
 
 def current_like_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count per post from the update log (either way of keeping the counts)."""
-    log = spark.read.schema("post_id long, likes long, last_event long").parquet(f"{out}/counts")
+    """The current count per post kept by ``run_like_counts``."""
+    return _counts_as_of(spark, out).select("post_id", "likes")
+
+
+def current_state_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The current count per post kept by ``run_like_counts_in_state``."""
+    log = spark.read.schema(COUNT_COLUMNS).parquet(f"{out}/counts")
     return log.groupBy("post_id").agg(F.max_by("likes", "last_event").alias("likes"))
 
 

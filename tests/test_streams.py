@@ -30,8 +30,16 @@ def _split(src: str, table: str, dest: str, parts: int) -> list[str]:
     return paths
 
 
-@pytest.mark.parametrize("runner", [J.run_like_counts, J.run_like_counts_in_state])
-def test_like_counts_survive_a_restart(spark, sf001, runner):
+def _compacting(spark, arrivals, posts, out, max_files):
+    return J.run_like_counts(spark, arrivals, posts, out, max_files=max_files, compact_every=2)
+
+
+@pytest.mark.parametrize("runner,reader", [
+    (J.run_like_counts, J.current_like_counts),
+    (_compacting, J.current_like_counts),
+    (J.run_like_counts_in_state, J.current_state_counts),
+])
+def test_like_counts_survive_a_restart(spark, sf001, runner, reader):
     arrivals = tempfile.mkdtemp(prefix="arrivals-")
     staged = tempfile.mkdtemp(prefix="staged-")
     files = _split(sf001, "site_events", staged, 4)
@@ -43,7 +51,7 @@ def test_like_counts_survive_a_restart(spark, sf001, runner):
     for f in files[2:]:
         os.link(f, os.path.join(arrivals, os.path.basename(f)))
     runner(spark, arrivals, posts, out, max_files=1)
-    got = {r.post_id: r.likes for r in J.current_like_counts(spark, out).collect()}
+    got = {r.post_id: r.likes for r in reader(spark, out).collect()}
 
     events = read_table(spark, sf001, "site_events")
     start = posts.select(F.col("id").alias("post_id"), F.col("likes").alias("likes0"))
