@@ -3,7 +3,8 @@
 Spark's ``xpath`` rejects ``&nbsp;`` and drops empty cells, which shifts
 columns, so pages are parsed with the standard library's ``html.parser``
 inside ``mapInPandas``. A page is parsed whole in one task (pages are at most
-a few hundred kilobytes); all of its rows come back as one array, so the
+a few hundred kilobytes, and Arrow batches are capped in bytes by
+``spark.sql.execution.arrow.maxBytesPerBatch``); all of its rows come back as one array, so the
 page-level rules (drop the first row, refuse an over-wide page) are array
 expressions on that record and need no shuffle.
 """
