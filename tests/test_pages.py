@@ -6,6 +6,8 @@ import html
 import re
 
 import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from mandiflow.operators import ingest as IG
 from mandiflow.sources import pages as PG
@@ -106,3 +108,31 @@ def test_ingest_equals_brute_force_on_tables(spark, sf001, odd_dir):
             for r in plans.ingest_quote_pages(spark, folder).collect()
         }
         assert got == expected
+
+
+_cell_text = st.text(alphabet=st.sampled_from(list("ab ,-0123456789&<>\"é")), max_size=8)
+
+
+def _render_cell(text: str, pad: bool) -> str:
+    body = html.escape(text, quote=False)
+    return f"<td>{'&nbsp;' if pad else ''}\n {body} </td>"
+
+
+_rows = st.lists(st.lists(st.tuples(_cell_text, st.booleans()), max_size=7), max_size=5)
+_bodies = st.lists(st.tuples(st.sampled_from(["tbodya", "tbodya striped", "tbodyb", "x tbodya", "tbodyab"]), _rows),
+                   max_size=4)
+
+
+@settings(max_examples=200, deadline=None)
+@given(bodies=_bodies)
+def test_generated_pages_parse_like_brute_force(bodies):
+    # Made-up pages built from random bodies, rows and cells.
+    parts = ["<html><body><table><thead><tr><th>h</th></tr></thead>"]
+    for cls, rows in bodies:
+        parts.append(f'<tbody class="{cls}">')
+        for cells in rows:
+            parts.append("<tr>" + "".join(_render_cell(t, p) for t, p in cells) + "</tr>")
+        parts.append("</tbody>")
+    parts.append("</table></body></html>")
+    page = "".join(parts)
+    assert PG.page_rows(page) == brute_force_rows(page)
