@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandiflow.functions import excerpt, strip
+from mandiflow.operators.quotes import newest_snapshot
 
 FEED_K = 10
 DASHBOARD_K = 5
@@ -240,8 +241,7 @@ def overview_stats(users: DataFrame, quotes: DataFrame, placeholders: bool = Fal
     figures instead of empty counts (no quotes: 500, 50, 20; no farmers:
     10,000) and sets ``is_placeholder`` when any was used.
     """
-    newest = quotes.agg(F.max("snapshot_id").alias("snapshot_id"))
-    board = quotes.join(newest, "snapshot_id", "left_semi")
+    board = newest_snapshot(quotes)
     coverage = board.agg(
         F.count_distinct("market").alias("markets"),
         F.count_distinct("commodity").alias("commodities"),

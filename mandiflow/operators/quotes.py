@@ -237,3 +237,17 @@ def compare_prices(df: DataFrame, price1: str, price2: str) -> DataFrame:
         .withColumn("percentage", F.round(F.try_divide(diff, F.nullif(p1, F.lit(0.0))) * 100, 2))
         .withColumn("higher", p2 > p1)
     )
+
+
+def newest_snapshot(quotes: DataFrame) -> DataFrame:
+    """The quotes of the largest snapshot_id.
+
+    The id is resolved first (one aggregate over a single column) and then
+    used as a literal filter, which reaches the Parquet scan: row groups of
+    older snapshots are skipped by their min/max statistics instead of being
+    read and semi-joined. An empty table gives no rows.
+    """
+    newest = quotes.agg(F.max("snapshot_id")).first()[0]
+    if newest is None:
+        return quotes.where(F.lit(False))
+    return quotes.where(F.col("snapshot_id") == F.lit(newest))

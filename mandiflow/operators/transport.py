@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mandiflow.functions import PLAIN_NUMBER, plain_number, strip
 from mandiflow.operators.joins import bounded_broadcast
-from mandiflow.operators.quotes import clean_prices, market_label, request_state
+from mandiflow.operators.quotes import clean_prices, market_label, newest_snapshot, request_state
 from mandiflow.operators.rankings import top_k
 
 AMOUNTS = ("quantity", "price", "distance", "rate_per_km")
@@ -113,8 +113,7 @@ def shipment_profit(shipments: DataFrame) -> DataFrame:
 
 def newest_board(quotes: DataFrame) -> DataFrame:
     """Quotes of the largest snapshot, priced and labelled for the transport form."""
-    newest = quotes.agg(F.max("snapshot_id").alias("snapshot_id"))
-    q = clean_prices(quotes.join(newest, "snapshot_id", "left_semi"))
+    q = clean_prices(newest_snapshot(quotes))
     return q.withColumn("market_label", market_label(F.col("market"), F.col("state")))
 
 

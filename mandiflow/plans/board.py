@@ -21,8 +21,7 @@ def price_board(quotes: DataFrame, snapshot_id: int | None = None) -> DataFrame:
     Lists hold at most ten entries, so gathering them per row stays small.
     """
     if snapshot_id is None:
-        newest = quotes.agg(F.max("snapshot_id").alias("snapshot_id"))
-        quotes = quotes.join(newest, "snapshot_id", "left_semi")
+        quotes = Q.newest_snapshot(quotes)
     else:
         quotes = quotes.where(F.col("snapshot_id") == snapshot_id)
     report = R.price_comparison_report(quotes)

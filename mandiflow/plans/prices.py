@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mandiflow.operators import quotes as Q
 from mandiflow.operators import rankings as R
@@ -326,12 +325,6 @@ def export_price_lookup_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("snapshot_id bigint, commodity string, json string").json(out)
 
 
-def coverage_on_newest(quotes: DataFrame) -> DataFrame:
-    """Distinct markets, commodities and states on the newest snapshot only."""
-    newest = quotes.agg(F.max("snapshot_id").alias("snapshot_id"))
-    return Q.coverage_counts(quotes.join(newest, "snapshot_id", "left_semi"))
-
-
 QUOTE_COLUMNS = ["snapshot_id", "row_ord", "state", "market", "commodity", "min_price", "modal_price", "max_price"]
 
 
