@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow.operators import transport as TP
+from mandiflow.operators.quotes import newest_snapshot
 from mandiflow.plans.sql_parts import NEWEST_BOARD, PARSED_SHIPMENTS, bad_sql, blank_sql, plain_number_sql, strip_sql
 from mandiflow.session import run_dir
 from mandiflow.sources.tables import read_table
@@ -19,6 +20,12 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Only the newest board prices shipments; resolving it once here lets every
+    # later step read just that snapshot's row groups.
+    return newest_snapshot(read_table(spark, tables_dir, "live_quotes"))
+
+
 def split_market_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shipment's destination split into its state key and short market name."""
     return TP.split_market_labels(_t(spark, tables_dir, "shipments")).select("shipment_id", "dest_state", "short_market")
@@ -56,7 +63,7 @@ FROM ps
 
 def autofill_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shipment's price: the typed one, else the newest board price of its crop at its destination."""
-    return TP.autofill_price(_t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes")).select(
+    return TP.autofill_price(_t(spark, tables_dir, "shipments"), _board(spark, tables_dir)).select(
         "shipment_id", "filled_price", "source"
     )
 
@@ -115,12 +122,12 @@ FROM j
 
 def national_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best-paying newest-board markets for each shipment's crop nationally."""
-    return TP.national_opportunities(_t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes"))
+    return TP.national_opportunities(_t(spark, tables_dir, "shipments"), _board(spark, tables_dir))
 
 
 def state_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best-paying newest-board markets for each shipment's crop in the destination's state."""
-    return TP.state_opportunities(_t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes"))
+    return TP.state_opportunities(_t(spark, tables_dir, "shipments"), _board(spark, tables_dir))
 
 
 _OPPORTUNITIES = f"""
@@ -181,7 +188,7 @@ onr AS (
 def opportunity_net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-rupee transport cost and net revenue of every alternative market with a route."""
     return TP.opportunity_net_revenue(
-        _t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes"),
+        _t(spark, tables_dir, "shipments"), _board(spark, tables_dir),
         _t(spark, tables_dir, "places"), _t(spark, tables_dir, "routes"),
     ).drop("gross_revenue")
 
@@ -196,7 +203,7 @@ def opportunity_money_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rupee display texts of the alternatives' gross revenue, cost and net revenue."""
     return TP.opportunity_money_text(
         TP.opportunity_net_revenue(
-            _t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes"),
+            _t(spark, tables_dir, "shipments"), _board(spark, tables_dir),
             _t(spark, tables_dir, "places"), _t(spark, tables_dir, "routes"),
         )
     )
@@ -205,7 +212,7 @@ def opportunity_money_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transport_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chosen trip of every shipment: board-filled price, routed distance and profit."""
     return TP.transport_trip_report(
-        _t(spark, tables_dir, "shipments"), _t(spark, tables_dir, "live_quotes"),
+        _t(spark, tables_dir, "shipments"), _board(spark, tables_dir),
         _t(spark, tables_dir, "places"), _t(spark, tables_dir, "routes"),
     ).drop("destination")
 
@@ -247,7 +254,7 @@ def transport_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full report, written with the refused shipments beside it; returns the stored report."""
     shipments = _t(spark, tables_dir, "shipments")
     report = TP.transport_report(
-        shipments, _t(spark, tables_dir, "live_quotes"), _t(spark, tables_dir, "places"), _t(spark, tables_dir, "routes")
+        shipments, _board(spark, tables_dir), _t(spark, tables_dir, "places"), _t(spark, tables_dir, "routes")
     )
     out = run_dir(spark, "transport_report")
     report.write.parquet(f"{out}/report")
