@@ -26,6 +26,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
 
 
 def _run(writer, trigger: dict, checkpoint: str, wait: bool = True):
+    """Start a stream; with ``wait`` block until it ends (``availableNow`` ends once caught up).
+
+    A ``processingTime`` trigger runs until stopped, so callers pass ``wait=False``
+    and keep the returned query handle.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if wait:
         query.awaitTermination()
@@ -74,7 +79,7 @@ def like_count_stream(events: DataFrame, posts: DataFrame) -> DataFrame:
 
 def run_like_counts_in_state(
     spark: SparkSession, folder: str, posts: DataFrame, out: str, trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = None, wait: bool = True,
 ):
     """Like counts kept in the state store (``applyInPandasWithState``), updates in ``out``/counts.
 
@@ -85,7 +90,7 @@ def run_like_counts_in_state(
     ship_package(spark)
     updates = like_count_stream(read_stream(spark, folder, "site_events", max_files), posts)
     writer = updates.writeStream.format("parquet").outputMode("append").option("path", f"{out}/counts")
-    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint")
+    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint", wait)
 
 
 COUNT_COLUMNS = "post_id long, likes long, last_event long"
@@ -137,7 +142,7 @@ def _counts_as_of(spark: SparkSession, out: str, before: int | None = None) -> D
 
 def run_like_counts(
     spark: SparkSession, folder: str, posts: DataFrame, out: str, trigger: dict | None = None,
-    max_files: int | None = None, compact_every: int = COMPACT_EVERY,
+    max_files: int | None = None, compact_every: int = COMPACT_EVERY, wait: bool = True,
 ):
     """Keep like counts current, one micro-batch at a time, with the skew-safe batch replay.
 
@@ -185,7 +190,7 @@ def run_like_counts(
             spark.createDataFrame([(batch_id,)], "as_of long").write.mode("append").parquet(f"{out}/marks")
 
     writer = events.writeStream.foreachBatch(apply)
-    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint")
+    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint", wait)
 
 
 def current_like_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -202,7 +207,7 @@ def current_state_counts(spark: SparkSession, out: str) -> DataFrame:
 # --- last logins ---------------------------------------------------------------
 
 def run_last_login(spark: SparkSession, folder: str, out: str, trigger: dict | None = None,
-                   max_files: int | None = None):
+                   max_files: int | None = None, wait: bool = True):
     """Keep each user's newest successful login; changed users are appended per batch to ``out``/updates."""
     logins = successful_logins(read_stream(spark, folder, "site_events", max_files))
 
@@ -210,7 +215,7 @@ def run_last_login(spark: SparkSession, folder: str, out: str, trigger: dict | N
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/updates")
 
     writer = logins.writeStream.outputMode("update").foreachBatch(upsert)
-    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint")
+    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint", wait)
 
 
 def users_with_logins(spark: SparkSession, users: DataFrame, out: str) -> DataFrame:
@@ -228,7 +233,7 @@ def users_with_logins(spark: SparkSession, users: DataFrame, out: str) -> DataFr
 # --- saved pages ---------------------------------------------------------------
 
 def run_quote_ingest(spark: SparkSession, folder: str, out: str, trigger: dict | None = None,
-                     max_files: int | None = None):
+                     max_files: int | None = None, wait: bool = True):
     """Append the quotes of arriving pages to ``out``/quotes and refused pages to ``out``/rejects.
 
     Two queries over the same source, each with its own checkpoint and an
@@ -244,8 +249,9 @@ def run_quote_ingest(spark: SparkSession, folder: str, out: str, trigger: dict |
     rejects = IG.quote_page_rejects(records2)
     q2 = _run(rejects.writeStream.format("parquet").option("path", f"{out}/rejects"), trig,
               f"{out}/checkpoint_rejects", wait=False)
-    q1.awaitTermination()
-    q2.awaitTermination()
+    if wait:
+        q1.awaitTermination()
+        q2.awaitTermination()
     return q1, q2
 
 
@@ -255,7 +261,7 @@ OVERVIEW_SCHEMA = "snapshot_id long, markets long, commodities long, states long
 
 
 def run_overview_refresh(spark: SparkSession, folder: str, out: str, trigger: dict | None = None,
-                         max_files: int | None = None):
+                         max_files: int | None = None, wait: bool = True):
     """Recompute the board counts from each batch's newest good page into ``out``/results.
 
     ``trigger`` is ``{"processingTime": "1 hour"}`` for the hourly refresh or
@@ -277,7 +283,7 @@ def run_overview_refresh(spark: SparkSession, folder: str, out: str, trigger: di
         counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/results")
 
     writer = pages.writeStream.foreachBatch(refresh)
-    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint")
+    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint", wait)
 
 
 def current_overview(spark: SparkSession, users: DataFrame, out: str) -> DataFrame:
@@ -295,7 +301,7 @@ def current_overview(spark: SparkSession, users: DataFrame, out: str) -> DataFra
 # --- new posts -----------------------------------------------------------------
 
 def run_new_posts(spark: SparkSession, folder: str, posts: DataFrame, out: str, trigger: dict | None = None,
-                  max_files: int | None = None):
+                  max_files: int | None = None, wait: bool = True):
     """Check arriving submissions and log them with new ids to ``out``/decisions (exactly-once file sink).
 
     New ids are the largest id of the posts table the stream started from
@@ -307,7 +313,7 @@ def run_new_posts(spark: SparkSession, folder: str, posts: DataFrame, out: str,
     base_id = posts.agg(F.max("id")).first()[0] or 0
     decisions = append_new_posts(posts, subs, base_id=base_id)
     writer = decisions.writeStream.format("parquet").option("path", f"{out}/decisions")
-    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint")
+    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint", wait)
 
 
 DECISION_SCHEMA = (

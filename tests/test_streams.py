@@ -147,3 +147,18 @@ def test_overview_stream_equals_batch_counts(spark, sf001):
     batch = overview_stats(users, quotes).first()
     assert (streamed.farmers, streamed.markets, streamed.commodities, streamed.states) == (
         batch.farmers, batch.markets, batch.commodities, batch.states)
+
+
+def test_overview_refresh_on_a_timer(spark, sf001):
+    arrivals = tempfile.mkdtemp(prefix="overview-timer-")
+    pq.write_table(pq.read_table(os.path.join(sf001, "quote_pages.parquet")),
+                   os.path.join(arrivals, "quote_pages-000.parquet"))
+    out = tempfile.mkdtemp(prefix="overview-timer-out-")
+    query = J.run_overview_refresh(spark, arrivals, out, trigger={"processingTime": "1 second"}, wait=False)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = J.current_overview(spark, read_table(spark, sf001, "users"), out).first()
+    assert got.markets > 0
