@@ -68,7 +68,7 @@ def _admission_rounds(candidates: DataFrame) -> DataFrame:
             break
         first_e = remaining.groupBy("email").agg(F.min("seq").alias("seq")).select("seq")
         first_p = remaining.groupBy("phone").agg(F.min("seq").alias("seq")).select("seq")
-        admitted = checkpointed(remaining.join(first_e, "seq", "left_semi").join(first_p, "seq", "left_semi"))
+        admitted = remaining.join(first_e, "seq", "left_semi").join(first_p, "seq", "left_semi")
         rest = remaining.join(admitted.select("seq"), "seq", "left_anti")
         clash = rest.join(admitted.select("email"), "email", "left_semi").select("seq").unionByName(
             rest.join(admitted.select("phone"), "phone", "left_semi").select("seq")
