@@ -65,3 +65,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_newest_board_filter_reaches_the_scan(spark, sf001):
+    from mandiflow.operators.quotes import newest_snapshot
+
+    text = plan(newest_snapshot(read_table(spark, sf001, "live_quotes")))
+    scan = [line for line in text.split("\n") if "FileScan parquet" in line][0]
+    assert "PushedFilters: [IsNotNull(snapshot_id), EqualTo(snapshot_id," in scan
