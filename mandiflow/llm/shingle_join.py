@@ -14,9 +14,9 @@ chunk is sent once with its count, so a passage in a third of all documents
 costs one entry per chunk. A document with more unique shingles than its
 prefix is long cannot link with anything and goes no further.
 
-Groups that share a shingle are not paired all with all. In each round a few
-groups of each list (one, then six, twenty-four, ...) meet the rest of it, and pairs
-that are already in one component are left out, so a family of thousands of
+Groups that share a shingle are not paired all with all. Each group first meets
+one other; then, round by round, a few groups of each list (one, six,
+twenty-four, ...) meet the rest of it. Pairs already known to be connected are left out, so a family of thousands of
 near copies costs about one comparison per member. No pair that could join
 two components is skipped.
 """
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -202,6 +203,18 @@ def _verifier(percent: int):
     return verify
 
 
+def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Give every node the smallest label among itself and the nodes it links with, then that node's own label.
+
+    Nodes with one label are always connected; connected ones may still differ.
+    """
+    ends = links.union(links.select("b", "a")).toDF("node", "other")
+    seen = ends.join(labels.select(F.col("node").alias("other"), "label"), "other").select("node", "label")
+    least = labels.union(seen).groupBy("node").agg(F.min("label").alias("label"))
+    return (least.join(least.select(F.col("node").alias("label"), F.col("label").alias("next")), "label")
+            .select("node", F.col("next").alias("label")))
+
+
 def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``.
 
@@ -222,60 +235,53 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     copies = found.where("tokens is not null")
     nodes = stored(copies.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"),
                                                 F.first("unique").alias("unique"), F.first("tokens").alias("tokens")), "shingles")
-    members = nodes.select(F.min("node").over(Window.partitionBy("n", "unique", "tokens")).alias("g"), "node")
+    alike = Window.partitionBy("n", "unique", "tokens")
+    members = nodes.select(F.min("node").over(alike).alias("g"), "node", F.count("*").over(alike).alias("k"))
     members = stored(members, "shingles")
-    groups = nodes.join(members.where("g = node"), "node").select("g", "n", F.col("unique"), F.posexplode("tokens").alias("pos", "token"))
+    groups = nodes.join(members.where("g = node"), "node").select("g", "n", "k", "unique", F.posexplode("tokens").alias("pos", "token"))
     by_token = Window.partitionBy("token")
-    lists = stored(groups.select("token", "g", "n", (F.col("pos") + F.col("unique")).alias("pos"))
+    lists = stored(groups.select("token", "g", "n", "k", (F.col("pos") + F.col("unique")).alias("pos"))
                    .withColumn("rn", F.row_number().over(by_token.orderBy("g", "pos")))
                    .withColumn("length", F.count("*").over(by_token)).where("length > 1"), "shingles")
-    size = members.groupBy("g").count().where("count > 1").select("g")
+    size = members.where("k > 1 and g = node").select("g")
     linkable = lists.select("g").union(size).distinct().join(members, "g").select(F.col("node").alias("doc_id")).distinct()
     sets = stored(docs.join(bounded_broadcast(linkable), "doc_id", "left_semi")
                   .dropDuplicates(["doc_id"]).mapInArrow(_set_rows(words), "node long, shingles binary"), "shingles")
 
     labels = members.select("node", F.col("node").alias("label"))
-    longest = lists.agg(F.max("length")).first()[0] or 0
-    pairs = size.select(F.col("g").alias("g"), F.col("g").alias("h"))
-    low, high = 1, 2
-    while True:
-        labelled = lists.join(labels.withColumnRenamed("node", "g"), "g")
-        other = labelled.select("token", F.col("g").alias("h"), F.col("n").alias("m"), F.col("pos").alias("at"),
-                                F.col("rn").alias("rm"), F.col("label").alias("label_h"))
-        few = labelled.where((F.col("rn") >= low) & (F.col("rn") < high))
-        pairs = pairs.union(
-            few.join(other, "token").where("rm > rn and g <> h")
-            .where((F.col("label") != F.col("label_h")) | F.lit(low == 1))
-            .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-            .where((100 + percent) * (F.least("pos", "at") + F.least(F.col("n") - F.col("pos"), F.col("m") - F.col("at")))
+    hubs = lists.select("token", F.col("g").alias("h"), F.col("n").alias("m"), F.col("pos").alias("at"), F.col("rn").alias("rm"))
+    similar_size = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    enough_left = ((100 + percent) * (F.least("pos", "at") + F.least(F.col("n") - F.col("pos"), F.col("m") - F.col("at")))
                    >= percent * (F.col("n") + F.col("m")))
-            .select(F.least("g", "h").alias("g"), F.greatest("g", "h").alias("h"))).distinct()
-        side = members.join(labels, "node")
+    # first every group meets one other at most, which joins most families
+    pairs = (lists.where("rn > 1").join(hubs.where("rm = 1"), "token").where((F.col("g") != F.col("h")) & similar_size & enough_left)
+             .groupBy("g").agg(F.min("h").alias("h")).union(size.select("g", F.col("g").alias("h"))))
+    links, low, high = [], 1, 2
+    while True:
+        side = members.select("g", "node").join(labels, "node")
         expanded = (pairs.join(side.select("g", F.col("node").alias("a"), F.col("label").alias("la")), "g")
                     .join(side.select(F.col("g").alias("h"), F.col("node").alias("b"), F.col("label").alias("lb")), "h")
                     .where("la <> lb and (g <> h or a < b)").select("a", "b"))
-        links = stored(expanded.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                       .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-                       .select("a", "b", "x", "y").mapInArrow(_verifier(percent), "a long, b long"), "shingles")
-        if not links.isEmpty():
-            joined = connected_components(
-                links.join(labels.select(F.col("node").alias("a"), F.col("label").alias("la")), "a")
-                .join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
-                .select(F.col("la").alias("a"), F.col("lb").alias("b")))
-            labels = stored(labels.join(joined.withColumnRenamed("node", "label"), "label", "left")
-                            .select("node", F.coalesce("component", "label").alias("label")), "shingles")
-        low, high = high, 4 * high
-        if low >= longest:
-            break
+        found_links = stored(expanded.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+                             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+                             .select("a", "b", "x", "y").mapInArrow(_verifier(percent), "a long, b long"), "shingles")
+        links.append(found_links)
+        labels = stored(_relabelled(labels, found_links), "shingles")
         split = (lists.join(members, "g").join(labels, "node").groupBy("token", "length")
-                 .agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y"))
-        longest = split.agg(F.max("length")).first()[0] or 0
-        if low >= longest:
+                 .agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y and length > " + str(low)))
+        lists = stored(lists.join(split.select("token"), "token", "left_semi"), "shingles")
+        if lists.isEmpty():
             break
-        lists = lists.join(split.select("token"), "token", "left_semi")
-        pairs = spark.createDataFrame([], pairs.schema)
+        labelled = lists.join(labels.withColumnRenamed("node", "g"), "g")
+        hubs = labelled.select("token", F.col("g").alias("h"), F.col("n").alias("m"), F.col("pos").alias("at"),
+                               F.col("rn").alias("rm"), F.col("k").alias("kh"), F.col("label").alias("label_h")).where(f"rm >= {low} and rm < {high}")
+        pairs = (labelled.join(hubs, "token").where("rn > rm and g <> h and (label <> label_h or k > 1 or kh > 1)").where(similar_size & enough_left)
+                 .select(F.least("g", "h").alias("g"), F.greatest("g", "h").alias("h")).distinct())
+        low, high = high, 4 * high
 
-    by_set = nodes.select("digest", "node").join(labels, "node").select("digest", "label")
+    labels = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("component", "label")
+    by_set = (nodes.select("digest", "node").join(labels, "node", "left")
+              .select("digest", F.coalesce("label", "node").alias("label")))
     return (found.join(by_set, "digest", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("label", "doc_id").alias("component_id")))
 
