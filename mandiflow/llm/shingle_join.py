@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from mandiflow.llm.components import connected_components
-from mandiflow.llm.tables import read, stored
+from mandiflow.llm.tables import read, stored, text_chunks
 from mandiflow.llm.words import Words
 from mandiflow.operators.joins import bounded_broadcast
 from mandiflow.session import ship_package
@@ -44,11 +44,9 @@ from mandiflow.session import ship_package
 WORDS = 5
 PERCENT = 80
 #: Shingles counted together in one task, about.
-RANGE_SHINGLES = 3_000_000
+RANGE_SHINGLES = 1_500_000
 #: A shingle in more documents of a chunk than this is sent once, with its count.
 COMMON = 64
-CHUNK_DOCS = 4096
-CHUNK_CHARS = 16_000_000
 _ALL = 0xFFFF
 
 _PACKED = "part long, chunk long, keys binary, docs binary, counts binary"
@@ -56,27 +54,12 @@ _SCORED = "chunk long, part long, keys binary, docs binary, counts binary"
 _PREFIXES = "doc_id long, n long, digest binary, unique long, tokens array<long>"
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
-    """Documents in bounded chunks of (ids, texts)."""
-    ids, texts, chars = [], [], 0
-    for batch in batches:
-        for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            if ids and (len(ids) == CHUNK_DOCS or chars + len(t or "") > CHUNK_CHARS):
-                yield ids, texts
-                ids, texts, chars = [], [], 0
-            ids.append(i)
-            texts.append(t)
-            chars += len(t or "")
-    if ids:
-        yield ids, texts
-
-
 def _packer(bits: int, k: int):
     """Pack each chunk's shingles by hash range; the range is the top ``bits`` of the hash, the key the next 32."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << 24
-        for number, (ids, texts) in enumerate(_chunks(batches)):
+        for number, (ids, texts) in enumerate(text_chunks(batches)):
             chunk = base + number
             sets = Words(texts, lower=True).shingle_sets(k)
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -180,7 +163,7 @@ def shingle_prefixes(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
 
 def _set_rows(words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _chunks(batches):
+        for ids, texts in text_chunks(batches):
             sets = Words(texts, lower=True).shingle_sets(words)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              names=["node", "shingles"])

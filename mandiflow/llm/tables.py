@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from mandiflow.session import run_dir
@@ -19,3 +22,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_chunks(batches: Iterator[pa.RecordBatch], docs: int = 4096, chars: int = 6_000_000) -> Iterator[tuple[list, list]]:
+    """The rows of ``(id, text)`` batches as chunks of ids and texts, bounded in number and in characters.
+
+    A single longer text is a chunk of its own.
+    """
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            for i, t in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                t = t or ""
+                if ids and (len(ids) == docs or size + len(t) > chars):
+                    yield ids, texts
+                    ids, texts, size = [], [], 0
+                ids.append(i)
+                texts.append(t)
+                size += len(t)
+    if ids:
+        yield ids, texts

@@ -14,8 +14,8 @@ import numpy as np
 
 SLICE = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, *range(9, 14)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, *range(9, 14)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -27,9 +27,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_BYTE[_SPACE] = 0
 _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[65:91] = _BYTE[97:123]
+_LETTERS = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
 _BASE = 0x5851F42D4C957F2D
 
 
@@ -43,19 +43,24 @@ _UP, _DOWN = _powers(_BASE, SLICE), _powers(pow(_BASE, -1, 1 << 64), SLICE)
 
 
 class Words:
-    """The words of a batch of texts: ``hash`` and text number ``doc`` of each, in order; ``first`` word of each text."""
+    """The words of a batch of texts: ``hash`` and text number ``doc`` of each, in order; ``first`` word of each text.
 
-    def __init__(self, texts: Sequence[str | None], lower: bool = False):
+    ``lower`` takes A-Z as a-z; ``letters`` also ends words at ASCII signs.
+    """
+
+    def __init__(self, texts: Sequence[str | None], lower: bool = False, letters: bool = False):
         raw = [(t or "").encode() for t in texts]
         self.bytes = np.frombuffer(b"\n".join(raw) + b"\n", dtype=np.uint8)
         self.text_start = np.zeros(len(raw) + 1, dtype=np.int64)
         np.cumsum([len(r) + 1 for r in raw], out=self.text_start[1:])
-        space = _SPACE[self.bytes]
+        space = (_LETTERS if letters else SPACE)[self.bytes]
         edge = np.flatnonzero(np.diff(space, prepend=True))
         self.start, self.end = edge[0::2], edge[1::2]
         self.doc = np.searchsorted(self.text_start, self.start, side="right") - 1
         self.first = np.searchsorted(self.doc, np.arange(len(raw) + 1))
-        self.hash = self._hashes(_BYTE_LOWER if lower else _BYTE)
+        table = (_BYTE_LOWER if lower else _BYTE).copy()
+        table[_LETTERS if letters else SPACE] = 0
+        self.hash = self._hashes(table)
 
     def _hashes(self, table: np.ndarray) -> np.ndarray:
         out = np.empty(len(self.start), dtype=np.uint64)
