@@ -27,7 +27,7 @@ TRAINING_ROWS = 4000
 #: Features in a smaller share of the training texts are left out.
 LEAST_SHARE = 0.01
 #: A document is selected when its chance of the top grade is at least this.
-KEEP_CHANCE = 0.5
+KEEP_CHANCE = 0.4
 
 SCORED = "doc_id long, expected_grade double, top_chance double, kept boolean"
 
@@ -69,3 +69,19 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's expected grade, chance of being clean, and whether it is selected."""
     docs = read(spark, tables_dir, "documents")
     return grade_documents(docs, fit_grades(graded_texts(docs, read(spark, tables_dir, "labels"))))
+
+
+def select_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep_chance: float = KEEP_CHANCE) -> DataFrame:
+    """The rows of ``docs`` whose text the model selects, with all their columns."""
+    ship_package(docs.sparkSession)
+    weights, edges = model
+    place = docs.columns.index("text")
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                score = scores(Words(part.column(place).to_pylist(), lower=True, letters=True), weights)
+                yield part.filter(pa.array(sigmoid(score - edges[-1]) >= keep_chance))
+
+    return docs.mapInArrow(select, docs.schema)
