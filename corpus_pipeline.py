@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mandiflow.llm.packing import pack_documents
 from mandiflow.llm.personal_data import fit_finder, mask_personal_data
-from mandiflow.llm.quality_grades import fit_grades, graded_texts, select_documents
+from mandiflow.llm.quality_grades import fit_grades, ratings, select_documents
 from mandiflow.llm.shingle_join import near_copies
 from mandiflow.llm.source_mix import mix_sources
 from mandiflow.llm.tables import read, stored
@@ -22,7 +22,7 @@ from mandiflow.operators.joins import bounded_broadcast
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects; it is trained on the rated ones among them."""
-    return select_documents(docs, fit_grades(graded_texts(docs, read(spark, tables_dir, "labels"))))
+    return select_documents(docs, fit_grades(docs, ratings(read(spark, tables_dir, "labels"))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

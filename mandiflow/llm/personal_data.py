@@ -252,8 +252,9 @@ def fit_finder(docs: DataFrame, rows: int = TRAINING_DOCS) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([t[a:b] for t in texts for a, b in passages(t)[:20] if b - a < 400], pa.string())],
                                              names=["passage"])
 
-    picked = docs.where("text rlike '[0-9@]'").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = sorted({r[0].replace("\n", " ") for r in picked.select("doc_id", "text").mapInArrow(cut, "passage string").collect()})
+    picked = docs.where("text rlike '[0-9@]'").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left_semi")
+    found = sorted({r[0].replace("\n", " ") for r in sample.mapInArrow(cut, "passage string").collect()})
     texts, labels = [], []
     for number, text in enumerate(found[: 2 * rows]):
         spans = pattern_spans(text)

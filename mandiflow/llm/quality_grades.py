@@ -32,17 +32,16 @@ KEEP_CHANCE = 0.4
 SCORED = "doc_id long, expected_grade double, top_chance double, kept boolean"
 
 
-def graded_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, grade`` of the documents with a known rating; a null mark for abuse counts as none."""
-    rated = labels.where("quality is not null").select(
-        F.col("doc_id"), F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade"))
-    return docs.select("doc_id", "text").join(rated.dropDuplicates(["doc_id"]), "doc_id")
+def ratings(labels: DataFrame) -> DataFrame:
+    """``doc_id, grade`` of the rated documents; a null mark for abuse counts as none."""
+    return labels.where("quality is not null").select(
+        "doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade"))
 
 
-def fit_grades(graded: DataFrame, grades: int = GRADES, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending thresholds learnt from at most ``rows`` rows of ``graded(doc_id, text, grade)``."""
-    ship_package(graded.sparkSession)
-    features = Features(graded_features(graded, rows))
+def fit_grades(docs: DataFrame, rated: DataFrame, grades: int = GRADES, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ascending thresholds learnt from at most ``rows`` of the ``docs`` with a grade in ``rated``."""
+    ship_package(docs.sparkSession)
+    features = Features(graded_features(docs, rated, rows))
     return fit(features.frequent(max(3, int(LEAST_SHARE * len(features.grade)))), grades)
 
 
@@ -68,7 +67,7 @@ def grade_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep_
 def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's expected grade, chance of being clean, and whether it is selected."""
     docs = read(spark, tables_dir, "documents")
-    return grade_documents(docs, fit_grades(graded_texts(docs, read(spark, tables_dir, "labels"))))
+    return grade_documents(docs, fit_grades(docs, ratings(read(spark, tables_dir, "labels"))))
 
 
 def select_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep_chance: float = KEEP_CHANCE) -> DataFrame:

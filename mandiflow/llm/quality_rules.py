@@ -57,14 +57,14 @@ def rule_counts(texts: list[str]) -> dict[str, np.ndarray]:
     }
 
 
-def fit_quality(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float, float]:
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float, float]:
     """Weights, slope and offset: the chance of being good is ``sigmoid(slope * score + offset)``.
 
-    ``labelled(doc_id, text, grade)`` has grade 1 for good and 0 for poor
-    texts. A fifth of at most ``rows`` rows is held back to calibrate.
+    ``labels(doc_id, grade)`` has grade 1 for good and 0 for poor texts. A fifth
+    of the at most ``rows`` labelled texts is held back to calibrate.
     """
-    ship_package(labelled.sparkSession)
-    found = graded_features(labelled, rows)
+    ship_package(docs.sparkSession)
+    found = graded_features(docs, labels, rows)
     train, rest = Features([r for i, r in enumerate(found) if i % 5]), Features(found[::5])
     weights, _ = fit(train.frequent(max(3, int(LEAST_SHARE * len(train.grade)))), 2)
     score, good = rest.scores(weights), rest.grade
@@ -103,4 +103,4 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality counts, and whether it is kept."""
     docs = read(spark, tables_dir, "documents")
     labels = read(spark, tables_dir, "labels").where("quality is not null").select("doc_id", F.col("quality").alias("grade"))
-    return judge_quality(docs, fit_quality(docs.select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")))
+    return judge_quality(docs, fit_quality(docs, labels))

@@ -106,11 +106,13 @@ class Graph:
         open_ |= fresh
         seen[q[:, None], ids] = True
         active, at_once = q, max(1, beam // 16)
-        while len(active):
+        while True:
             pick = np.argpartition(np.where(open_[active], -near[active], 3), at_once - 1, axis=1)[:, :at_once]
             go = np.take_along_axis(open_[active], pick, 1)
             some = go.any(axis=1)
             active, pick, go = active[some], pick[some], go[some]
+            if not len(active):
+                break
             open_[active[:, None], pick] = False
             nexts = np.where(go[:, :, None], layer[ids[active[:, None], pick]], -1).reshape(len(active), -1)
             nexts.sort(axis=1)
