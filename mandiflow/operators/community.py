@@ -146,9 +146,21 @@ def user_profiles(users: DataFrame) -> DataFrame:
         farmer & has_state,
         F.concat(F.coalesce(F.nullif(F.col("district"), F.lit("")), F.lit("N/A")), F.lit(", "), F.col("state")),
     )
+    acres = F.col("farm_size").cast("string")
+    plain = F.abs("farm_size").between(1e-4, 1e16) & (F.abs("farm_size") != 1e16)
+    # Spark writes large and small numbers with an exponent; its digits are right, only their form is not.
+    digits, power = F.regexp_replace(F.regexp_replace(acres, r"(\.0)?E.*", ""), "[.-]", ""), F.regexp_extract(acres, r"E(-?\d+)$", 1).try_cast("int")
+    sign = F.when(F.col("farm_size") < 0, "-").otherwise("")
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0")), F.lit("."),
+                     F.coalesce(F.nullif(F.substring(digits, power + 2, F.lit(40)), F.lit("")), F.lit("0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    exponent = F.concat(F.regexp_replace(acres, r"(\.0)?E.*", ""), F.when(power < 0, "e-").otherwise("e+"),
+                        F.lpad(F.abs(power).cast("string"), F.greatest(F.lit(2), F.length(F.abs(power).cast("string"))), F.lit("0")))
+    text = (F.when(power.isNull(), acres).when(~plain, exponent)
+            .when(power > 0, F.concat(sign, large)).otherwise(F.concat(sign, small)))
     size = F.when(
         farmer & F.col("farm_size").isNotNull() & (F.col("farm_size") != 0),
-        F.concat(F.col("farm_size").cast("string"), F.lit(" acres")),
+        F.concat(text, F.lit(" acres")),
     )
     return users.select("id", role.alias("role_label"), location.alias("location"), size.alias("farm_size_text"))
 
@@ -169,18 +181,19 @@ def validate_posts(new_posts: DataFrame, trim: bool = False) -> DataFrame:
 
 def validate_posts_trimmed(new_posts: DataFrame) -> DataFrame:
     """Browser rule beside the server rule for every submission."""
-    strict = validate_posts(new_posts, trim=True).select("seq", F.col("is_valid"))
-    server = validate_posts(new_posts, trim=False).select("seq", F.col("is_valid").alias("server_valid"))
-    return strict.join(server, "seq")
+    both = validate_posts(new_posts, trim=False).withColumnRenamed("is_valid", "server_valid")
+    return validate_posts(both, trim=True).select("seq", "is_valid", "server_valid")
 
 
 def community_feed(posts: DataFrame, users: DataFrame, k: int = FEED_K) -> DataFrame:
     """The ``k`` newest posts with author, excerpt and display date, ranked in feed order.
 
-    The top-k runs before the author join, so the join touches ``k`` rows.
+    The top-k runs first, and the users table is narrowed to its authors
+    before the join, so neither table is shuffled.
     """
     top = recent_posts(posts, k)
-    with_author = posts_with_author(top, users)
+    authors = users.join(F.broadcast(top.select(F.col("user_id").alias("id")).distinct()), "id", "left_semi")
+    with_author = posts_with_author(top, F.broadcast(authors))
     return with_author.select(
         "rank", "id", "title", "content", excerpt(F.col("content"), FEED_EXCERPT).alias("excerpt"), "category",
         "likes", "author", F.date_format("created_at", FEED_DATE).alias("created_text"), "user_id",

@@ -213,20 +213,20 @@ def seasonal_price_index(history: DataFrame) -> DataFrame:
     """How each calendar month's prices compare with the commodity's overall mean (100 = average).
 
     Tells a farmer in which months a commodity usually sells dear or cheap.
-    Only dated, priced rows count. Two aggregates over the same scan; the
-    join is between small per-commodity tables.
+    Only dated, priced rows count. The history is scanned once; the overall
+    means come from its monthly sums.
     """
     h = _cleaned(history).where(
         F.col("commodity_key").isNotNull() & F.col("price_day").isNotNull() & F.col("modal_price").isNotNull()
     )
     by_month = h.groupBy("commodity_key", F.month("price_day").alias("calendar_month")).agg(
-        F.avg("modal_price").alias("_m"), F.count("*").alias("rows")
+        F.sum("modal_price").alias("_sum"), F.count("*").alias("rows")
     )
-    overall = h.groupBy("commodity_key").agg(F.avg("modal_price").alias("_all"))
-    joined = by_month.join(overall, "commodity_key")
-    return joined.select(
-        "commodity_key", "calendar_month", "rows", round2(F.col("_m")).alias("avg_price"),
-        round2(F.try_divide(F.col("_m"), F.nullif(F.col("_all"), F.lit(0.0))) * 100).alias("index"),
+    year = Window.partitionBy("commodity_key")  # twelve rows at most
+    mean, overall = F.col("_sum") / F.col("rows"), F.sum("_sum").over(year) / F.sum("rows").over(year)
+    return by_month.select(
+        "commodity_key", "calendar_month", "rows", round2(mean).alias("avg_price"),
+        round2(F.try_divide(mean, F.nullif(overall, F.lit(0.0))) * 100).alias("index"),
     )
 
 

@@ -4,7 +4,7 @@ Rules per page: the first extracted row is a header and is dropped (the
 first of the page, not of each table body); short rows are padded with empty
 strings; a page where any remaining row has more than six cells yields no
 quotes at all and is listed as ``over_wide``. Pages with no remaining rows
-(an error page, or a header alone) are listed with an empty reason.
+(an error page, or a header alone) are listed as ``empty``.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def assess_pages(page_records: DataFrame) -> DataFrame:
     p = p.withColumn("rows_seen", F.size("body").cast("long")).withColumn(
         "max_cells", F.array_max(F.transform("body", lambda r: F.size(r)))
     )
-    reason = F.when(F.col("max_cells") > QUOTE_CELLS, F.lit("over_wide")).when(F.col("rows_seen") == 0, F.lit(""))
+    reason = F.when(F.col("max_cells") > QUOTE_CELLS, F.lit("over_wide")).when(F.col("rows_seen") == 0, F.lit("empty"))
     return p.withColumn("reason", reason)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandiflow.functions import live_price, live_price_ok, strip, title_case
+from mandiflow.operators.joins import bounded_broadcast
 
 QUOTE_TEXT_COLUMNS = ("state", "market", "commodity", "min_price", "modal_price", "max_price")
 
@@ -251,3 +252,19 @@ def newest_snapshot(quotes: DataFrame) -> DataFrame:
     if newest is None:
         return quotes.where(F.lit(False))
     return quotes.where(F.col("snapshot_id") == F.lit(newest))
+
+
+def price_table(quotes: DataFrame, searches: DataFrame) -> DataFrame:
+    """The newest board's rows for each of ``searches(commodity_filter, state_filter)``; a blank filter keeps every row.
+
+    The commodity must match exactly, the state in any case. Each quote is
+    given the keys of all searches that could keep it, so one equality join
+    answers filled and blank filters alike.
+    """
+    state = F.upper("state")
+    keys = F.array_distinct(F.array(*(
+        F.struct(c.alias("_c"), s.alias("_s")) for c in (F.col("commodity"), F.lit("")) for s in (state, F.lit("")))))
+    board = newest_snapshot(quotes).select("row_ord", *QUOTE_TEXT_COLUMNS, F.explode(keys).alias("_k")).select("*", "_k.*")
+    asked = searches.select("commodity_filter", "state_filter").distinct().select(
+        "*", F.col("commodity_filter").alias("_c"), F.upper("state_filter").alias("_s"))
+    return board.join(bounded_broadcast(asked), ["_c", "_s"]).select("commodity_filter", "state_filter", "row_ord", *QUOTE_TEXT_COLUMNS)

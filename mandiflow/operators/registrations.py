@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from mandiflow.functions import PLAIN_NUMBER, plain_number, strip
 from mandiflow.operators.community import pack_crops, validate_posts
 from mandiflow.operators.joins import bounded_broadcast
-from mandiflow.session import checkpointed
+from mandiflow.session import checkpointed, run_dir
 
 REQUIRED_SIGNUP_FIELDS = ("full_name", "email", "phone", "user_type")
-MAX_ROUNDS = 1000
 
 
 def _taken(users: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -52,8 +51,9 @@ def _admission_rounds(candidates: DataFrame) -> DataFrame:
     smallest remaining ``seq`` is always admitted, so every round makes
     progress, and the result equals processing the forms one by one: a
     rejected form reserves nothing. Forms that share no key with another
-    candidate are admitted without any round; each round checkpoints, so a
-    long conflict chain never grows the plan.
+    candidate are admitted without any round. Each round stores its decisions
+    and what remains, so the plan stays the same however long a chain of
+    conflicts is.
     """
     c = candidates.select("seq", "email", "phone")
     # Keys used once need no rounds. Counting per key is a partial aggregate, and a
@@ -61,46 +61,44 @@ def _admission_rounds(candidates: DataFrame) -> DataFrame:
     single_e = c.groupBy("email").agg(F.count("*").alias("n"), F.min("seq").alias("seq")).where("n = 1")
     single_p = c.groupBy("phone").agg(F.count("*").alias("n"), F.min("seq").alias("seq")).where("n = 1")
     free = single_e.select("seq").join(single_p.select("seq"), "seq").select("seq", F.lit(True).alias("admitted"))
-    remaining = checkpointed(c.join(free.select("seq"), "seq", "left_anti"))
-    decided = [free]
-    for _ in range(MAX_ROUNDS):
+    out, form = run_dir(c.sparkSession, "admission"), "seq long, email string, phone string, admitted boolean"
+    decided, number = c.join(free, "seq", "left").select("seq", "email", "phone", "admitted"), 0
+    while True:
+        decided.write.parquet(f"{out}/round={number}")
+        remaining = c.sparkSession.read.schema(form).parquet(f"{out}/round={number}").where("admitted is null").drop("admitted")
         if remaining.isEmpty():
             break
         first_e = remaining.groupBy("email").agg(F.min("seq").alias("seq")).select("seq")
         first_p = remaining.groupBy("phone").agg(F.min("seq").alias("seq")).select("seq")
-        admitted = remaining.join(first_e, "seq", "left_semi").join(first_p, "seq", "left_semi")
-        rest = remaining.join(admitted.select("seq"), "seq", "left_anti")
-        clash = rest.join(admitted.select("email"), "email", "left_semi").select("seq").unionByName(
-            rest.join(admitted.select("phone"), "phone", "left_semi").select("seq")
-        ).distinct()
-        decided.append(admitted.select("seq", F.lit(True).alias("admitted")))
-        decided.append(clash.select("seq", F.lit(False).alias("admitted")))
-        remaining = checkpointed(rest.join(clash, "seq", "left_anti"))
-    else:
-        raise RuntimeError("registration conflicts did not settle")
-    out = decided[0]
-    for d in decided[1:]:
-        out = out.unionByName(d)
-    return out
+        known = remaining.join(first_e.join(first_p, "seq").withColumn("_first", F.lit(True)), "seq", "left")
+        taken = known.where("_first")
+        clash_e = taken.select("email", F.lit(False).alias("_e"))
+        clash_p = taken.select("phone", F.lit(False).alias("_p"))
+        decided = known.join(clash_e, "email", "left").join(clash_p, "phone", "left").select(
+            "seq", "email", "phone", F.coalesce("_first", "_e", "_p").alias("admitted"))
+        number += 1
+    return c.sparkSession.read.schema(f"{form}, round int").parquet(out).where("admitted is not null").select("seq", "admitted")
 
 
 def admit_registrations(users: DataFrame, registrations: DataFrame) -> DataFrame:
     """A decision per form: seq, admitted, new_id, email, phone, farm_size and the refusal reason.
 
-    New ids are the current largest id plus ``seq``: distinct, above every
-    existing id and increasing with ``seq``, without a global row numbering.
+    New ids count on from the current largest id by the distance to the
+    smallest ``seq``: distinct, above every existing id and increasing with
+    ``seq``, without a global row numbering.
     """
     checked = checkpointed(_eligible(users, registrations))
     candidates = checked.where(F.col("reason").isNull())
     decisions = _admission_rounds(candidates)
     max_id = users.agg(F.max("id")).scalar()
+    first_seq = registrations.agg(F.min("seq")).scalar()
     out = checked.join(decisions, "seq", "left")
     admitted = F.coalesce(F.col("admitted"), F.lit(False))
     reason = F.when(admitted, F.lit(None)).otherwise(F.coalesce(F.col("reason"), F.lit("duplicate_in_batch")))
     return out.select(
         "seq",
         admitted.alias("admitted"),
-        F.when(admitted, F.coalesce(max_id, F.lit(0)) + F.col("seq")).alias("new_id"),
+        F.when(admitted, F.coalesce(max_id, F.lit(0)) + F.col("seq") - first_seq + 1).alias("new_id"),
         "email",
         "phone",
         F.when(admitted, plain_number(F.col("farm_size"))).alias("farm_size"),
@@ -120,19 +118,21 @@ def admitted_users(users: DataFrame, decisions: DataFrame) -> DataFrame:
     return users.unionByName(new.select(*users.columns))
 
 
-def append_new_posts(posts: DataFrame, new_posts: DataFrame, base_id: int | None = None) -> DataFrame:
-    """A decision per submission: seq, accepted, reason, new_id (current largest id plus seq).
+def append_new_posts(posts: DataFrame, new_posts: DataFrame, base_id: int | None = None,
+                     first_seq: int | None = None) -> DataFrame:
+    """A decision per submission: seq, accepted, reason, new_id (counting on from the largest id).
 
-    ``base_id`` fixes the largest existing id up front (a stream numbers
-    against the table it started from); by default it is read from ``posts``.
+    ``base_id`` and ``first_seq`` fix the largest existing id and the smallest
+    ``seq`` up front, as a stream needs; by default they are read from the tables.
     """
     checked = validate_posts(new_posts, trim=False)
     max_id = F.lit(base_id) if base_id is not None else posts.agg(F.max("id")).scalar()
+    first = F.lit(first_seq) if first_seq is not None else new_posts.agg(F.min("seq")).scalar()
     return checked.select(
         "seq",
         F.col("is_valid").alias("accepted"),
         "reason",
-        F.when(F.col("is_valid"), F.coalesce(max_id, F.lit(0)) + F.col("seq")).alias("new_id"),
+        F.when(F.col("is_valid"), F.coalesce(max_id, F.lit(0)) + F.col("seq") - first + 1).alias("new_id"),
         "user_id", "title", "content", "category", "submitted_at",
     )
 

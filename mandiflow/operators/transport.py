@@ -212,7 +212,7 @@ def opportunities(shipments: DataFrame, quotes: DataFrame, scope: str, k: int =
     Ranking is by price alone; distance and net revenue do not reorder it.
     """
     p = parse_amounts(shipments)
-    ranked = _ranked_board(quotes, scope == "state", k)
+    ranked = bounded_broadcast(_ranked_board(quotes, scope == "state", k))
     if scope == "state":
         p = split_market_labels(p)
         cond = (p["crop"] == ranked["commodity"]) & (p["dest_state"] == ranked["state_key"])

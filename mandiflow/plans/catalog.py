@@ -29,7 +29,7 @@ QUERIES: dict[str, Query] = {
                        "seasonal_price_index price_volatility_by_market"),
     **_public(transport, "split_market_labels validate_shipments shipment_profit autofill_price attach_coordinates "
                          "attach_route_distance national_opportunities state_opportunities opportunity_net_revenue "
-                         "opportunity_money_text transport_trip_report transport_report"),
+                         "opportunity_money_text transport_trip_report transport_report price_table trend_chart_payload"),
     **_public(community, "posts_with_author lookup_users farmer_count user_post_count user_total_likes recent_posts "
                          "recent_posts_per_user post_excerpts format_activity_dates user_crop_lists user_profiles "
                          "validate_posts_trimmed overview_stats community_feed user_dashboard "

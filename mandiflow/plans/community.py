@@ -340,10 +340,13 @@ WHERE user_id NOT IN (SELECT id FROM users WHERE is_active = false)
 
 
 def persist_community_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store users and posts under their declared schemas and return users as read back."""
+    """Store users and posts under their declared schemas, check the posts read back, and return users as read back."""
     out = run_dir(spark, "community_tables")
     for name in ("users", "posts"):
         persist_table(_t(spark, tables_dir, name), declared_schema(name), f"{out}/{name}")
+    posts = read_persisted(spark, declared_schema("posts"), f"{out}/posts")
+    if not posts.exceptAll(_t(spark, tables_dir, "posts").select(*posts.columns)).isEmpty():
+        raise RuntimeError(f"posts in {out} differ from the table they were written from")
     return read_persisted(spark, declared_schema("users"), f"{out}/users").select(
         "id", "full_name", "email", "phone", "user_type", "state", "district", "farm_size", "primary_crops",
         "created_at", "last_login", "is_active",
@@ -361,7 +364,7 @@ APPEND_NEW_POSTS_SQL = """
 SELECT seq, ok AS accepted,
        CASE WHEN coalesce(length(title), 0) = 0 THEN 'missing_title'
             WHEN coalesce(length(content), 0) = 0 THEN 'missing_content' END AS reason,
-       CASE WHEN ok THEN (SELECT max(id) FROM posts) + seq END AS new_id
+       CASE WHEN ok THEN (SELECT max(id) FROM posts) + seq - (SELECT min(seq) FROM new_posts) + 1 END AS new_id
 FROM (SELECT *, coalesce(length(title) > 0 AND length(content) > 0, false) AS ok FROM new_posts)
 """
 
@@ -390,7 +393,7 @@ walk(rn, emails, phones, seq, admitted) AS (
          f.eligible AND NOT list_contains(w.emails, f.email) AND NOT list_contains(w.phones, f.phone)
   FROM walk w JOIN forms f ON f.rn = w.rn + 1
 )
-SELECT f.seq, w.admitted, CASE WHEN w.admitted THEN (SELECT max(id) FROM users) + f.seq END AS new_id,
+SELECT f.seq, w.admitted, CASE WHEN w.admitted THEN (SELECT max(id) FROM users) + f.seq - (SELECT min(seq) FROM registrations) + 1 END AS new_id,
        f.email, f.phone, CASE WHEN w.admitted THEN f.fs END AS farm_size
 FROM forms f JOIN walk w ON w.seq = f.seq
 """

@@ -37,12 +37,13 @@ def write_clean_history(spark: SparkSession, history_raw: DataFrame, out: str) -
     row groups carry tight min/max ranges for pruning. The counts come from
     the written table, so the report never re-reads the raw text.
     """
-    cleaned = H.clean_history(history_raw)
+    # A folder name cannot tell an empty key from a missing one, so the key itself stays in the files.
+    cleaned = H.clean_history(history_raw).withColumn("folder", F.coalesce("commodity_key", F.lit("")))
     (
-        cleaned.hint("rebalance", "commodity_key")
+        cleaned.hint("rebalance", "folder")
         .sortWithinPartitions("commodity_key", "state_key", "month")
         .write.mode("errorifexists")
-        .partitionBy("commodity_key")
+        .partitionBy("folder")
         .parquet(out)
     )
     stored = read_clean_history(spark, out)
@@ -58,7 +59,7 @@ def write_clean_history(spark: SparkSession, history_raw: DataFrame, out: str) -
 
 def read_clean_history(spark: SparkSession, path: str) -> DataFrame:
     """Read a cleaned history table written by ``write_clean_history``."""
-    return spark.read.schema(CLEANED_HISTORY_SCHEMA).parquet(path).select(*CLEANED_HISTORY_COLUMNS)
+    return spark.read.schema(CLEANED_HISTORY_SCHEMA + ", folder string").parquet(path).select(*CLEANED_HISTORY_COLUMNS)
 
 
 def load_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:

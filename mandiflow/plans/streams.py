@@ -28,8 +28,9 @@ SELECT post_id, CAST(max(s_last + greatest(l0, -m_all)) AS BIGINT) AS likes FROM
 def stream_last_login(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the login stream until caught up; return every user's last successful login."""
     out = run_dir(spark, "stream_last_login")
-    J.run_last_login(spark, tables_dir, out)
-    return J.users_with_logins(spark, read_table(spark, tables_dir, "users"), out).select("id", "last_login")
+    users = read_table(spark, tables_dir, "users")
+    J.run_last_login(spark, tables_dir, users, out)
+    return J.current_users(spark, users, out).select("id", "last_login")
 
 
 def stream_quote_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow.operators import transport as TP
+from mandiflow.operators import trends as TR
 from mandiflow.operators.quotes import newest_snapshot
+from mandiflow.operators.quotes import price_table as search_board
 from mandiflow.plans.sql_parts import NEWEST_BOARD, PARSED_SHIPMENTS, bad_sql, blank_sql, plain_number_sql, strip_sql
 from mandiflow.session import run_dir
 from mandiflow.sources.tables import read_table
@@ -310,3 +312,26 @@ VALIDATE_SHIPMENTS_SQL = f"""
 SELECT shipment_id, reason IS NULL AS is_valid, reason
 FROM (SELECT shipment_id, {_validation_reason_sql()} AS reason FROM shipments)
 """
+
+
+def price_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest board's quotes for each crop and destination state that shipments ask for, either of which may be blank."""
+    asked = TP.split_market_labels(_t(spark, tables_dir, "shipments")).select(
+        F.coalesce("crop", F.lit("")).alias("commodity_filter"), F.coalesce("dest_state", F.lit("")).alias("state_filter"))
+    return search_board(read_table(spark, tables_dir, "live_quotes"), asked)
+
+
+PRICE_TABLE_SQL = f"""
+SELECT a.commodity_filter, a.state_filter, q.row_ord, q.state, q.market, q.commodity, q.min_price, q.modal_price, q.max_price
+FROM live_quotes q JOIN (
+  SELECT DISTINCT coalesce(crop, '') AS commodity_filter,
+         CASE WHEN contains(destination, ',') THEN upper({strip_sql("split_part(destination, ',', -1)")}) ELSE '' END AS state_filter
+  FROM shipments
+) a ON (a.commodity_filter = '' OR a.commodity_filter = q.commodity) AND (a.state_filter = '' OR upper(q.state) = upper(a.state_filter))
+WHERE q.snapshot_id = (SELECT max(snapshot_id) FROM live_quotes)
+"""
+
+
+def trend_chart_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months and the national, state and market price series of every crop and state that shipments ask for."""
+    return TR.trend_chart_payload(*(_t(spark, tables_dir, t) for t in ("shipments", "commodity_aliases", "price_history")))

@@ -65,46 +65,29 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    Operators that run Python on executors (page parsing, the state-store
-    like stream) call this. It zips the package as loaded on the driver into
-    the shared folder and adds it with ``addPyFile``, as ``--py-files`` does at
-    submit time. When the shared folder is not a local or ``file:`` path the
-    archive cannot be written from Python; then the package must reach the
-    executors through ``--py-files`` or an installed wheel, and nothing is done.
+    Operators that run Python on executors call this. It zips the package as
+    loaded on the driver and adds it with ``addPyFile``, which copies it to
+    every executor, whatever storage the shared folder is in.
     """
-    import io
     import os
     import zipfile
 
     import mandiflow
 
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    _SHIPPED.add(app)
     pkg_dir = os.path.dirname(os.path.abspath(mandiflow.__file__))
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-        base = "/" + base.lstrip("/")
-    if "://" in base or not os.path.isdir(pkg_dir):
+    if sc.applicationId in _SHIPPED or not os.path.isdir(pkg_dir):
         return
-    target_dir = os.path.join(base, "mandiflow", "pyfiles", uuid.uuid4().hex)
-    os.makedirs(target_dir)
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        root = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="mandiflow-package-"), "mandiflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, dirs, files in os.walk(pkg_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, root))
-    target = os.path.join(target_dir, "mandiflow.zip")
-    with open(target, "wb") as fh:
-        fh.write(buf.getvalue())
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
 
 
 def checkpointed(df):

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mandiflow.operators import community as C
 from mandiflow.operators import ingest as IG
@@ -39,105 +36,35 @@ def _run(writer, trigger: dict, checkpoint: str, wait: bool = True):
 
 # --- like counters -----------------------------------------------------------
 
-LIKE_STATE = "likes long, last_event long"
-LIKE_OUTPUT = "post_id long, likes long, last_event long"
-
-
-def _apply_likes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one post's new events onto its stored count; events arrive in event_id order.
-
-    State is two longs per post: the count and the last applied event id.
-    An event id at or below it is a re-delivery and is skipped. The fold uses
-    the closed form ``S_n + max(L, -min(0, min S))`` over the running sum S.
-    """
-    frame = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        likes, last = state.get
-    else:
-        likes, last = int(frame["likes0"].fillna(0).iloc[0]), -(2**63)
-    fresh = frame[frame["event_id"] > last].drop_duplicates("event_id").sort_values("event_id")
-    if fresh.empty:
-        return
-    running = fresh["delta"].cumsum()
-    likes = int(running.iloc[-1] + max(likes, -min(0, int(running.min()))))
-    last = int(fresh["event_id"].iloc[-1])
-    state.update((likes, last))
-    yield pd.DataFrame({"post_id": [int(key[0])], "likes": [likes], "last_event": [last]})
-
-
-def like_count_stream(events: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per-post like counts as a stream of updates (post_id, likes, last_event)."""
-    start = posts.select(F.col("id").alias("post_id"), F.col("likes").alias("likes0"))
-    ev = events.where(F.col("action").isin(*LIKE_ACTIONS)).select(
-        "event_id", "post_id", F.when(F.col("action") == "like", F.lit(1)).otherwise(F.lit(-1)).alias("delta")
-    )
-    joined = ev.join(start, "post_id")
-    return joined.groupBy("post_id").applyInPandasWithState(
-        _apply_likes, LIKE_OUTPUT, LIKE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def run_like_counts_in_state(
-    spark: SparkSession, folder: str, posts: DataFrame, out: str, trigger: dict | None = None,
-    max_files: int | None = None, wait: bool = True,
-):
-    """Like counts kept in the state store (``applyInPandasWithState``), updates in ``out``/counts.
-
-    Low latency and no growing log, but a post's events of one micro-batch
-    are folded in one task, so ``max_files`` should bound the batch when one
-    post draws a large share of events.
-    """
-    ship_package(spark)
-    updates = like_count_stream(read_stream(spark, folder, "site_events", max_files), posts)
-    writer = updates.writeStream.format("parquet").outputMode("append").option("path", f"{out}/counts")
-    return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint", wait)
-
-
-COUNT_COLUMNS = "post_id long, likes long, last_event long"
-LIKE_LOG = f"{COUNT_COLUMNS}, batch_id long"
-LIKE_SNAPSHOT = f"{COUNT_COLUMNS}, as_of long"
+LIKE_LOG = "post_id long, likes long, batch_id long"
+LIKE_SNAPSHOT = "post_id long, likes long, as_of long"
+APPLIED = "event_id long, batch_id long"
 COMPACT_EVERY = 50
 
 
-def _mark(spark: SparkSession, out: str, before: int | None = None) -> int | None:
-    """The latest batch whose snapshot is complete (strictly before ``before`` when given)."""
+def _stored(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """The table in ``path``, empty when nothing has been written there yet; any other fault is raised."""
     try:
-        marks = spark.read.schema("as_of long").parquet(f"{out}/marks")
-    except Exception:
-        return None
-    if before is not None:
-        marks = marks.where(F.col("as_of") < before)
-    return marks.agg(F.max("as_of")).first()[0]
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _counts_as_of(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """Latest (likes, last_event) per post from the last snapshot and the log after it.
+def _counts_as_of(spark: SparkSession, out: str, before: int = 2**62) -> DataFrame:
+    """Likes per post after the batches earlier than ``before``: the last full snapshot and the log after it.
 
-    With ``before``, only batches earlier than it count, so a batch that is
-    run again after a failure starts from the same counts as the first time.
+    A batch that is run again after a failure so starts from the same counts
+    as the first time.
     """
-    mark = _mark(spark, out, before)
-    parts = []
+    marks = _stored(spark, "as_of long", f"{out}/marks").where(F.col("as_of") < before)
+    mark = marks.agg(F.max("as_of")).first()[0]
+    log = _stored(spark, LIKE_LOG, f"{out}/log").where(F.col("batch_id") < before)
     if mark is not None:
-        snap = spark.read.schema(LIKE_SNAPSHOT).parquet(f"{out}/snapshots").where(F.col("as_of") == mark)
-        parts.append(snap.select("post_id", "likes", "last_event"))
-    try:
-        log = spark.read.schema(LIKE_LOG).parquet(f"{out}/log")
-        if mark is not None:
-            log = log.where(F.col("batch_id") > mark)
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        parts.append(log.select("post_id", "likes", "last_event"))
-    except Exception:
-        pass
-    if not parts:
-        return spark.createDataFrame([], COUNT_COLUMNS)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return (
-        rows.groupBy("post_id")
-        .agg(F.max_by(F.struct("likes", "last_event"), "last_event").alias("s"))
-        .select("post_id", F.col("s.likes").alias("likes"), F.col("s.last_event").alias("last_event"))
-    )
+        snapshot = _stored(spark, LIKE_SNAPSHOT, f"{out}/snapshots").where(F.col("as_of") == mark)
+        log = log.where(F.col("batch_id") > mark).unionByName(snapshot.withColumnRenamed("as_of", "batch_id"))
+    return log.groupBy("post_id").agg(F.max_by("likes", "batch_id").alias("likes"))
 
 
 def run_like_counts(
@@ -146,16 +73,16 @@ def run_like_counts(
 ):
     """Keep like counts current, one micro-batch at a time, with the skew-safe batch replay.
 
-    Each batch: keep like/unlike events on existing posts, drop re-deliveries
-    (an event id already applied to the post, or repeated in the batch),
+    Each batch: keep like/unlike events on existing posts, drop re-deliveries,
     start from the post's latest count (or its stored likes), replay in event
     id order with the chunked replay, and append the new counts to the log
-    ``out``/log, partitioned by batch. Every ``compact_every`` batches the
-    current counts are written as a snapshot and marked, so later batches
-    read one snapshot and the log after it instead of the whole log; nothing
-    is deleted. A re-run of a failed batch starts from the counts before it
-    and appends identical rows, which readers taking the latest row per post
-    ignore.
+    ``out``/log. A re-delivery is an event whose id is in ``out``/applied, the
+    record of all applied events; only the part of it within the batch's range
+    of ids is read. A new event counts however late it arrives. Every
+    ``compact_every`` batches the counts are written as a snapshot and marked,
+    so later batches read one snapshot and the log after it; nothing is
+    deleted. A failed batch that is run again appends the same rows again,
+    which readers ignore.
     """
     from mandiflow.operators.likes import replay_likes
 
@@ -163,25 +90,26 @@ def run_like_counts(
     events = read_stream(spark, folder, "site_events", max_files).where(F.col("action").isin(*LIKE_ACTIONS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        ids = batch.agg(F.min("event_id"), F.max("event_id")).first()
+        if ids[0] is None:
+            return
+        applied = _stored(spark, APPLIED, f"{out}/applied").where(
+            (F.col("batch_id") < batch_id) & F.col("event_id").between(ids[0], ids[1]))
         # The batch's events feed several jobs below; stored once per batch.
         ev = checkpointed(
-            batch.select("event_id", "post_id", "action").dropDuplicates(["event_id"]).join(
-                stored.select("post_id"), "post_id", "left_semi"
-            )
+            batch.select("event_id", "post_id", F.when(F.col("action") == "like", 1).otherwise(-1).alias("delta"))
+            .dropDuplicates(["event_id"])
+            .join(stored.select("post_id"), "post_id", "left_semi")
+            .join(applied.select("event_id"), "event_id", "left_anti")
         )
         touched = ev.select("post_id").distinct()
         previous = _counts_as_of(spark, out, before=batch_id).join(touched, "post_id", "left_semi")
-        ev = ev.join(previous.select("post_id", "last_event"), "post_id", "left").where(
-            F.col("last_event").isNull() | (F.col("event_id") > F.col("last_event"))
-        ).select("event_id", "post_id", F.when(F.col("action") == "like", 1).otherwise(-1).alias("delta"))
         start = stored.join(touched, "post_id", "left_semi").join(previous, "post_id", "left").select(
             "post_id", F.coalesce(F.col("likes"), F.col("stored_likes")).alias("likes0")
         )
-        counts = replay_likes(ev, start, ["event_id"]).select("post_id", "likes")
-        last = ev.groupBy("post_id").agg(F.max("event_id").alias("last_event"))
-        counts.join(last, "post_id").withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "append"
-        ).partitionBy("batch_id").parquet(f"{out}/log")
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        replay_likes(ev, start, ["event_id"]).select("post_id", "likes", number).write.mode("append").parquet(f"{out}/log")
+        ev.select("event_id", number).sortWithinPartitions("event_id").write.mode("append").parquet(f"{out}/applied")
         if batch_id > 0 and batch_id % compact_every == 0:
             snapshot = _counts_as_of(spark, out, before=batch_id + 1)
             snapshot.withColumn("as_of", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
@@ -195,39 +123,40 @@ def run_like_counts(
 
 def current_like_counts(spark: SparkSession, out: str) -> DataFrame:
     """The current count per post kept by ``run_like_counts``."""
-    return _counts_as_of(spark, out).select("post_id", "likes")
-
-
-def current_state_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The current count per post kept by ``run_like_counts_in_state``."""
-    log = spark.read.schema(COUNT_COLUMNS).parquet(f"{out}/counts")
-    return log.groupBy("post_id").agg(F.max_by("likes", "last_event").alias("likes"))
+    return _counts_as_of(spark, out)
 
 
 # --- last logins ---------------------------------------------------------------
 
-def run_last_login(spark: SparkSession, folder: str, out: str, trigger: dict | None = None,
+def run_last_login(spark: SparkSession, folder: str, users: DataFrame, out: str, trigger: dict | None = None,
                    max_files: int | None = None, wait: bool = True):
-    """Keep each user's newest successful login; changed users are appended per batch to ``out``/updates."""
+    """Keep the users table in ``out``/users current with each user's newest successful login.
+
+    The table starts as a copy of ``users``. Each batch appends the whole rows
+    of the users it changes, and ``current_users`` takes the newest row of each.
+    """
     logins = successful_logins(read_stream(spark, folder, "site_events", max_files))
+    if _stored(spark, _versioned(users), f"{out}/users").isEmpty():
+        users.withColumn("batch_id", F.lit(-1).cast("long")).write.mode("append").parquet(f"{out}/users")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/updates")
+        changed = users.join(batch.withColumnRenamed("user_id", "id"), "id")
+        last = F.greatest(F.col("last_login"), F.col("login_ts"))
+        changed.withColumn("last_login", last).select(*users.columns, F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
+            "append").parquet(f"{out}/users")
 
     writer = logins.writeStream.outputMode("update").foreachBatch(upsert)
     return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint", wait)
 
 
-def users_with_logins(spark: SparkSession, users: DataFrame, out: str) -> DataFrame:
-    """The users table with the streamed logins merged in (the later of stored and streamed)."""
-    try:
-        updates = spark.read.schema("user_id long, login_ts timestamp_ntz, batch_id long").parquet(f"{out}/updates")
-    except Exception:
-        return users
-    latest = updates.groupBy(F.col("user_id").alias("id")).agg(F.max("login_ts").alias("login_ts"))
-    joined = users.join(latest, "id", "left")
-    last = F.greatest(F.col("last_login"), F.col("login_ts"))
-    return joined.select(*[last.alias("last_login") if c == "last_login" else F.col(c) for c in users.columns])
+def _versioned(table: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema) + ", batch_id long"
+
+
+def current_users(spark: SparkSession, users: DataFrame, out: str) -> DataFrame:
+    """The users table kept by ``run_last_login``, with the columns of ``users``."""
+    rows = _stored(spark, _versioned(users), f"{out}/users")
+    return rows.groupBy(F.col("id").alias("_id")).agg(F.max_by(F.struct(*users.columns), "batch_id").alias("r")).select("r.*")
 
 
 # --- saved pages ---------------------------------------------------------------
@@ -236,23 +165,27 @@ def run_quote_ingest(spark: SparkSession, folder: str, out: str, trigger: dict |
                      max_files: int | None = None, wait: bool = True):
     """Append the quotes of arriving pages to ``out``/quotes and refused pages to ``out``/rejects.
 
-    Two queries over the same source, each with its own checkpoint and an
-    exactly-once file sink, so a restart never repeats a page's rows.
+    Each page is parsed once, into the records of ``out``/pages, an exactly-once
+    file sink. Two more streams derive the tables from these records; with
+    ``wait`` they run when the first has caught up, else all three keep running.
     """
     ship_package(spark)
     trig = trigger or {"availableNow": True}
     records = PG.extract_pages(read_stream(spark, folder, "quote_pages", max_files))
-    quotes = IG.shape_quote_rows(records)
-    q1 = _run(quotes.writeStream.format("parquet").option("path", f"{out}/quotes"), trig,
-              f"{out}/checkpoint_quotes", wait=False)
-    records2 = PG.extract_pages(read_stream(spark, folder, "quote_pages", max_files))
-    rejects = IG.quote_page_rejects(records2)
-    q2 = _run(rejects.writeStream.format("parquet").option("path", f"{out}/rejects"), trig,
-              f"{out}/checkpoint_rejects", wait=False)
+    first = _run(records.writeStream.format("parquet").option("path", f"{out}/pages"), trig, f"{out}/checkpoint_pages", wait=False)
+    if wait:
+        first.awaitTermination()
+    else:
+        spark.createDataFrame([], records.schema).write.mode("append").parquet(f"{out}/pages")
+    parsed = spark.readStream.schema(records.schema).parquet(f"{out}/pages")
+    queries = [first]
+    for name, table in (("quotes", IG.shape_quote_rows(parsed)), ("rejects", IG.quote_page_rejects(parsed))):
+        writer = table.writeStream.format("parquet").option("path", f"{out}/{name}")
+        queries.append(_run(writer, trig, f"{out}/checkpoint_{name}", wait=False))
     if wait:
-        q1.awaitTermination()
-        q2.awaitTermination()
-    return q1, q2
+        for query in queries[1:]:
+            query.awaitTermination()
+    return tuple(queries)
 
 
 # --- front-page counts -----------------------------------------------------------
@@ -272,14 +205,12 @@ def run_overview_refresh(spark: SparkSession, folder: str, out: str, trigger: di
     pages = read_stream(spark, folder, "quote_pages", max_files)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        quotes = IG.shape_quote_rows(PG.extract_pages(batch))
-        newest = quotes.agg(F.max("snapshot_id").alias("snapshot_id"))
-        board = quotes.join(newest, "snapshot_id", "left_semi")
-        counts = board.groupBy("snapshot_id").agg(
+        # counted for every snapshot of the batch in one pass; the newest is kept
+        counts = IG.shape_quote_rows(PG.extract_pages(batch)).groupBy("snapshot_id").agg(
             F.count_distinct("market").alias("markets"),
             F.count_distinct("commodity").alias("commodities"),
             F.count_distinct("state").alias("states"),
-        )
+        ).orderBy(F.desc("snapshot_id")).limit(1)
         counts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/results")
 
     writer = pages.writeStream.foreachBatch(refresh)
@@ -302,17 +233,29 @@ def current_overview(spark: SparkSession, users: DataFrame, out: str) -> DataFra
 
 def run_new_posts(spark: SparkSession, folder: str, posts: DataFrame, out: str, trigger: dict | None = None,
                   max_files: int | None = None, wait: bool = True):
-    """Check arriving submissions and log them with new ids to ``out``/decisions (exactly-once file sink).
+    """Check arriving submissions, log the decisions, and append accepted posts to the table in ``out``/posts.
 
-    New ids are the largest id of the posts table the stream started from
-    plus ``seq``, so they stay the same across restarts.
+    The table starts as a copy of ``posts``. New ids follow from the largest id
+    and the smallest ``seq`` seen at the start, which are stored, so they stay
+    the same across restarts. A failed batch that is run again appends the same
+    rows, and readers take each id once.
     """
-    from mandiflow.operators.registrations import append_new_posts
-
-    subs = read_stream(spark, folder, "new_posts", max_files)
-    base_id = posts.agg(F.max("id")).first()[0] or 0
-    decisions = append_new_posts(posts, subs, base_id=base_id)
-    writer = decisions.writeStream.format("parquet").option("path", f"{out}/decisions")
+    from mandiflow.operators.registrations import append_new_posts, appended_posts
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        start = _stored(spark, "base_id long, first_seq long", f"{out}/start").first()
+        if start is None:
+            first_seq = batch.agg(F.min("seq")).first()[0]
+            if first_seq is None:
+                return
+            posts.write.mode("append").parquet(f"{out}/posts")
+            start = (posts.agg(F.max("id")).first()[0] or 0, first_seq)
+            spark.createDataFrame([start], "base_id long, first_seq long").write.mode("append").parquet(f"{out}/start")
+        decisions = append_new_posts(posts, batch, base_id=start[0], first_seq=start[1])
+        decisions.write.mode("append").parquet(f"{out}/decisions")
+        appended_posts(posts.limit(0), decisions).write.mode("append").parquet(f"{out}/posts")
+
+    writer = read_stream(spark, folder, "new_posts", max_files).writeStream.foreachBatch(decide)
     return _run(writer, trigger or {"availableNow": True}, f"{out}/checkpoint", wait)
 
 
@@ -324,11 +267,9 @@ DECISION_SCHEMA = (
 
 def streamed_decisions(spark: SparkSession, out: str) -> DataFrame:
     """The decisions logged by the submission stream."""
-    return spark.read.schema(DECISION_SCHEMA).parquet(f"{out}/decisions")
-
+    return _stored(spark, DECISION_SCHEMA, f"{out}/decisions").dropDuplicates(["seq"])
 
-def posts_with_streamed(spark: SparkSession, posts: DataFrame, out: str) -> DataFrame:
-    """The posts table with every accepted streamed submission appended once."""
-    from mandiflow.operators.registrations import appended_posts
 
-    return appended_posts(posts, streamed_decisions(spark, out))
+def current_posts(spark: SparkSession, posts: DataFrame, out: str) -> DataFrame:
+    """The posts table kept by ``run_new_posts``, with the columns of ``posts``."""
+    return spark.read.schema(posts.schema).parquet(f"{out}/posts").dropDuplicates(["id"])

@@ -54,7 +54,7 @@ def test_ingest_drops_header_pads_and_refuses_wide_pages(spark):
         (1, 2, "Kerala", "Kochi", "", "", 0.0),
     ]
     rejects = {r.snapshot_id: (r.reason, r.rows_seen, r.max_cells) for r in IG.quote_page_rejects(records).collect()}
-    assert rejects == {2: ("over_wide", 2, 7), 3: ("", 0, None), 4: ("", 0, None)}
+    assert rejects == {2: ("over_wide", 2, 7), 3: ("empty", 0, None), 4: ("empty", 0, None)}
 
 
 _BODY = re.compile(r"<tbody([^>]*)>(.*?)</tbody>", re.S | re.I)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pandas as pd
 import pytest
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 from mandiflow.operators import ingest as IG
 from mandiflow.operators.likes import replay_likes, like_events
 from mandiflow.sources import pages as PG
-from mandiflow.sources.tables import read_table
+from mandiflow.sources.tables import SCHEMAS, read_table
 from mandiflow.streaming import jobs as J
 from pyspark.sql import functions as F
 
@@ -37,7 +38,6 @@ def _compacting(spark, arrivals, posts, out, max_files):
 @pytest.mark.parametrize("runner,reader", [
     (J.run_like_counts, J.current_like_counts),
     (_compacting, J.current_like_counts),
-    (J.run_like_counts_in_state, J.current_state_counts),
 ])
 def test_like_counts_survive_a_restart(spark, sf001, runner, reader):
     arrivals = tempfile.mkdtemp(prefix="arrivals-")
@@ -101,12 +101,12 @@ def test_last_login_stream_resumes(spark, sf001):
     out = tempfile.mkdtemp(prefix="logins-out-")
     users = read_table(spark, sf001, "users")
     os.link(files[0], os.path.join(arrivals, os.path.basename(files[0])))
-    J.run_last_login(spark, arrivals, out)
+    J.run_last_login(spark, arrivals, users, out)
     for f in files[1:]:
         os.link(f, os.path.join(arrivals, os.path.basename(f)))
-    J.run_last_login(spark, arrivals, out)
-    J.run_last_login(spark, arrivals, out)
-    got = sorted(J.users_with_logins(spark, users, out).select("id", "last_login").collect())
+    J.run_last_login(spark, arrivals, users, out)
+    J.run_last_login(spark, arrivals, users, out)
+    got = sorted(J.current_users(spark, users, out).select("id", "last_login").collect())
     expected = sorted(update_last_login(users, read_table(spark, sf001, "site_events")).select("id", "last_login").collect())
     assert got == expected
 
@@ -124,7 +124,7 @@ def test_new_posts_stream_appends_each_post_once(spark, sf001):
     J.run_new_posts(spark, arrivals, posts, out)
     os.link(files[1], os.path.join(arrivals, os.path.basename(files[1])))
     J.run_new_posts(spark, arrivals, posts, out)
-    table = J.posts_with_streamed(spark, posts, out)
+    table = J.current_posts(spark, posts, out)
     expected = append_new_posts(posts, read_table(spark, sf001, "new_posts")).where("accepted")
     assert table.count() == posts.count() + expected.count()
     assert table.select("id").distinct().count() == table.count()
@@ -162,3 +162,29 @@ def test_overview_refresh_on_a_timer(spark, sf001):
         query.stop()
     got = J.current_overview(spark, read_table(spark, sf001, "users"), out).first()
     assert got.markets > 0
+
+
+def test_likes_that_arrive_late_count_once(spark):
+    # Made-up events: the second file brings lower, unseen ids, and repeats one delivery of the first.
+    arrivals, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-out-")
+    posts = spark.createDataFrame([(1, 5), (2, None)], "id long, likes long")
+
+    def arrive(name, rows):
+        frame = spark.createDataFrame([(i, datetime(2025, 1, 1), 7, a, p, None) for i, a, p in rows], SCHEMAS["site_events"])
+        pq.write_table(frame.toArrow(), os.path.join(arrivals, f"site_events-{name}.parquet"))
+
+    arrive("0", [(10, "like", 1), (11, "like", 1), (12, "like", 2)])
+    J.run_like_counts(spark, arrivals, posts, out)
+    arrive("1", [(3, "like", 1), (4, "like", 1), (11, "like", 1), (5, "unlike", 2)])
+    J.run_like_counts(spark, arrivals, posts, out)
+    J.run_like_counts(spark, arrivals, posts, out)
+    assert {r.post_id: r.likes for r in J.current_like_counts(spark, out).collect()} == {1: 9, 2: 0}
+
+
+def test_a_damaged_log_is_an_error(spark):
+    out = tempfile.mkdtemp(prefix="damaged-")
+    os.makedirs(os.path.join(out, "log"))
+    with open(os.path.join(out, "log", "part-0.parquet"), "w") as file:
+        file.write("not parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        J.current_like_counts(spark, out).collect()
