@@ -3,9 +3,9 @@
 A document longer than a sequence is cut into full pieces, with the remainder
 first. Pieces are dealt at random to groups of bounded size; each group is
 packed best fit first, longest piece first. Then a local search improves it:
-pieces move, or are exchanged one for one or two for one, from the emptiest
-sequence to fuller ones, so that the sum of squared fills grows until the
-sequence is empty. It ends when no fewer sequences could hold the tokens, or
+pieces move, or are exchanged one for one or two for one, from emptier to
+fuller sequences, so that the sum of squared fills grows until sequences are
+empty. It ends when no fewer sequences could hold the tokens, or
 when no exchange is left.
 """
 
@@ -74,41 +74,42 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def _best_exchange(source: int, lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, capacity: int) -> tuple | None:
+    """The move out of ``source`` that shifts most tokens to a bin at least as full: the pieces out, the bin, and the piece back or -1."""
+    own = np.flatnonzero(bins == source)
+    open_ = (fill < capacity) & (fill >= fill[source])
+    open_[source] = False
+    targets, others = np.flatnonzero(open_), np.flatnonzero(open_[bins])
+    into = np.concatenate([targets, bins[others]])
+    back = np.concatenate([np.full(len(targets), -1), others])
+    given = np.concatenate([np.zeros(len(targets), np.int64), lengths[others]])
+    best, found = 0, None
+    for out in [*combinations(own, 1), *combinations(own, 2)]:
+        shift = lengths[list(out)].sum() - given
+        shift = np.where(shift <= capacity - fill[into], shift, 0)
+        if len(shift) and shift.max() > best:
+            at = int(shift.argmax())
+            best, found = int(shift[at]), (list(out), int(into[at]), int(back[at]))
+    return found
+
+
 def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
-    """Empty the least filled bins by moves and exchanges that raise the sum of squared fills."""
+    """Empty bins by moves and exchanges that each raise the sum of squared fills, out of the least filled bin that has one."""
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
-    spare = math.ceil(lengths.sum() / capacity)
-    for low in np.argsort(fill, kind="stable"):
-        if np.count_nonzero(fill) <= spare:
-            break
-        before, start = bins.copy(), fill.copy()
-        while fill[low]:
-            own = np.flatnonzero(bins == low)
-            other = np.flatnonzero((fill[bins] < capacity) & (bins != low) & (fill[bins] >= fill[low]))
-            targets = np.flatnonzero((fill < capacity) & (fill >= fill[low]) & (np.arange(len(fill)) != low))
-            # what each bin may give up for a piece or two of the low one: nothing, or one of its pieces
-            into = np.concatenate([targets, bins[other]])
-            given = np.concatenate([np.zeros(len(targets), np.int64), lengths[other]])
-            room = capacity - fill[into]
-            best, move = 0, None
-            for out in [*combinations(own, 1), *combinations(own, 2)]:
-                gain = lengths[list(out)].sum() - given
-                gain = np.where(gain <= room, gain, 0)
-                if len(gain) and gain.max() > best:
-                    at = int(gain.argmax())
-                    best, move = int(gain[at]), (list(out), at)
-            if move is None:
-                break
-            out, at = move
-            bins[out] = into[at]
-            if at >= len(targets):
-                bins[other[at - len(targets)]] = low
-            fill[into[at]] += best
-            fill[low] -= best
-        if fill[low]:
-            bins, fill = before, start
+    fewest = max(math.ceil(lengths.sum() / capacity), np.count_nonzero(2 * lengths > capacity))
+    while np.count_nonzero(fill) > fewest:
+        sources = np.flatnonzero((fill > 0) & (fill < capacity))
+        moves = (_best_exchange(s, lengths, bins, fill, capacity) for s in sources[np.argsort(fill[sources], kind="stable")])
+        move = next((m for m in moves if m), None)
+        if not move:
             break
+        out, into, back = move
+        source = bins[out[0]]
+        bins[out] = into
+        if back >= 0:
+            bins[back] = source
+        fill = np.bincount(bins, lengths, len(fill)).astype(np.int64)
     return bins
 
 

@@ -172,14 +172,16 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 def article_text(html: str, slot: str | None = None, fixed: frozenset[int] = frozenset()) -> str:
     """The article of one page, block by block.
 
-    It is what lies in article or main elements; without them, in the slot of
-    the template; without that, on the whole page.
+    It is all that lies in article or main elements; without them, what lies in
+    the slot of the template, or else on the page, without the fixed texts.
     """
     blocks, _ = page_blocks(html)
-    declared = [b for b in blocks if any(p.split(".")[0] in ("article", "main") for p in b.path)]
-    within = tuple(slot.split("/")) if slot else ()
-    chosen = declared or [b for b in blocks if b.path[: len(within)] == within] or blocks
-    return "\n".join(b.text for b in chosen if _text_key(b.text) not in fixed) if fixed else "\n".join(b.text for b in chosen)
+    chosen = [b for b in blocks if any(p.split(".")[0] in ("article", "main") for p in b.path)]
+    if not chosen:
+        within = tuple(slot.split("/")) if slot else ()
+        chosen = [b for b in blocks if b.path[: len(within)] == within] or blocks
+        chosen = [b for b in chosen if _text_key(b.text) not in fixed]
+    return "\n".join(b.text for b in chosen)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
