@@ -187,10 +187,10 @@ def _finder(least: float):
                 same = row["shard"] == row["shard_b"]
                 y_ids, y_copies, y, y_graph = (x_ids, x_copies, x, x_graph) if same else _unpack_shard(row, "_b")
                 a, b = similar(y_graph, x_graph.vectors, least)
-                d, c = (b, a) if same else similar(x_graph, y_graph.vectors, least)
-                a, b = np.concatenate([a, c if same else d]), np.concatenate([b, d if same else c])
-                if same:
-                    a, b = np.concatenate([a, b]), np.concatenate([b, a])
+                c, d = b, a
+                if not same:
+                    d, c = similar(x_graph, y_graph.vectors, least)
+                a, b = np.concatenate([a, c]), np.concatenate([b, d])
                 a, b = np.divmod(np.unique(a.astype(np.int64) * len(y_ids) + b), len(y_ids))
                 keep = np.zeros(len(a), dtype=bool)
                 for low in range(0, len(a), 100_000):
@@ -220,7 +220,7 @@ def _finder(least: float):
     return find
 
 
-def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
+def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding, label)``.
 
     Vectors link when their labels are equal and their cosine is at least
@@ -235,7 +235,7 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("label").isNotNull() & whole & F.exists("embedding", lambda x: x != 0))
     nodes = stored(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    sizes = nodes.groupBy("label", F.size("embedding").alias("size")).agg(F.ceil(F.count("*") / SHARD_VECTORS).alias("shards"))
+    sizes = nodes.groupBy("label", F.size("embedding").alias("size")).agg(F.ceil(F.count("*") / shard_vectors).alias("shards"))
     dealt = nodes.withColumn("size", F.size("embedding")).join(sizes, ["label", "size"])
     shards = stored(dealt.withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards"))).groupBy("label", "size", "shard")
                     .applyInPandas(_pack_shard, _SHARD), "vectors")

@@ -25,3 +25,14 @@ def test_links_of_odd_vectors(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found.collect()}
     linked = {1: (3, 1, True), 2: (3, 1, False), 3: (3, 1, False), 13: (3, 1, False)}
     assert got == {**{i: (0, i, True) for i in range(1, 14)}, **linked}
+
+
+def test_links_across_shards(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 8))
+    vectors = np.concatenate([centres + rng.normal(size=centres.shape) * 0.1 for _ in range(10)])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    rows = spark.createDataFrame([(i, v.tolist(), 4) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in link_vectors(rows, shard_vectors=70).collect()}
+    assert [got[i] for i in range(len(links))] == links.tolist()
