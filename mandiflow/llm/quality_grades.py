@@ -25,7 +25,7 @@ GRADES = 3
 #: The model is fitted on this many rated documents at most, drawn by a hash of their ids.
 TRAINING_ROWS = 4000
 #: Features in a smaller share of the training texts are left out.
-LEAST_SHARE = 0.01
+LEAST_SHARE = 0.002
 #: A document is selected when its chance of the top grade is at least this.
 KEEP_CHANCE = 0.4
 
@@ -42,7 +42,7 @@ def fit_grades(docs: DataFrame, rated: DataFrame, grades: int = GRADES, rows: in
     """Weights and ascending thresholds learnt from at most ``rows`` of the ``docs`` with a grade in ``rated``."""
     ship_package(docs.sparkSession)
     features = Features(graded_features(docs, rated, rows))
-    return fit(features.frequent(max(3, int(LEAST_SHARE * len(features.grade)))), grades)
+    return fit(features.telling(max(3, int(LEAST_SHARE * len(features.grade)))), grades)
 
 
 def grade_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep_chance: float = KEEP_CHANCE) -> DataFrame:

@@ -25,7 +25,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: The model is fitted and calibrated on this many labelled documents at most, drawn by a hash of their ids.
 TRAINING_ROWS = 4000
-LEAST_SHARE = 0.01
+LEAST_SHARE = 0.002
 #: A document is kept when its calibrated chance of being good is at least this.
 KEEP_CHANCE = 0.3
 
@@ -66,7 +66,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     ship_package(docs.sparkSession)
     found = graded_features(docs, labels, rows)
     train, rest = Features([r for i, r in enumerate(found) if i % 5]), Features(found[::5])
-    weights, _ = fit(train.frequent(max(3, int(LEAST_SHARE * len(train.grade)))), 2)
+    weights, _ = fit(train.telling(max(3, int(LEAST_SHARE * len(train.grade)))), 2)
     score, good = rest.scores(weights), rest.grade
     # soft targets keep the slope finite when the two kinds are fully apart
     target = np.where(good == 1, (good.sum() + 1) / (good.sum() + 2), 1 / (len(good) - good.sum() + 2))

@@ -1,9 +1,11 @@
 """Linear models on hashed text features, for grades in an order.
 
 A text is seen as two blocks of hashed features: which words it holds
-(lower-cased, each counted once) with one more that says how often it repeats
-itself, and the share of each run of three bytes in it. The first finds single
-telling words in long texts, the second the texture of lists, markup and noise.
+(lower-cased, each counted once) and which stems longer words begin with, with
+one more that says how often it repeats itself, and the share of each run of
+three bytes in it. The first finds single telling words in long texts, also in
+languages that inflect or join them, the second the texture of lists, markup
+and noise.
 """
 
 from __future__ import annotations
@@ -16,23 +18,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandiflow.llm.tables import text_chunks
-from mandiflow.llm.words import Words
+from mandiflow.llm.words import Words, mix
 
 WORD_BITS = 18
 BYTE_BITS = 14
 SIZE = (1 << WORD_BITS) + (1 << BYTE_BITS)
 #: Weight of the byte block against the word block.
 BYTE_SCALE = 150.0
+#: Standard errors by which a feature's correlation with the grade must differ from zero.
+LEAST_SIGNAL = 4.0
+#: Bytes in a stem; only longer words have one.
+STEMS = (4, 5, 6, 7)
+
+_LOWER = np.arange(256, dtype=np.uint64)
+_LOWER[65:91] += np.uint64(32)
+
+
+def _stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the stems of all longer words, and the text of each."""
+    size = words.end - words.start
+    long = np.flatnonzero(size > STEMS[0])
+    size, start = size[long], words.start[long]
+    stem, hashes, texts = np.zeros(len(long), np.uint64), [], []
+    for j in range(STEMS[-1]):
+        if j in STEMS:
+            keep = size > j
+            long, size, start, stem = long[keep], size[keep], start[keep], stem[keep]
+            hashes.append(mix(stem))
+            texts.append(words.doc[long])
+        stem = stem << np.uint64(8) | _LOWER[words.bytes[start + j]]
+    keep = size > STEMS[-1]
+    return np.concatenate([*hashes, mix(stem[keep])]), np.concatenate([*texts, words.doc[long[keep]]])
 
 
 def _word_features(words: Words) -> np.ndarray:
-    """Distinct ``text << WORD_BITS | feature`` of each text's words, in order; feature 0 to 15 is the share of new words."""
+    """Distinct ``text << WORD_BITS | feature`` of each text's words and stems, in order; feature 0 to 15 is the share of new words."""
     n = len(words.text_start) - 1
     bits, top = np.uint64(WORD_BITS), np.uint64(64 - WORD_BITS)
     keys = np.unique(words.doc.astype(np.uint64) << bits | np.maximum(words.hash >> top, np.uint64(16)))
     new = np.bincount((keys >> bits).astype(np.int64), minlength=n) / np.maximum(1, np.diff(words.first))
     share = np.minimum(15, 16 * np.sqrt(new)).astype(np.uint64)
-    return np.sort(np.concatenate([keys, np.arange(n, dtype=np.uint64) << bits | share]))
+    stem, text = _stems(words)
+    stems = text.astype(np.uint64) << bits | np.maximum(stem >> top, np.uint64(16))
+    return np.unique(np.concatenate([keys, stems, np.arange(n, dtype=np.uint64) << bits | share]))
 
 
 def _byte_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +108,21 @@ class Features:
         self.value = np.frombuffer(b"".join(r[2] for r in rows), np.float32)
         self.row = np.repeat(np.arange(len(rows)), [len(r[1]) // 4 for r in rows])
 
-    def frequent(self, least: int) -> Features:
-        """The same texts without the features that fewer than ``least`` of them have, which a model would only memorise."""
-        keep = (np.bincount(self.column, minlength=SIZE) >= least)[self.column]
+    def telling(self, least: int) -> Features:
+        """The same texts with the features that at least ``least`` of them have and that go along with the grade.
+
+        A feature stays if its correlation with reaching some grade is
+        ``LEAST_SIGNAL`` standard errors from none. With all others a model
+        would only learn the training texts by heart.
+        """
+        n = max(1, len(self.grade))
+        enough = np.bincount(self.column, minlength=SIZE) >= least
+        spread = np.sqrt(np.maximum(np.bincount(self.column, self.value**2, SIZE) - np.bincount(self.column, self.value, SIZE) ** 2 / n, 1e-9))
+        tells = np.zeros(SIZE, dtype=bool)
+        for grade in np.unique(self.grade)[1:]:
+            reached = (self.grade >= grade) - np.mean(self.grade >= grade)
+            tells |= np.abs(np.bincount(self.column, self.value * reached[self.row], SIZE)) >= LEAST_SIGNAL * spread * reached.std()
+        keep = (enough & tells)[self.column]
         self.column, self.value, self.row = self.column[keep], self.value[keep], self.row[keep]
         return self
 
@@ -105,7 +145,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit(features: Features, grades: int, steps: int = 120, rate: float = 0.05, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def fit(features: Features, grades: int, steps: int = 120, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ``grades - 1`` ascending thresholds of a cumulative-link model, by full-batch Adam.
 
     The chance of a grade above ``k`` is ``sigmoid(score - threshold[k])``.
