@@ -6,7 +6,8 @@ that holds elements and spans enough pages is part of the host's template,
 which nests by the elements' paths: its texts are fixed wording, and the
 element through which most varying text flows is the slot for the article.
 Elements that HTML or their names declare as menus, forms, adverts, comments
-and the like are left out on every page, also on hosts with few pages.
+and the like are left out on every page, also on hosts with few pages. Names
+are only hints: an element around an article or most of the text stays.
 """
 
 from __future__ import annotations
@@ -47,8 +48,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
                     "time tt u var wbr br img".split())
 _CONTAINER = frozenset("body div section article main td center".split())
-_LEFT_OUT = frozenset("head nav footer aside form button menu dialog".split())
-#: Words in a class, id or role that declare an element as something other than the article.
+_LEFT_OUT = frozenset("head nav footer aside button menu dialog".split())
+#: Words in a class, id or role that hint at something other than the article.
 _LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice alert sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs comment comments reply replies share social related newsletter subscribe popup modal footer masthead pagination "
@@ -61,21 +62,29 @@ class Block(NamedTuple):
     text: str
 
 
-def _left_out(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _LEFT_OUT or (name == "header" and not in_article):
-        return True
+def _hinted(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element's name, class, id or role hints that it is not the article, and whether it is called comments outright."""
     if name in ("html", "body", "main") or "=" not in attributes:
-        return False
-    words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(_COMMENT_NAMES if name == "article" else _LEFT_OUT_NAMES)
+        return name == "form", False
+    names = {w for m in _NAMED.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()}
+    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
+    hinted = name == "form" or not words.isdisjoint(_COMMENT_NAMES if name == "article" else _LEFT_OUT_NAMES)
+    return hinted, not names.isdisjoint(_COMMENT_NAMES)
 
 
 def page_blocks(html: str) -> tuple[list[Block], Counter]:
-    """The text blocks of a page outside the elements to leave out, and how often each element path occurs."""
-    blocks: list[Block] = []
+    """The text blocks of a page outside the elements to leave out, and how often each element path occurs.
+
+    An element with a hinting name is left out unless it is around an article
+    or main element, or holds most text of the page or of its articles.
+    Comments often outgrow the article, so their length does not count.
+    """
+    blocks: list[tuple[Block, list[int], bool]] = []  # with the hinted elements around it, and whether it is in an article
     paths: Counter = Counter()
-    stack: list[tuple[str, str]] = []  # open elements: name, and name with class
+    stack: list[tuple[str, str, int]] = []  # open elements: name, name with class, and number if hinted, else -1
     hidden: list[int] = []  # depths at which left-out elements began
+    comments: list[bool] = []  # of each hinted element
+    shown: set[int] = set()  # hinted elements that stay
     parts: list[str] = []
     at = 0
 
@@ -83,7 +92,8 @@ def page_blocks(html: str) -> tuple[list[Block], Counter]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append(Block(tuple(label for name, label in stack if name in _CONTAINER), text))
+            blocks.append((Block(tuple(label for name, label, _ in stack if name in _CONTAINER), text), [h for *_, h in stack if h >= 0],
+                           any(name == "article" and h < 0 for name, _, h in stack)))
 
     for m in _MARKUP.finditer(html):
         if not hidden:
@@ -103,21 +113,39 @@ def page_blocks(html: str) -> tuple[list[Block], Counter]:
             if depth is not None:
                 del stack[depth:]
         elif name == "body":
-            stack = [(name, name)]
+            stack = [(name, name, -1)]
+            hidden.clear()
         elif name not in _VOID:
             if stack and stack[-1][0] == name and name in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
                 stack.pop()
+                while hidden and hidden[-1] > len(stack):
+                    hidden.pop()
             named = _NAMED.search(m[4]) if m[4] else None
-            stack.append((name, f"{name}.{next(filter(None, named.groups()), '')}" if named else name))
-            paths["/".join(label for _, label in stack)] += 1
-            if not hidden and _left_out(name, m[4], any(n in ("article", "main") for n, _ in stack)):
+            label = f"{name}.{next(filter(None, named.groups()), '')}".replace("/", "|") if named else name
+            hinted, comment = (False, False) if hidden else _hinted(name, m[4])
+            if hinted:
+                comments.append(comment)
+            elif name in ("article", "main") and not hidden:
+                shown.update(h for *_, h in stack if h >= 0)
+            outside = name == "header" and not any(n in ("article", "main") for n, *_ in stack)
+            stack.append((name, label, len(comments) - 1 if hinted else -1))
+            paths["/".join(label for _, label, _ in stack)] += 1
+            if not hidden and (name in _LEFT_OUT or outside):
                 hidden.append(len(stack))
         while hidden and hidden[-1] > len(stack):
             hidden.pop()
     if not hidden:
         parts.append(html[at:])
         flush()
-    return blocks, paths
+    if comments:
+        rest = [b for b in blocks if not any(comments[h] and h not in shown for h in b[1])]
+        for scope in (rest, [b for b in rest if b[2]]):
+            held: Counter = Counter()
+            for block, around, _ in scope:
+                held.update(dict.fromkeys(around, len(block.text)))
+            total = sum(len(block.text) for block, *_ in scope)
+            shown.update(h for h, chars in held.items() if 2 * chars > total)
+    return [block for block, around, _ in blocks if shown.issuperset(around)], paths
 
 
 def _text_key(text: str) -> int:

@@ -149,6 +149,15 @@ def test_page_text_leaves_the_frame_out(spark):
     assert rows == {**{i: f"Head & {i}\nText of {i}\nMore" for i in range(12)}, 20: "", 21: "a < b c"}
 
 
+def test_names_do_not_hide_the_article():
+    story = "A long story. " * 9
+    around = "<body><div class='has-sidebar'><form id='content-share'>{}</form></div><div class='sidebar'>Links</div>"
+    for inner in (f"<article><p>{story}</p></article>", f"<div class='text'>{story}</div>",
+                  f"<article><div class='with-comments'>{story}</div><div class='comments'>{story * 2}</div></article>"):
+        assert page_text.article_text(around.format(inner)) == story.strip()
+    assert page_text.article_text(f"<p class='notice'>Note<p>{story}") == story.strip()
+
+
 def test_host_template_finds_fixed_texts_and_the_slot(spark):
     page = "<body><div class='x'><p>Welcome to us</p></div><div class='y'><p>{0}</p><p>{1}</p></div>"
     pages = spark.createDataFrame([(i, "http://h.example/a", page.format(f"story {i} " * 20, f"end {i * i}")) for i in range(12)],
