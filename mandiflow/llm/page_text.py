@@ -1,7 +1,8 @@
 """Extract the main text of web pages with templates deduced from each host's pages.
 
 Elements and texts of a page are tokens. Tokens that occur equally often on
-every page of a host share an occurrence vector and form a class. A class
+every page of a host share an occurrence vector and form a class. Copies of a
+page count as one page, since what they repeat is their article. A class
 that holds elements and spans enough pages is part of the host's template,
 which nests by the elements' paths: its texts are fixed wording, and the
 element through which most varying text flows is the slot for the article.
@@ -25,7 +26,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow.llm.tables import read, stored
-from mandiflow.llm.words import mix
 from mandiflow.operators.joins import bounded_broadcast
 from mandiflow.session import ship_package
 
@@ -34,6 +34,8 @@ LEAST_PAGES = 8
 LEAST_SHARE = 0.3
 #: The slot is narrowed to an inner element while that holds this share of the varying text.
 SLOT_SHARE = 0.7
+#: Pages are copies if they share the longest texts that make up this share of each.
+COPY_SHARE = 0.9
 
 TEXTS = "page_id long, url string, text string, n_chars long"
 
@@ -152,17 +154,34 @@ def _text_key(text: str) -> int:
     return int(np.frombuffer(hashlib.blake2b(text.encode(), digest_size=8).digest(), np.int64)[0])
 
 
+def _content(blocks: list[Block]) -> int:
+    """A hash of a page's longest texts, which copies share even if a date or a counter differs."""
+    left = COPY_SHARE * sum(len(b.text) for b in blocks)
+    longest = []
+    for text in sorted((b.text for b in blocks), key=lambda t: (-len(t), t)):
+        if left <= 0:
+            break
+        longest.append(text)
+        left -= len(text)
+    return _text_key("\n".join(longest))
+
+
 def _host() -> Column:
     return F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
+_TOKENS = "host string, kind string, path string, key long, content long, count long, chars long"
+_TOKEN_TYPES = [pa.string()] * 3 + [pa.int64()] * 4
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's distinct tokens: its paths (key 0), containers with the text in them, and texts, with a hash of page and count."""
+    """Each page's distinct tokens: its paths (key 0), containers with the text in them, and texts, with the page's content and their count."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             rows = []
-            for page, host, html in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns), strict=True):
+            for host, html in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns), strict=True):
                 blocks, paths = page_blocks(html or "")
+                page = _content(blocks)
                 flow: Counter = Counter()
                 for b in blocks:
                     for depth in range(1, len(b.path) + 1):
@@ -171,20 +190,18 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows += [(host, "element", path, 0, page, n, 0) for path, n in paths.items()]
                 rows += [(host, "flow", path, 0, page, 1, chars) for path, chars in flow.items()]
                 rows += [(host, "text", "", key, page, n, 0) for key, n in Counter(_text_key(b.text) for b in blocks).items()]
-            host, kind, path, key, page, count, chars = zip(*rows, strict=True)
-            vector = mix(np.array([p or 0 for p in page], np.int64).astype(np.uint64) * np.uint64(1_000_003) + np.array(count, np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(host), pa.array(kind), pa.array(path), pa.array(key, pa.int64()), pa.array(vector.astype(np.int64)),
-                 pa.array(chars, pa.int64())], names=["host", "kind", "path", "key", "vector", "chars"])
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), _TOKEN_TYPES, strict=True)],
+                                             names=["host", "kind", "path", "key", "content", "count", "chars"])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host, slot, fixed``: the path of the article's element, and keys of the fixed texts, for hosts with enough pages."""
+    """``host, slot, fixed``: the path of the article's element, and keys of the fixed texts, for hosts with enough different pages."""
     ship_package(pages.sparkSession)
-    tokens = stored(pages.select("page_id", _host().alias("host"), "html")
-                    .mapInArrow(_tokens, "host string, kind string, path string, key long, vector long, chars long")
+    tokens = stored(pages.select(_host().alias("host"), "html").mapInArrow(_tokens, _TOKENS)
+                    .groupBy("host", "kind", "path", "key", "content").agg(F.max("count").alias("count"), F.max("chars").alias("chars"))
                     .groupBy("host", "kind", "path", "key")
-                    .agg(F.bit_xor("vector").alias("vector"), F.count("*").alias("n"), F.sum("chars").alias("chars")), "templates")
+                    .agg(F.bit_xor(F.xxhash64("content", "count")).alias("vector"), F.count("*").alias("n"), F.sum("chars").alias("chars")),
+                    "templates")
     hosts = tokens.where("kind = 'page'").select("host", F.col("n").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     common = tokens.join(bounded_broadcast(hosts), "host").where((F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("pages")))
     classes = common.where("kind in ('element', 'text')").groupBy("host", "vector", "n").agg(

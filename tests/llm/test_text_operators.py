@@ -166,6 +166,17 @@ def test_host_template_finds_fixed_texts_and_the_slot(spark):
     assert rows == {i: f"{'story %d ' % i * 20}".strip() + f"\nend {i * i}" for i in range(12)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><div class='{0}'><h1>Head {1}</h1><p>{2}</p></div><p>{3} readers</p>"
+    copies = [page.format("report", "of all", "The same report. " * 20, i) for i in range(12)]
+    others = [page.format("story", i, f"Story {i}. " * 30, 5) for i in range(20)]
+    rows = [(i, url, html) for i, (url, html) in enumerate(
+        [(None, copies[0])] * 12 + [("http://a.example/", c) for c in copies] + [("http://b.example/", c) for c in copies + others])]
+    texts = [r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+    assert all(f"Head of all\n{'The same report. ' * 20}".strip() in t for t in texts[:36])
+    assert all(f"Head {i}\n{f'Story {i}. ' * 30}".strip() in t for i, t in enumerate(texts[36:]))
+
+
 def test_archives_read_back_and_serve_single_records(spark):
     html = ["short", None, "<p>" + "é" * 100, "<p>" + "é" * 100, "\r\n\r\nWARC/1.1\r\n" * 20]
     pages = spark.createDataFrame([(i, "http://x/ y\n" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
