@@ -62,6 +62,7 @@ _COMMENT_NAMES = frozenset("comment comments reply replies".split())
 class Block(NamedTuple):
     path: tuple[str, ...]  # the containers around it, from the outermost
     text: str
+    element: str  # the path of all elements around it
 
 
 def _hinted(name: str, attributes: str) -> tuple[bool, bool]:
@@ -94,8 +95,8 @@ def page_blocks(html: str) -> tuple[list[Block], Counter]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((Block(tuple(label for name, label, _ in stack if name in _CONTAINER), text), [h for *_, h in stack if h >= 0],
-                           any(name == "article" and h < 0 for name, _, h in stack)))
+            block = Block(tuple(label for name, label, _ in stack if name in _CONTAINER), text, "/".join(label for _, label, _ in stack))
+            blocks.append((block, [h for *_, h in stack if h >= 0], any(name == "article" and h < 0 for name, _, h in stack)))
 
     for m in _MARKUP.finditer(html):
         if not hidden:
@@ -175,7 +176,7 @@ _TOKEN_TYPES = [pa.string()] * 3 + [pa.int64()] * 4
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's distinct tokens: its paths (key 0), containers with the text in them, and texts, with the page's content and their count."""
+    """Each page's distinct tokens: its paths (key 0), containers with the text in them, texts, and the texts' places, with the page's content and their count."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             rows = []
@@ -189,13 +190,19 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append((host, "page", "", 0, page, 1, 0))
                 rows += [(host, "element", path, 0, page, n, 0) for path, n in paths.items()]
                 rows += [(host, "flow", path, 0, page, 1, chars) for path, chars in flow.items()]
-                rows += [(host, "text", "", key, page, n, 0) for key, n in Counter(_text_key(b.text) for b in blocks).items()]
+                texts = [(_text_key(b.text), b.element, len(b.text)) for b in blocks]
+                rows += [(host, "text", "", key, page, n, 0) for key, n in Counter(key for key, *_ in texts).items()]
+                rows += [(host, "place", path, key, page, n, n * chars) for (key, path, chars), n in Counter(texts).items()]
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), _TOKEN_TYPES, strict=True)],
                                              names=["host", "kind", "path", "key", "content", "count", "chars"])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host, slot, fixed``: the path of the article's element, and keys of the fixed texts, for hosts with enough different pages."""
+    """``host, slot, fixed, framed`` for hosts with enough different pages.
+
+    These are the path of the article's element, the keys of the fixed texts,
+    and of those among them whose elements never hold a text that varies.
+    """
     ship_package(pages.sparkSession)
     tokens = stored(pages.select(_host().alias("host"), "html").mapInArrow(_tokens, _TOKENS)
                     .groupBy("host", "kind", "path", "key", "content").agg(F.max("count").alias("count"), F.max("chars").alias("chars"))
@@ -206,27 +213,53 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     common = tokens.join(bounded_broadcast(hosts), "host").where((F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("pages")))
     classes = common.where("kind in ('element', 'text')").groupBy("host", "vector", "n").agg(
         F.max(F.col("kind") == "element").alias("valid"), F.collect_list(F.when(F.col("kind") == "text", F.col("key"))).alias("keys"))
-    fixed = classes.where("valid").groupBy("host").agg(F.flatten(F.collect_list("keys")).alias("fixed"))
-    flows = common.where("kind = 'flow'")
+    keys = stored(classes.where("valid").select("host", F.explode("keys").alias("key")), "templates")
+    places = tokens.where("kind = 'place'").join(bounded_broadcast(keys.withColumn("fixed", F.lit(True))), ["host", "key"], "left")
+    frames = places.groupBy("host", "path").agg(F.count("*").alias("texts"), F.count("fixed").alias("fixed"), F.max("n").alias("n")).where(
+        (F.col("texts") == F.col("fixed")) & (F.col("n") >= LEAST_PAGES)).select("host", "path", F.lit(True).alias("frame"))
+    places = stored(places.where("fixed").join(frames, ["host", "path"], "left").select("host", "path", "key", "chars", "frame"), "templates")
+    fixed = (places.groupBy("host", "key").agg((F.count("*") == F.count("frame")).alias("framed")).groupBy("host")
+             .agg(F.collect_list("key").alias("fixed"), F.collect_list(F.when(F.col("framed"), F.col("key"))).alias("framed")))
+    # the text that varies in a container is all its text without the fixed ones
+    steps = F.filter(F.split("path", "/"), lambda label: F.substring_index(label, ".", 1).isin(*_CONTAINER))
+    places = places.select("host", "chars", steps.alias("steps")).where(F.size("steps") > 0)
+    around = F.transform(F.sequence(F.lit(1), F.size("steps")), lambda n: F.array_join(F.slice("steps", 1, n), "/"))
+    still = places.select("host", F.explode(around).alias("path"), "chars").groupBy("host", "path").agg(F.sum("chars").alias("still"))
+    flows = (common.where("kind = 'flow'").join(still, ["host", "path"], "left")
+             .select("host", "path", (F.col("chars") - F.coalesce("still", F.lit(0))).alias("chars")).where("chars > 0"))
     most = flows.groupBy("host").agg(F.max("chars").alias("most"))
     slot = flows.join(most, "host").where(F.col("chars") >= SLOT_SHARE * F.col("most")).groupBy("host").agg(
         F.max_by("path", F.struct(F.size(F.split("path", "/")), "chars", "path")).alias("slot"))
-    return stored(slot.join(fixed, "host", "left"), "templates")
+    return stored(slot.join(fixed, "host", "full"), "templates")
+
+
+def _declared(label: str) -> bool:
+    return label.split(".")[0] in ("article", "main")
+
 
+def article_text(html: str, slot: str | None = None, fixed: frozenset[int] = frozenset(), framed: frozenset[int] = frozenset()) -> str:
+    """The article of one page, block by block, without the template's fixed texts.
 
-def article_text(html: str, slot: str | None = None, fixed: frozenset[int] = frozenset()) -> str:
-    """The article of one page, block by block.
+    It is what lies in the template's slot; a slot inside an article or main
+    element stands for all of that element, and one around such elements for
+    them. If the page has more than twice as much text in article and main
+    elements elsewhere, it is laid out otherwise, and these are taken. Without
+    a slot it is all in article or main elements, or else on the page.
 
-    It is all that lies in article or main elements; without them, what lies in
-    the slot of the template, or else on the page, without the fixed texts.
+    Authors repeat headings and phrases too. So in article and main elements
+    only ``framed`` texts are removed: a fixed paragraph among others stays.
     """
     blocks, _ = page_blocks(html)
-    chosen = [b for b in blocks if any(p.split(".")[0] in ("article", "main") for p in b.path)]
-    if not chosen:
-        within = tuple(slot.split("/")) if slot else ()
-        chosen = [b for b in blocks if b.path[: len(within)] == within] or blocks
-        chosen = [b for b in chosen if _text_key(b.text) not in fixed]
-    return "\n".join(b.text for b in chosen)
+    declared = [b for b in blocks if any(map(_declared, b.path))]
+    chosen = declared or blocks
+    if slot:
+        within = tuple(slot.split("/"))
+        within = within[: next((i + 1 for i, label in enumerate(within) if _declared(label)), None)]
+        inside = [b for b in blocks if b.path[: len(within)] == within]
+        inside = [b for b in inside if any(map(_declared, b.path))] or inside
+        if inside and 2 * sum(len(b.text) for b in inside) >= sum(len(b.text) for b in declared):
+            chosen = inside
+    return "\n".join(b.text for b in chosen if _text_key(b.text) not in (framed if any(map(_declared, b.path)) else fixed))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -241,13 +274,13 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [article_text(html or "", slot, frozenset(fixed or ()))
-                         for html, slot, fixed in zip(*(part.column(i).to_pylist() for i in (2, 3, 4)), strict=True)]
+                texts = [article_text(html or "", slot, frozenset(fixed or ()), frozenset(framed or ()))
+                         for html, slot, fixed, framed in zip(*(part.column(i).to_pylist() for i in (2, 3, 4, 5)), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()),
                                                   pa.array(list(map(len, texts)), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
     return (pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host")).join(templates, "host", "left")
-            .select("page_id", "url", "html", "slot", "fixed").mapInArrow(extract, TEXTS))
+            .select("page_id", "url", "html", "slot", "fixed", "framed").mapInArrow(extract, TEXTS))
 
 
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

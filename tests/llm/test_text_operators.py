@@ -166,6 +166,15 @@ def test_host_template_finds_fixed_texts_and_the_slot(spark):
     assert rows == {i: f"{'story %d ' % i * 20}".strip() + f"\nend {i * i}" for i in range(12)}
 
 
+def test_host_template_cleans_articles(spark):
+    page = ("<body><article class='story'><p>{0}</p><div>Tell your friends</div><ul><li>Mail<li>Print</ul></article>"
+            "<div class='terms'>{1}</div><div class='sidebar'><article class='teaser'>{2}</article></div>")
+    pages = spark.createDataFrame([(i, "http://h.example/a", page.format(f"story {i} " * 20, "Terms of use. " * 20, f"Next: {i}")) for i in range(12)],
+                                  "page_id long, url string, html string")
+    rows = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
+    assert rows == {i: f"{'story %d ' % i * 20}".strip() for i in range(12)}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = "<body><div class='{0}'><h1>Head {1}</h1><p>{2}</p></div><p>{3} readers</p>"
     copies = [page.format("report", "of all", "The same report. " * 20, i) for i in range(12)]
