@@ -7,6 +7,8 @@ region of the lowest one. Every vector is searched for in every shard of its
 label, many searches side by side. A search widens its beam while all it
 holds is similar enough, and all searches of a shard are widened until an
 audit against a full comparison finds no more than the allowed share missing.
+Links can be rare, so the audit also searches for made-up neighbours of the
+shard's own vectors, which are just similar enough to link.
 What is found is verified in double precision.
 """
 
@@ -129,15 +131,29 @@ class Graph:
         return ids, near
 
 
+def _neighbours(vectors: np.ndarray, least: float) -> np.ndarray:
+    """For a sample of unit vectors, one vector each with a cosine of ``least``, in a random direction."""
+    own = vectors[np.linspace(0, len(vectors) - 1, min(AUDITED, len(vectors))).astype(int)]
+    away = np.random.default_rng(len(vectors)).normal(size=own.shape)
+    away -= np.einsum("ij,ij->i", away, own)[:, None] * own
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    return (least * own + np.sqrt(max(0.0, 1 - least * least)) * away).astype(np.float32)
+
+
 def similar(graph: Graph, queries: np.ndarray, least: float = LEAST_COSINE) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a query and a vector of the graph with a cosine of about ``least`` or more."""
+    """Pairs of a query and a vector of the graph with a cosine of about ``least`` or more.
+
+    Where no beam finds enough, because parts of the graph are out of reach, all are compared.
+    """
     n, margin = len(graph.vectors), least - 1e-4
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = (queries[audited] @ graph.vectors.T >= margin).sum()
-    beam = BEAM
-    while True:
+
+    def search(queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         pairs = []
         for low in range(0, len(queries), _TOGETHER):
+            if beam >= n > BEAM:
+                a, b = np.nonzero(queries[low : low + _TOGETHER] @ graph.vectors.T >= margin)
+                pairs.append((a + low, b))
+                continue
             rows, width = np.arange(low, min(len(queries), low + _TOGETHER)), min(beam, n)
             while len(rows):
                 ids, near = graph.search(queries[rows], width)
@@ -146,9 +162,14 @@ def similar(graph: Graph, queries: np.ndarray, least: float = LEAST_COSINE) -> t
                 pairs.append((rows[np.nonzero(hit)[0]], ids[hit]))
                 rows, width = rows[full], min(2 * width, n)
         a, b = map(np.concatenate, zip(*pairs, strict=True))
-        if np.isin(a, audited).sum() >= LEAST_RECALL * truth or beam >= n:
-            return a, b
-        beam *= 4
+        return a, b
+
+    beam = BEAM
+    for audited in (_neighbours(graph.vectors, least), queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]):
+        truth = (audited @ graph.vectors.T >= margin).sum()
+        while beam < n and len(search(audited, beam)[0]) < LEAST_RECALL * truth:
+            beam *= 4
+    return search(queries, beam)
 
 
 def _pack_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

@@ -17,6 +17,21 @@ def test_graph_search_finds_what_a_full_comparison_finds():
     assert truth[a, b].mean() > 0.999 and len(set(zip(a.tolist(), b.tolist(), strict=True))) >= 0.98 * truth.sum()
 
 
+def test_rare_links_from_other_vectors_are_found():
+    rng = np.random.default_rng(5)
+
+    def unit(x):
+        return (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+
+    vectors = unit(np.repeat(unit(rng.normal(size=(100, 64))), 40, axis=0) + rng.normal(size=(4000, 64)) * 0.0125)
+    queries = unit(rng.normal(size=(1000, 64)))
+    some = np.setdiff1d(np.arange(1000), np.linspace(0, 999, 64).astype(int))[::3]  # an even sample of the queries has no links
+    queries[some] = unit(vectors[rng.choice(4000, len(some))] + rng.normal(size=(len(some), 64)) * 0.0375)
+    a, b = similar(Graph.build(vectors), queries, 0.93)
+    truth = queries @ vectors.T >= 0.93
+    assert truth[a, b].sum() >= 0.98 * truth.sum()
+
+
 def test_links_of_odd_vectors(spark):
     near, far = [1.0, 0.0], [0.0, 1.0]
     rows = [(1, near, 0), (2, near, 0), (3, [1.0, 0.1], 0), (4, far, 0), (5, near, 1), (6, near, None), (7, None, 0), (8, [0.0, 0.0], 0),
