@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate, count
@@ -33,7 +34,7 @@ from mandiflow.session import ship_package
 #: Id pairs whose corpus counts a task holds at once, about.
 PAIRS_AT_ONCE = 4_000_000
 #: Characters of words that a task remembers before it starts afresh.
-REMEMBERED = 2_500_000
+REMEMBERED = 5_000_000
 
 #: Where a space stands alone between two words, it starts a token of either tokenizer.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -53,17 +54,21 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b if b in visible else next(hidden)): b for b in range(256)}
 
 
-def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """Groups and links of two id lists over the same bytes; ``size_*`` gives the bytes of each id's token."""
-    ends_a, ends_b = list(accumulate(size_a[i] for i in a)), list(accumulate(size_b[i] for i in b))
+def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> Iterator[tuple[int, list[int], list[int], list[tuple[int, int]]]]:
+    """Groups of two id lists over the same bytes: where each ends, its ids of either list, and its links.
+
+    ``size_*`` gives the bytes of each id's token.
+    """
+    ends_a, ends_b = list(accumulate(map(size_a.__getitem__, a))), list(accumulate(map(size_b.__getitem__, b)))
     index_a, index_b = dict(zip(ends_a, count(1), strict=False)), dict(zip(ends_b, count(1), strict=False))
-    groups, links, i, j = [], [], 0, 0
+    i, j = 0, 0
     for end in sorted(index_a.keys() & index_b.keys()):
-        groups.append((a[i : index_a[end]], b[j : index_b[end]]))
-        while i < index_a[end]:
+        to_a, to_b = index_a[end], index_b[end]
+        own, other, links = a[i:to_a], b[j:to_b], []
+        while i < to_a:
             links.append((a[i], b[j]))
             i, j = i + (ends_a[i] <= ends_b[j]), j + (ends_b[j] <= ends_a[i])
-    return groups, links
+        yield end, own, other, links
 
 
 class Aligner:
@@ -84,7 +89,8 @@ class Aligner:
         self.size_a, self.size_b = list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
         self.code = np.uint32 if len(self.bytes_a) * len(names) <= 1 << 32 else np.uint64
         self.splits = not any("▁" in p.lstrip("▁") for p in names)
-        self.seen: dict[str, tuple] = {}
+        self.seen: dict[str, tuple[int, str, bytes]] = {}
+        self.unspelt: set[str] = set()
         self.size = 0
 
     def _words(self, text: str) -> list[str]:
@@ -92,35 +98,51 @@ class Aligner:
             return [text]
         return _BETWEEN_WORDS.split(text) if _OTHER_SPACES.search(text) else text.split(" ")
 
-    def _learn(self, words: list[str]) -> None:
-        for word, a, b in zip(words, self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False),
-                              self.b.encode(words, num_threads=1), strict=True):
-            a, raw = a.ids, (" " + word).encode()
-            if b"".join([self.bytes_a[i] for i in a]) != raw or b"".join([self.bytes_b[i] for i in b]) != raw:
-                self.seen[word] = (0, 0, 0, None, b"")
+    def _learn(self, runs: list[list[str]]) -> None:
+        """Align the words of each run as one text, and remember each word's ``n_a``, groups and links."""
+        texts = [" ".join(words) for words in runs]
+        for words, text, a, b in zip(runs, texts, self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False),
+                                     self.b.encode(texts, num_threads=1), strict=True):
+            a, raw = a.ids, (" " + text).encode()
+            if b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
+                if len(words) > 1:  # find the word by halves
+                    self._learn([words[: len(words) // 2], words[len(words) // 2 :]])
+                else:
+                    self.unspelt.add(text)
+                    self.seen[text] = (0, "", b"")
                 continue
-            groups, links = align(a, b, self.size_a, self.size_b)
-            text = ";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups])
-            pairs = np.array([i * len(self.bytes_b) + j for i, j in links], dtype=self.code)
-            self.seen[word] = (len(a), len(b), len(groups), text, pairs.tobytes())
+            groups, at = align(a, b, self.size_a, self.size_b), 0
+            for word in words:
+                at += 1 + len(word.encode())
+                n, names, pairs = 0, [], array("I" if self.code is np.uint32 else "Q")
+                for end, own, other, links in groups:
+                    n += len(own)
+                    names.append(f"{own[0]}|{other[0]}" if len(links) == 1 else f"{','.join(map(str, own))}|{','.join(map(str, other))}")
+                    pairs.extend([i * len(self.bytes_b) + j for i, j in links])
+                    if end == at:
+                        break
+                self.seen[word] = (n, ";".join(names), pairs.tobytes())
 
     def __call__(self, texts: list[str]) -> list[tuple]:
         """``n_a, n_b, n_groups, n_links, groups, links`` of each text; links are packed ``id_a * vocabulary_b + id_b``."""
         words = [self._words(t) if t else [] for t in texts]
         if self.size > REMEMBERED:
-            self.seen, self.size = {}, 0
-        new = list({w for ws in words for w in ws if w not in self.seen})
+            self.seen, self.unspelt, self.size = {}, set(), 0
+        seen = self.seen
+        new = list({w for ws in words for w in ws if w not in seen})
         self.size += sum(map(len, new))
-        for at in range(0, len(new), 20_000):
-            self._learn(new[at : at + 20_000])
+        joined = [w for w in new if w == w.strip() and w]
+        self._learn([joined[at : at + 500] for at in range(0, len(joined), 500)] + [[w] for w in new if w != w.strip() or not w])
         out = []
         for ws in words:
-            a, b, groups, text, links = zip(*map(self.seen.__getitem__, ws), strict=True) if ws else ((), (), (), (None,), ())
-            if None in text:
+            if not ws or not self.unspelt.isdisjoint(ws):
                 out.append((0, 0, 0, 0, "", b""))
-            else:
-                packed = b"".join(links)
-                out.append((sum(a), sum(b), sum(groups), len(packed) // self.code().nbytes, ";".join(text), packed))
+                continue
+            own = [seen[w] for w in ws]
+            groups, links = ";".join([o[1] for o in own]), b"".join([o[2] for o in own])
+            n_a, n_groups, n_links = sum([o[0] for o in own]), groups.count("|"), len(links) // self.code().nbytes
+            # each link but the first of its group begins at one more token's end
+            out.append((n_a, n_links + n_groups - n_a, n_groups, n_links, groups, links))
         return out
 
 
