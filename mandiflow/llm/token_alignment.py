@@ -132,7 +132,9 @@ class Aligner:
         new = list({w for ws in words for w in ws if w not in seen})
         self.size += sum(map(len, new))
         joined = [w for w in new if w == w.strip() and w]
-        self._learn([joined[at : at + 500] for at in range(0, len(joined), 500)] + [[w] for w in new if w != w.strip() or not w])
+        runs = [joined[at : at + 500] for at in range(0, len(joined), 500)] + [[w] for w in new if w != w.strip() or not w]
+        for at in range(0, len(runs), 16):  # the tokenizers' own results are large
+            self._learn(runs[at : at + 16])
         out = []
         for ws in words:
             if not ws or not self.unspelt.isdisjoint(ws):
