@@ -53,9 +53,11 @@ def language_samples(docs: DataFrame, size: int = SAMPLE_BYTES, per_language: in
     letter in it are left out. Samples are cut to the shortest one unless that
     is shorter than a quarter of its share.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = stored(docs.where("lang is not null and text is not null").select("doc_id", "lang")
-                    .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= per_language), "languages")
+    order, labelled = [F.xxhash64("doc_id"), "doc_id"], docs.where("lang is not null and text is not null").select("doc_id", "lang")
+    for groups in (["lang", F.pmod(F.xxhash64("doc_id"), F.lit(64))], ["lang"]):  # first in parts: one language may hold most rows
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        labelled = labelled.withColumn("place", place).where(F.col("place") <= per_language)
+    picked = stored(labelled, "languages")
     languages = max(1, picked.select("lang").distinct().count())
     each = size // languages
     excerpt = F.substring("text", 1, max(100, 2 * each // per_language))
