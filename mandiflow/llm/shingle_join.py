@@ -223,7 +223,10 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     members = stored(members, "shingles")
     groups = nodes.join(members.where("g = node"), "node").select("g", "n", "k", "unique", F.posexplode("tokens").alias("pos", "token"))
     by_token = Window.partitionBy("token")
-    lists = stored(groups.select("token", "g", "n", "k", (F.col("pos") + F.col("unique")).alias("pos"))
+    # a set leaves the lists of shingles that stand too late in it to be the first shared with even their smallest set
+    smallest = F.greatest(F.min("n").over(by_token), F.ceil(percent * F.col("n") / 100))
+    lists = stored(groups.select("token", "g", "n", (F.col("pos") + F.col("unique")).alias("pos"), smallest.alias("smallest"))
+                   .where((100 + percent) * (F.col("n") - F.col("pos")) >= percent * (F.col("n") + F.col("smallest"))).drop("smallest")
                    .withColumn("rn", F.row_number().over(by_token.orderBy("g", "pos")))
                    .withColumn("length", F.count("*").over(by_token)).where("length > 1"), "shingles")
     size = members.where("k > 1 and g = node").select("g")
@@ -234,8 +237,8 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     labels = members.select("node", F.col("node").alias("label"))
     hubs = lists.select("token", F.col("g").alias("h"), F.col("n").alias("m"), F.col("pos").alias("at"), F.col("rn").alias("rm"))
     similar_size = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-    enough_left = ((100 + percent) * (F.least("pos", "at") + F.least(F.col("n") - F.col("pos"), F.col("m") - F.col("at")))
-                   >= percent * (F.col("n") + F.col("m")))
+    # the first shingle that two sets share must leave enough of both
+    enough_left = (100 + percent) * F.least(F.col("n") - F.col("pos"), F.col("m") - F.col("at")) >= percent * (F.col("n") + F.col("m"))
     # first every group meets one other at most, which joins most families
     pairs = (lists.where("rn > 1").join(hubs.where("rm = 1"), "token").where((F.col("g") != F.col("h")) & similar_size & enough_left)
              .groupBy("g").agg(F.min("h").alias("h")).union(size.select("g", F.col("g").alias("h"))))
@@ -255,10 +258,12 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         lists = stored(lists.join(split.select("token"), "token", "left_semi"), "shingles")
         if lists.isEmpty():
             break
-        labelled = lists.join(labels.withColumnRenamed("node", "g"), "g")
+        ends = members.join(labels, "node").groupBy("g").agg(F.min("label").alias("x"), F.max("label").alias("y"))
+        labelled = lists.join(ends, "g")
         hubs = labelled.select("token", F.col("g").alias("h"), F.col("n").alias("m"), F.col("pos").alias("at"),
-                               F.col("rn").alias("rm"), F.col("k").alias("kh"), F.col("label").alias("label_h")).where(f"rm >= {low} and rm < {high}")
-        pairs = (labelled.join(hubs, "token").where("rn > rm and g <> h and (label <> label_h or k > 1 or kh > 1)").where(similar_size & enough_left)
+                               F.col("rn").alias("rm"), F.col("x").alias("xh"), F.col("y").alias("yh")).where(f"rm >= {low} and rm < {high}")
+        # groups whose members all have one and the same label have nothing left to join
+        pairs = (labelled.join(hubs, "token").where("rn > rm and g <> h and (x <> xh or x <> y or xh <> yh)").where(similar_size & enough_left)
                  .select(F.least("g", "h").alias("g"), F.greatest("g", "h").alias("h")).distinct())
         low, high = high, 4 * high
 
