@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow.llm.tables import read, text_chunks
-from mandiflow.llm.text_model import Features, fit, graded_features, scores, sigmoid
+from mandiflow.llm.text_model import Features, fit, graded_features, scores, sigmoid, telling_features
 from mandiflow.llm.words import SPACE, Words, mix
 from mandiflow.session import ship_package
 
@@ -65,8 +65,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     """
     ship_package(docs.sparkSession)
     found = graded_features(docs, labels, rows)
-    train, rest = Features([r for i, r in enumerate(found) if i % 5]), Features(found[::5])
-    weights, _ = fit(train.telling(max(3, int(LEAST_SHARE * len(train.grade)))), 2)
+    train = [r for i, r in enumerate(found) if i % 5]
+    used = telling_features(train, LEAST_SHARE)
+    weights, _ = fit(Features(train, used), 2)
+    rest = Features(found[::5], used)
     score, good = rest.scores(weights), rest.grade
     # soft targets keep the slope finite when the two kinds are fully apart
     target = np.where(good == 1, (good.sum() + 1) / (good.sum() + 2), 1 / (len(good) - good.sum() + 2))

@@ -99,32 +99,44 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          names=["grade", "columns", "values"])
 
 
+def _vectors(rows: list) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for grade, columns, values in rows:
+        yield grade, np.frombuffer(columns, np.uint32), np.frombuffer(values, np.float32)
+
+
+def telling_features(rows: list, least_share: float) -> np.ndarray:
+    """For each feature, whether it is worth a weight, given feature ``rows``.
+
+    At least ``least_share`` of the texts, and three, must have it, and its
+    correlation with reaching some grade must be ``LEAST_SIGNAL`` standard errors
+    from none. With all others a model would only learn the training texts by heart.
+    """
+    grades = np.array([r[0] for r in rows], dtype=np.int64)
+    n, steps = max(1, len(grades)), np.unique(grades)[1:]
+    reached = np.array([(grades >= g) - np.mean(grades >= g) for g in steps]).reshape(len(steps), len(grades))
+    having, total, squares, along = np.zeros(SIZE), np.zeros(SIZE), np.zeros(SIZE), np.zeros((len(steps), SIZE))
+    for i, (_, column, value) in enumerate(_vectors(rows)):  # a text has each feature once
+        having[column] += 1
+        total[column] += value
+        squares[column] += value.astype(float) ** 2
+        for sums, r in zip(along, reached[:, i], strict=True):
+            sums[column] += value * r
+    spread = np.sqrt(np.maximum(squares - total**2 / n, 1e-9))
+    tells = np.zeros(SIZE, dtype=bool)
+    for sums, r in zip(along, reached, strict=True):
+        tells |= np.abs(sums) >= LEAST_SIGNAL * spread * r.std()
+    return tells & (having >= max(3, int(least_share * len(grades))))
+
+
 class Features:
-    """Feature vectors of graded texts, one after another in flat arrays."""
+    """Feature vectors of graded texts, one after another in flat arrays, with only the features in ``used``."""
 
-    def __init__(self, rows: list):
+    def __init__(self, rows: list, used: np.ndarray):
         self.grade = np.array([r[0] for r in rows], dtype=np.int64)
-        self.column = np.frombuffer(b"".join(r[1] for r in rows), np.uint32).astype(np.int64)
-        self.value = np.frombuffer(b"".join(r[2] for r in rows), np.float32)
-        self.row = np.repeat(np.arange(len(rows)), [len(r[1]) // 4 for r in rows])
-
-    def telling(self, least: int) -> Features:
-        """The same texts with the features that at least ``least`` of them have and that go along with the grade.
-
-        A feature stays if its correlation with reaching some grade is
-        ``LEAST_SIGNAL`` standard errors from none. With all others a model
-        would only learn the training texts by heart.
-        """
-        n = max(1, len(self.grade))
-        enough = np.bincount(self.column, minlength=SIZE) >= least
-        spread = np.sqrt(np.maximum(np.bincount(self.column, self.value**2, SIZE) - np.bincount(self.column, self.value, SIZE) ** 2 / n, 1e-9))
-        tells = np.zeros(SIZE, dtype=bool)
-        for grade in np.unique(self.grade)[1:]:
-            reached = (self.grade >= grade) - np.mean(self.grade >= grade)
-            tells |= np.abs(np.bincount(self.column, self.value * reached[self.row], SIZE)) >= LEAST_SIGNAL * spread * reached.std()
-        keep = (enough & tells)[self.column]
-        self.column, self.value, self.row = self.column[keep], self.value[keep], self.row[keep]
-        return self
+        kept = [(column[used[column]].astype(np.int64), value[used[column]]) for _, column, value in _vectors(rows)]
+        self.column = np.concatenate([np.empty(0, np.int64), *(c for c, _ in kept)])
+        self.value = np.concatenate([np.empty(0, np.float32), *(v for _, v in kept)])
+        self.row = np.repeat(np.arange(len(rows)), [len(c) for c, _ in kept])
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column] * self.value, len(self.grade))
