@@ -53,12 +53,18 @@ def capped_targets(cells: DataFrame, name: str, largest: float) -> DataFrame:
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
     """Add ``factor`` to ``cells(*dimensions, tokens)``, so that ``factor * tokens`` has the ``targets`` as marginals.
 
-    Ends when every marginal is within ``tolerance`` of its target, or when the
-    largest gap has stopped shrinking because the targets contradict each other.
+    A value with no target, or one of zero or less, gets the factor 0 in all its
+    cells, and the rest is fitted without it. Ends when every marginal is within
+    ``tolerance`` of its target, or when the largest gap has stopped shrinking
+    because the targets contradict each other.
     """
-    fitted = cells.withColumn("factor", F.lit(1.0))
+    fitted = cells
     for name, target in targets.items():
-        fitted = fitted.join(bounded_broadcast(target.withColumnRenamed("target", f"{name}_target")), name)
+        target = target.groupBy(name).agg(F.sum("target").alias(f"{name}_target"))
+        fitted = fitted.join(bounded_broadcast(target), name, "left")
+    wanted = reduce(Column.__and__, (F.coalesce(F.col(f"{name}_target") > 0, F.lit(False)) for name in targets))
+    refused = fitted.where(~wanted).select(*targets, "tokens", F.lit(0.0).alias("factor"))
+    fitted = fitted.where(wanted).withColumn("factor", F.lit(1.0))
     gap = float("inf")
     while True:
         off = []
@@ -70,7 +76,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         fitted = stored(fitted, "source_mix")
         before, gap = gap, fitted.agg(F.max(reduce(F.greatest, off))).first()[0] or 0.0
         if gap <= tolerance or gap > 0.99 * before:
-            return fitted.select(*targets, "tokens", "factor")
+            return fitted.select(*targets, "tokens", "factor").union(refused)
 
 
 def mix_sources(docs: DataFrame, topic: Column | None = None, targets: dict[str, DataFrame] | None = None,
@@ -80,10 +86,13 @@ def mix_sources(docs: DataFrame, topic: Column | None = None, targets: dict[str,
     ``docs`` has ``doc_id, text, source, lang``; its other columns stay.
     ``targets`` gives ``(name, target)`` tables for the three dimensions, with
     values written ``=value`` and '' for null; by default each dimension keeps
-    its shares up to a cap. Nulls form a group of their own, and an empty table
+    its shares up to a cap. A document whose source, language or topic has no
+    target, or a target of 0, stays in the result with a chance of 0. Columns
+    already named ``mix_chance`` or ``mix_drawn`` are replaced. Nulls form a group of their own, and an empty table
     gives an empty result. Drawing depends on ``doc_id`` and ``seed`` alone, so
     repeated rows are drawn together and a run again draws the same.
     """
+    docs = docs.drop("mix_chance", "mix_drawn")
     keyed = docs.select(_key("source"), _key("lang"),
                         F.concat(F.lit("="), text_topic() if topic is None else topic).alias("topic"), token_weight().alias("tokens"))
     cells = stored(keyed.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "source_mix")

@@ -196,3 +196,46 @@ def test_archives_read_back_and_serve_single_records(spark):
     place = index.where("page_id = 4").first().asDict()
     place.pop("page_id"), place.pop("frame")
     assert html[4].encode() in warc_bundles.read_record(**place)
+
+
+def test_mix_with_missing_and_zero_targets(spark):
+    rows = [(i, "word " * (20 + i % 7), "en" if i % 3 else "fr", ["a", "b", "c", None][i % 4], 0.5) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, mix_chance double")
+    want = {"source": {"=a": 0.7, "=b": 0.3, "=c": 0.0}, "lang": {"=en": 0.5, "=fr": 0.5}, "topic": {"=note": 1.0}}
+    tables = {k: spark.createDataFrame(list(v.items()), f"{k} string, target double") for k, v in want.items()}
+    got = {r.doc_id: r.mix_chance for r in source_mix.mix_sources(docs, targets=tables).collect()}
+    cells = {}  # the same fit in plain loops
+    for _, text, lang, source, _ in rows:
+        if source in ("a", "b"):
+            cells[f"={source}", f"={lang}"] = cells.get((f"={source}", f"={lang}"), 0) + 1 + len(text) / 4
+    factor = dict.fromkeys(cells, 1.0)
+    for _ in range(200):
+        for at, name in enumerate(("source", "lang")):
+            for value, target in want[name].items():
+                own = [c for c in cells if c[at] == value]
+                total = sum(cells[c] * factor[c] for c in own)
+                factor |= {c: factor[c] * target / total for c in own}
+    top = max(factor.values())
+    assert len(got) == 400
+    for i, _, lang, source, _ in rows:
+        assert got[i] == pytest.approx(factor.get((f"={source}", f"={lang}"), 0) / top, rel=1e-2)
+
+
+def test_near_copies_among_many_texts_with_one_passage(spark):
+    rng = np.random.default_rng(4)
+    passage = WORDS[:40]
+    texts = [" ".join([*rng.choice(WORDS[40:], 12), *passage, *rng.choice(WORDS[40:], i % 9)]) for i in range(80)]
+    base = [f"v{i}" for i in range(150)]
+    for i in range(60):  # copies with ever more changes: some link only through others, some not at all
+        own = list(base)
+        for at in rng.choice(150, i % 12, replace=False):
+            own[at] = f"x{i}.{at}" if i % 2 else f"x{at}"
+        texts.append(" ".join(own))
+    sets, group = [_sets(t) for t in texts], list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.component_id for r in shingle_join.near_copies(_docs(spark, texts)).collect()}
+    assert got == dict(enumerate(group)) and len(set(group)) > 20
