@@ -8,6 +8,8 @@ from mandiflow.functions.numbers import (
     PLAIN_NUMBER,
 )
 from mandiflow.functions.text import (
+    clock_text,
+    day_text,
     excerpt,
     indian_grouping,
     strip,
@@ -16,6 +18,8 @@ from mandiflow.functions.text import (
 
 __all__ = [
     "PLAIN_NUMBER",
+    "clock_text",
+    "day_text",
     "excerpt",
     "indian_grouping",
     "live_price",

@@ -50,3 +50,15 @@ def indian_grouping(whole: Column) -> Column:
     return F.when(whole.isNull(), F.lit(None)).otherwise(
         F.concat(F.when(whole < 0, F.lit("-")).otherwise(F.lit("")), grouped)
     )
+
+
+def day_text(moment: Column, pattern: str) -> Column:
+    """A timestamp's day in ``pattern``, whatever the session's time zone."""
+    return F.date_format(F.to_date(moment), pattern)
+
+
+def clock_text(moment: Column) -> Column:
+    """A timestamp's time of day like ``02:05 PM``; hours that a time zone skips stay as they are."""
+    hour = F.pmod(F.hour(moment) + 11, F.lit(12)) + 1
+    return F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":"), F.lpad(F.minute(moment).cast("string"), 2, "0"),
+                    F.when(F.hour(moment) < 12, F.lit(" AM")).otherwise(F.lit(" PM")))

@@ -7,10 +7,10 @@ small per-user result to ``users``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mandiflow.functions import excerpt, strip
+from mandiflow.functions import clock_text, day_text, excerpt, strip
 from mandiflow.operators.quotes import newest_snapshot
 
 FEED_K = 10
@@ -19,11 +19,9 @@ FEED_EXCERPT = 100
 DASHBOARD_EXCERPT = 80
 
 # Display formats: feed, dashboard month and day, profile day and time (English names).
-FEED_DATE = "MMM dd, yyyy 'at' hh:mm a"
 MONTH_DATE = "MMM yyyy"
 DAY_DATE = "MMM dd, yyyy"
 LONG_DAY_DATE = "MMMM dd, yyyy"
-LONG_TIME_DATE = "MMMM dd, yyyy 'at' hh:mm a"
 
 
 def posts_with_author(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -106,16 +104,20 @@ def post_excerpts(posts: DataFrame) -> DataFrame:
     )
 
 
+def _at(moment: Column, day: str) -> Column:
+    return F.concat(day_text(moment, day), F.lit(" at "), clock_text(moment))
+
+
 def format_activity_dates(df: DataFrame, col: str = "created_at") -> DataFrame:
     """Add the feed, dashboard and profile display texts of a timestamp column."""
     c = F.col(col)
     return df.select(
         "id",
-        F.date_format(c, FEED_DATE).alias("feed_text"),
-        F.date_format(c, MONTH_DATE).alias("month_text"),
-        F.date_format(c, DAY_DATE).alias("day_text"),
-        F.date_format(c, LONG_DAY_DATE).alias("long_day_text"),
-        F.date_format(c, LONG_TIME_DATE).alias("long_time_text"),
+        _at(c, DAY_DATE).alias("feed_text"),
+        day_text(c, MONTH_DATE).alias("month_text"),
+        day_text(c, DAY_DATE).alias("day_text"),
+        day_text(c, LONG_DAY_DATE).alias("long_day_text"),
+        _at(c, LONG_DAY_DATE).alias("long_time_text"),
     )
 
 
@@ -196,7 +198,7 @@ def community_feed(posts: DataFrame, users: DataFrame, k: int = FEED_K) -> DataF
     with_author = posts_with_author(top, F.broadcast(authors))
     return with_author.select(
         "rank", "id", "title", "content", excerpt(F.col("content"), FEED_EXCERPT).alias("excerpt"), "category",
-        "likes", "author", F.date_format("created_at", FEED_DATE).alias("created_text"), "user_id",
+        "likes", "author", _at(F.col("created_at"), DAY_DATE).alias("created_text"), "user_id",
     )
 
 
@@ -213,14 +215,14 @@ def user_dashboard(users: DataFrame, posts: DataFrame, k: int = DASHBOARD_K) ->
         .groupBy("user_id")
         .agg(
             F.array_sort(
-                F.collect_list(F.struct("rank", "id", "title", F.date_format("created_at", DAY_DATE).alias("created_text")))
+                F.collect_list(F.struct("rank", "id", "title", day_text(F.col("created_at"), DAY_DATE).alias("created_text")))
             ).alias("_r")
         )
         .select("user_id", F.transform("_r", lambda r: F.struct(r["id"].alias("id"), r["title"].alias("title"),
                                                                  r["created_text"].alias("created_text"))).alias("recent_posts"))
     )
     base = users.select(
-        F.col("id").alias("user_id"), "user_type", F.date_format("created_at", MONTH_DATE).alias("member_since")
+        F.col("id").alias("user_id"), "user_type", day_text(F.col("created_at"), MONTH_DATE).alias("member_since")
     )
     out = base.join(counts, "user_id", "left").join(recent, "user_id", "left")
     return out.select(

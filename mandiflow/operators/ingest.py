@@ -30,16 +30,17 @@ def assess_pages(page_records: DataFrame) -> DataFrame:
 
 
 def shape_quote_rows(page_records: DataFrame) -> DataFrame:
-    """Typed quotes of every accepted page: six text cells plus ``price`` and ``price_ok``."""
+    """Typed quotes of every accepted page: six text cells plus ``price`` and ``price_ok``, and the page's ``fetched_at`` if known."""
+    dated = [c for c in page_records.columns if c == "fetched_at"]
     accepted = assess_pages(page_records).where(F.col("reason").isNull())
-    rows = accepted.select("snapshot_id", F.posexplode("body").alias("pos", "cells"))
+    rows = accepted.select("snapshot_id", *dated, F.posexplode("body").alias("pos", "cells"))
     cells = [F.coalesce(F.get(F.col("cells"), i), F.lit("")).alias(c) for i, c in enumerate(QUOTE_TEXT_COLUMNS)]
-    quotes = rows.select("snapshot_id", (F.col("pos") + 1).cast("long").alias("row_ord"), *cells)
-    return clean_prices(quotes).select(*QUOTE_COLUMNS)
+    quotes = rows.select("snapshot_id", (F.col("pos") + 1).cast("long").alias("row_ord"), *cells, *dated)
+    return clean_prices(quotes).select(*QUOTE_COLUMNS, *dated)
 
 
 def quote_page_rejects(page_records: DataFrame) -> DataFrame:
-    """Pages that yield no quotes: snapshot_id, reason (``over_wide`` or ''), rows_seen, max_cells."""
+    """Pages that yield no quotes: snapshot_id, reason (``over_wide`` or ``empty``), rows_seen, max_cells."""
     return assess_pages(page_records).where(F.col("reason").isNotNull()).select(
         "snapshot_id", "reason", "rows_seen", "max_cells"
     )

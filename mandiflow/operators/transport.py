@@ -13,7 +13,7 @@ commodity and state), so the join with shipments fans out by at most ``k``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandiflow.functions import PLAIN_NUMBER, plain_number, strip
@@ -262,6 +262,40 @@ def opportunity_net_revenue(
     )
 
 
+def best_net_market(shipments: DataFrame, quotes: DataFrame, places: DataFrame, routes: DataFrame) -> DataFrame:
+    """The reachable market that leaves each parseable shipment the most after transport, among all that quote its crop.
+
+    Shipments of one crop from one origin choose among the same markets, so
+    these are gathered once for each such pair. A market that is no nearer than
+    another and pays no more can never be the best; few are left without those,
+    and only they meet the shipments. (For a negative quantity low prices count
+    as better, and for a negative rate only markets equally far are compared.)
+    Costs are rounded as in ``opportunity_net_revenue``; ties go to the nearer
+    market, then to the row listed first.
+    """
+    pair = ["crop", "origin", "_sells", "_pays"]
+    p = parse_amounts(shipments).withColumns({"_sells": F.col("quantity_n") >= 0, "_pays": F.col("rate_n") >= 0})
+    known = bounded_broadcast(places.select("place").distinct(), bound_by=places)
+    reached = (first_routes(routes).join(known.withColumnRenamed("place", "origin"), "origin", "left_semi")
+               .join(known.withColumnRenamed("place", "destination"), "destination", "left_semi")
+               .select("origin", F.col("destination").alias("market_label"), F.round(F.col("distance_m") / 1000, 0).alias("km")))
+    board = newest_board(quotes).select(F.col("commodity").alias("crop"), "market_label", "price", "row_ord")
+    offers = p.select(*pair).distinct().join(reached, "origin").join(board, ["crop", "market_label"])
+
+    nearer = Window.partitionBy(*pair, F.when(~F.col("_pays"), F.col("km"))).orderBy("km", "row_ord").rowsBetween(Window.unboundedPreceding, -1)
+    worth = F.when(F.col("_sells"), F.col("price")).otherwise(-F.col("price"))
+    offers = (offers.withColumns({"candidates": F.count("*").over(Window.partitionBy(*pair)), "_beaten": F.max(worth).over(nearer)})
+              .where(F.col("_beaten").isNull() | (worth > F.col("_beaten"))))
+
+    cost = F.round(F.col("km") * F.col("rate_n"), 0)
+    net = F.round(F.col("quantity_n") * F.col("price") - cost, 0)
+    options = p.select("shipment_id", "quantity_n", "rate_n", *pair).join(offers, pair, "left")
+    best = F.min(F.when(F.col("km").isNotNull(), F.struct(
+        (-net).alias("loss"), "km", "row_ord", "market_label", "price", cost.alias("transport_cost"), net.alias("net_revenue")))).alias("best")
+    return options.groupBy("shipment_id").agg(F.coalesce(F.max("candidates"), F.lit(0)).alias("candidates"), best).select(
+        "shipment_id", "candidates", *(F.col(f"best.{c}").alias(c) for c in ("market_label", "price", "km", "transport_cost", "net_revenue")))
+
+
 def opportunity_money_text(opps: DataFrame) -> DataFrame:
     """Rupee texts: gross (half-even whole, ungrouped), cost and net (Indian grouping), gross in thousands."""
     from mandiflow.operators.money import money_text

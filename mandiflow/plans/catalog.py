@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mandiflow.plans import board, community, history, pages, prices, streams, transport
+from mandiflow.plans import advice, board, community, history, pages, prices, streams, transport
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -35,6 +35,7 @@ QUERIES: dict[str, Query] = {
                          "validate_posts_trimmed overview_stats community_feed user_dashboard "
                          "post_engagement_by_category admit_registrations append_new_posts apply_like_events "
                          "update_last_login persist_community_tables cascade_delete_users"),
+    **_public(advice, "best_net_market farmer_crop_prices arrivals_vs_price forecast_monthly_prices fill_trend_gaps"),
     **_public(streams, "stream_like_counts stream_last_login stream_quote_ingest refresh_overview_stream "
-                       "stream_new_posts"),
+                       "stream_new_posts stream_latest_prices"),
 }

@@ -60,3 +60,10 @@ SELECT seq, coalesce(length(title) > 0 AND length(content) > 0, false) AS accept
             WHEN coalesce(length(content), 0) = 0 THEN 'missing_content' END AS reason
 FROM new_posts
 """
+
+
+def stream_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the price stream over the arriving pages until caught up; return the last known price of each commodity and market."""
+    out = run_dir(spark, "stream_latest_prices")
+    J.run_latest_prices(spark, tables_dir, out)
+    return J.current_latest_prices(spark, out).drop("row_ord")

@@ -92,12 +92,15 @@ def page_rows(html: str | None) -> list[list[str]]:
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        yield pd.DataFrame({"snapshot_id": pdf["snapshot_id"], "rows": [page_rows(h) for h in pdf["html"]]})
+        yield pdf.drop(columns="html").assign(rows=[page_rows(h) for h in pdf["html"]])
 
 
-def extract_pages(pages: DataFrame) -> DataFrame:
-    """One record per page: ``snapshot_id`` and ``rows``, the cell texts of its data rows."""
+def extract_pages(pages: DataFrame, dated: bool = False) -> DataFrame:
+    """One record per page: ``snapshot_id`` and ``rows``, the cell texts of its data rows; ``fetched_at`` too if ``dated``."""
     ship_package(pages.sparkSession)
+    if dated:
+        return pages.select("snapshot_id", "fetched_at", "html").mapInPandas(
+            _extract, PAGE_ROWS_SCHEMA.replace(", rows", ", fetched_at timestamp_ntz, rows"))
     return pages.select("snapshot_id", "html").mapInPandas(_extract, PAGE_ROWS_SCHEMA)
 
 

@@ -29,6 +29,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("variety", S, True), ("grade", S, True), ("min_price", S, True), ("max_price", S, True),
         ("modal_price", S, True), ("price_date", S, True),
     ),
+    "market_arrivals": _schema(
+        ("report_id", L, True), ("state", S, True), ("market_name", S, True), ("commodity", S, True),
+        ("report_date", S, True), ("arrival_tonnes", S, True),
+    ),
     "commodity_aliases": _schema(("live_name", S, True), ("canonical", S, True)),
     "users": _schema(
         ("id", L, True), ("full_name", S, True), ("email", S, True), ("phone", S, True), ("user_type", S, True),
@@ -86,15 +90,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table from ``tables_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).live_quotes``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mandiflow.operators import community as C
 from mandiflow.operators import ingest as IG
 from mandiflow.operators.likes import LIKE_ACTIONS, successful_logins
+from mandiflow.operators.quotes import market_label
 from mandiflow.session import checkpointed, ship_package
 from mandiflow.sources import pages as PG
 from mandiflow.sources.tables import SCHEMAS
@@ -188,6 +189,44 @@ def run_quote_ingest(spark: SparkSession, folder: str, out: str, trigger: dict |
     return tuple(queries)
 
 
+# --- last known prices -----------------------------------------------------------
+
+LATEST_PRICES = "commodity string, market_label string, price double, snapshot_id long, fetched_at timestamp_ntz, row_ord long"
+
+
+def run_latest_prices(spark: SparkSession, folder: str, out: str, trigger: dict | None = None,
+                      max_files: int | None = None, wait: bool = True):
+    """Keep the newest known price of every commodity at every market in ``out``/prices, as pages arrive.
+
+    The stream's state holds one row per commodity and market: the price with
+    the largest snapshot, then the largest row. So a late page changes nothing
+    that a newer page has told, and batches may be cut in any way. Each batch
+    appends the rows it touched; one that is run again appends them again, and
+    ``current_latest_prices`` takes the newest.
+    """
+    ship_package(spark)
+    pages = read_stream(spark, folder, "quote_pages", max_files)
+    quotes = IG.shape_quote_rows(PG.extract_pages(pages, dated=True)).where("price_ok")
+    newest = _newest_prices(quotes.withColumn("market_label", market_label(F.col("market"), F.col("state"))))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{out}/prices")
+
+    return _run(newest.writeStream.outputMode("update").foreachBatch(store), trigger or {"availableNow": True}, f"{out}/checkpoint", wait)
+
+
+def _newest_prices(prices: DataFrame) -> DataFrame:
+    version = F.struct("snapshot_id", "row_ord")
+    return (prices.groupBy("commodity", "market_label")
+            .agg(F.max_by(F.struct("price", "snapshot_id", "fetched_at", "row_ord"), version).alias("r"))
+            .select("commodity", "market_label", "r.*"))
+
+
+def current_latest_prices(spark: SparkSession, out: str) -> DataFrame:
+    """The table kept by ``run_latest_prices``."""
+    return _newest_prices(_stored(spark, LATEST_PRICES, f"{out}/prices"))
+
+
 # --- front-page counts -----------------------------------------------------------
 
 OVERVIEW_SCHEMA = "snapshot_id long, markets long, commodities long, states long, batch_id long"
@@ -235,23 +274,29 @@ def run_new_posts(spark: SparkSession, folder: str, posts: DataFrame, out: str,
                   max_files: int | None = None, wait: bool = True):
     """Check arriving submissions, log the decisions, and append accepted posts to the table in ``out``/posts.
 
-    The table starts as a copy of ``posts``. New ids follow from the largest id
-    and the smallest ``seq`` seen at the start, which are stored, so they stay
-    the same across restarts. A failed batch that is run again appends the same
-    rows, and readers take each id once.
+    The table starts as a copy of ``posts``. Each batch gets the ids after the
+    largest one given before, in the order of ``seq``, however late its
+    submissions are. Where a batch starts is stored before its posts are, so a
+    batch that is run again gives the same ids, and readers take each id once.
     """
     from mandiflow.operators.registrations import append_new_posts, appended_posts
 
+    schema = "batch_id long, base_id long, first_seq long, last_id long"
+
     def decide(batch: DataFrame, batch_id: int) -> None:
-        start = _stored(spark, "base_id long, first_seq long", f"{out}/start").first()
+        starts = _stored(spark, schema, f"{out}/starts")
+        start = starts.where(F.col("batch_id") == batch_id).first()
         if start is None:
-            first_seq = batch.agg(F.min("seq")).first()[0]
+            first_seq, last_seq = batch.agg(F.min("seq"), F.max("seq")).first()
             if first_seq is None:
                 return
-            posts.write.mode("append").parquet(f"{out}/posts")
-            start = (posts.agg(F.max("id")).first()[0] or 0, first_seq)
-            spark.createDataFrame([start], "base_id long, first_seq long").write.mode("append").parquet(f"{out}/start")
-        decisions = append_new_posts(posts, batch, base_id=start[0], first_seq=start[1])
+            base = starts.agg(F.max("last_id")).first()[0]
+            if base is None:
+                posts.write.mode("append").parquet(f"{out}/posts")
+                base = posts.agg(F.max("id")).first()[0] or 0
+            start = (batch_id, base, first_seq, base + last_seq - first_seq + 1)
+            spark.createDataFrame([start], schema).write.mode("append").parquet(f"{out}/starts")
+        decisions = append_new_posts(posts, batch, base_id=start[1], first_seq=start[2])
         decisions.write.mode("append").parquet(f"{out}/decisions")
         appended_posts(posts.limit(0), decisions).write.mode("append").parquet(f"{out}/posts")
 

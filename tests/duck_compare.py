@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "quote_pages", "live_quotes", "price_history", "commodity_aliases", "users", "posts", "new_posts",
+    "quote_pages", "live_quotes", "price_history", "commodity_aliases", "market_arrivals", "users", "posts", "new_posts",
     "registrations", "site_events", "shipments", "places", "routes",
 )
 
