@@ -63,3 +63,19 @@ def test_placeholders_only_when_asked(spark):
     assert (plain.farmers, plain.markets, plain.is_placeholder) == (0, 0, False)
     shown = C.overview_stats(users, empty, placeholders=True).first()
     assert (shown.farmers, shown.markets, shown.commodities, shown.states, shown.is_placeholder) == (10000, 500, 50, 20, True)
+
+
+def test_date_texts_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from mandiflow.operators.community import format_activity_dates
+
+    # Hours that clocks in this zone skip on this day.
+    rows = spark.createDataFrame([(1, dt.datetime(2025, 3, 9, 2, 5)), (2, dt.datetime(2025, 3, 9, 0, 0)), (3, None)], "id long, created_at timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {r.id: (r.feed_text, r.long_time_text) for r in format_activity_dates(rows).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {1: ("Mar 09, 2025 at 02:05 AM", "March 09, 2025 at 02:05 AM"), 2: ("Mar 09, 2025 at 12:00 AM", "March 09, 2025 at 12:00 AM"), 3: (None, None)}

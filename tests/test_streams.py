@@ -8,6 +8,7 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from mandiflow.operators import ingest as IG
@@ -188,3 +189,51 @@ def test_a_damaged_log_is_an_error(spark):
         file.write("not parquet")
     with pytest.raises(Exception, match="(?i)parquet"):
         J.current_like_counts(spark, out).collect()
+
+
+def _new_posts(folder, name, seqs):
+    table = {"seq": seqs, "user_id": [1] * len(seqs), "title": [f"Title {s}" for s in seqs], "content": ["Text"] * len(seqs),
+             "category": [None] * len(seqs), "submitted_at": [datetime(2025, 1, 1, 0, s) for s in seqs]}
+    types = {"category": pa.string(), "submitted_at": pa.timestamp("us")}
+    pq.write_table(pa.table({c: pa.array(v, types.get(c)) for c, v in table.items()}), os.path.join(folder, name))
+
+
+def test_late_submissions_replace_no_posts(spark, sf001):
+    posts = read_table(spark, sf001, "posts").orderBy("id").limit(5)
+    arrivals, out = tempfile.mkdtemp(prefix="late-posts-"), tempfile.mkdtemp(prefix="late-posts-out-")
+    for name, seqs in (("new_posts-0.parquet", [10, 11]), ("new_posts-1.parquet", [6, 7]), ("new_posts-2.parquet", [3, 12])):
+        _new_posts(arrivals, name, seqs)
+        J.run_new_posts(spark, arrivals, posts, out)  # each time as after a restart
+    table = J.current_posts(spark, posts, out)
+    old, new = table.join(posts.select("id"), "id", "left_semi"), table.join(posts.select("id"), "id", "left_anti")
+    assert sorted(old.select("id", "title").collect()) == sorted(posts.select("id", "title").collect())
+    rows = new.orderBy("id").collect()
+    assert [r.title for r in rows] == [f"Title {s}" for s in (10, 11, 6, 7, 3, 12)]
+    assert rows[0].id > posts.agg({"id": "max"}).first()[0]
+
+
+def _price_page(rows):
+    cells = "".join(f"<tr>{''.join(f'<td>{c}</td>' for c in row)}</tr>" for row in [("State", "Market", "Commodity", "Min", "Modal", "Max"), *rows])
+    return f"<table><tbody class='tbodya'>{cells}</tbody></table>"
+
+
+def test_latest_prices_whatever_the_order_of_pages(spark):
+    # Made-up pages: page i quotes markets i to i + 2, some without a readable price, one market twice.
+    rows = {i: [("GOA ", f"M{m}", "ONION", "1", "NA" if (i + m) % 4 == 0 else f"1,{i:02}{m:02}", "9") for m in (i, i + 1, i + 2, i)] for i in range(12)}
+    expected = {}
+    for i in range(12):
+        for row in rows[i]:
+            if row[4] != "NA":
+                expected[f"{row[1]}, Goa"] = (float(row[4].replace(",", "")), i, datetime(2025, 1, 1 + i))
+    results = []
+    for order, size in ((list(range(12)), 12), ([7, 2, 11, 0, 5, 9, 1, 10, 3, 8, 6, 4], 2)):
+        arrivals, out = tempfile.mkdtemp(prefix="latest-"), tempfile.mkdtemp(prefix="latest-out-")
+        for at in range(0, 12, size):
+            own = order[at : at + size]
+            pq.write_table(pa.table({"snapshot_id": own, "fetched_at": pa.array([datetime(2025, 1, 1 + i) for i in own], pa.timestamp("us")),
+                                     "html": [_price_page(rows[i]) for i in own]}), os.path.join(arrivals, f"quote_pages-{at:02}.parquet"))
+            if at == 4:
+                J.run_latest_prices(spark, arrivals, out, max_files=1)  # stopped here and resumed below
+        J.run_latest_prices(spark, arrivals, out, max_files=2)
+        results.append({r.market_label: (r.price, r.snapshot_id, r.fetched_at) for r in J.current_latest_prices(spark, out).collect()})
+    assert results == [expected, expected]
