@@ -46,6 +46,8 @@ _MARKUP = re.compile(
     r"|</?[a-zA-Z!?][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+_HEADING = re.compile(r"/h[1-6](?:\.[^/]*)?$")
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
                     "time tt u var wbr br img".split())
@@ -247,7 +249,9 @@ def article_text(html: str, slot: str | None = None, fixed: frozenset[int] = fro
     a slot it is all in article or main elements, or else on the page.
 
     Authors repeat headings and phrases too. So in article and main elements
-    only ``framed`` texts are removed: a fixed paragraph among others stays.
+    only ``framed`` texts are removed, and only where they stand around the
+    varying text: between varying texts they are headings, as is an ``h1`` to
+    ``h6`` before the first of them.
     """
     blocks, _ = page_blocks(html)
     declared = [b for b in blocks if any(map(_declared, b.path))]
@@ -259,7 +263,19 @@ def article_text(html: str, slot: str | None = None, fixed: frozenset[int] = fro
         inside = [b for b in inside if any(map(_declared, b.path))] or inside
         if inside and 2 * sum(len(b.text) for b in inside) >= sum(len(b.text) for b in declared):
             chosen = inside
-    return "\n".join(b.text for b in chosen if _text_key(b.text) not in (framed if any(map(_declared, b.path)) else fixed))
+    keys = [_text_key(b.text) for b in chosen]
+    varying = [i for i, key in enumerate(keys) if key not in fixed]
+    first, last = (varying[0], varying[-1]) if varying else (len(keys), -1)
+    kept = []
+    for i, (block, key) in enumerate(zip(chosen, keys, strict=True)):
+        if any(map(_declared, block.path)):
+            heading = i < last and (i > first or _HEADING.search(block.element))
+            gone = key in framed and not heading
+        else:
+            gone = key in fixed
+        if not gone:
+            kept.append(block.text)
+    return "\n".join(kept)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
