@@ -22,7 +22,8 @@ class Encoder:
     The tokenizer never joins a word with the space after it, so the ids of a
     text are those of its words with their leading spaces, one after another.
     The memory holds ``remembered`` words at most and is then started afresh.
-    Names of special tokens in a text are ordinary text.
+    The name of a special token in a text gives that token's id, as in a plain
+    call of the tokenizer.
     """
 
     def __init__(self, path: str, remembered: int = 300_000):
@@ -30,7 +31,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.seen: dict[str, bytes] = {}
         self.remembered = remembered
 

@@ -13,6 +13,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from time import gmtime, strftime
 
 import pyarrow as pa
 import zstandard
@@ -53,8 +54,8 @@ def read_seek_table(uri: str) -> list[tuple[int, int]]:
     return frames
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
             "WARC-Target-URI: " + re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", url or ""), f"WARC-Payload-Digest: sha256:{digest}"]
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     if refers_to is None:
@@ -85,7 +86,7 @@ def records(frame: bytes) -> Iterator[dict]:
         at = end + 4
 
 
-def _writer(folder: str):
+def _writer(folder: str, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         frames, sizes, index, frame, plain = [], [], [], [], 0
@@ -114,7 +115,7 @@ def _writer(folder: str):
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 for row in batch.slice(at, 64).to_pylist():
-                    record = _record(row["page_id"], row["url"], (row["html"] or "").encode(), row["digest"], row["refers_to"])
+                    record = _record(row["page_id"], row["url"], (row["html"] or "").encode(), row["digest"], row["refers_to"], date)
                     frame.append((row["page_id"], record))
                     plain += len(record)
                     if plain >= FRAME_BYTES:
@@ -144,7 +145,7 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
                    .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").select("digest", "first_id"), "warc")
     marked = named.join(bounded_broadcast(again), "digest", "left").select(
         "page_id", "url", "html", "digest", F.when(F.col("first_id") < F.col("page_id"), F.col("first_id")).alias("refers_to"))
-    return stored(marked.mapInArrow(_writer(folder), INDEX), "warc")
+    return stored(marked.mapInArrow(_writer(folder, strftime("%Y-%m-%dT%H:%M:%SZ", gmtime())), INDEX), "warc")
 
 
 def read_bundles(index: DataFrame) -> DataFrame:

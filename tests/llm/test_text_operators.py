@@ -195,7 +195,8 @@ def test_archives_read_back_and_serve_single_records(spark):
     assert [rows[i].refers_to for i in range(5)] == [None, None, None, 2, None] and rows[3].record_type == "revisit"
     place = index.where("page_id = 4").first().asDict()
     place.pop("page_id"), place.pop("frame")
-    assert html[4].encode() in warc_bundles.read_record(**place)
+    record = warc_bundles.read_record(**place)
+    assert html[4].encode() in record and re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", record)
 
 
 def test_mix_with_missing_and_zero_targets(spark):
@@ -239,3 +240,22 @@ def test_near_copies_among_many_texts_with_one_passage(spark):
                 group = [low if g == high else g for g in group]
     got = {r.doc_id: r.component_id for r in shingle_join.near_copies(_docs(spark, texts)).collect()}
     assert got == dict(enumerate(group)) and len(set(group)) > 20
+
+
+@pytest.mark.parametrize("n", [7, 12])
+def test_recurring_headings_stay_in_articles(spark, n):
+    # Made-up recipes that share their headings, between a greeting and a notice of the site.
+    page = ("<body><article><div>Our kitchen</div><h1>Dish {0}</h1><h2>Ingredients</h2><ul><li>{1} eggs</ul><h2>Method</h2><p>{2}</p>"
+            "<div class='foot'>Tell your friends</div></article>")
+    pages = spark.createDataFrame([(i, "http://h.example/a", page.format(i, i + 2, f"Stir {i} times. " * 9)) for i in range(n)],
+                                  "page_id long, url string, html string")
+    rows = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
+    for i in range(n):
+        own = f"Dish {i}\nIngredients\n{i + 2} eggs\nMethod\n{f'Stir {i} times. ' * 9}".strip()
+        assert rows[i] == (own if n >= page_text.LEAST_PAGES else f"Our kitchen\n{own}\nTell your friends")
+
+
+def test_pages_and_archives_accept_an_empty_table(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string, text string")
+    assert page_text.extract_pages(pages).count() == 0
+    assert warc_bundles.read_bundles(warc_bundles.write_bundles(pages, run_dir(spark, "t"))).count() == 0
