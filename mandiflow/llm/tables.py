@@ -24,7 +24,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], docs: int = 4096, chars: int = 6_000_000) -> Iterator[tuple[list, list]]:
+def text_chunks(batches: Iterator[pa.RecordBatch], docs: int = 4096, chars: int = 3_000_000) -> Iterator[tuple[list, list]]:
     """The rows of ``(id, text)`` batches as chunks of ids and texts, bounded in number and in characters.
 
     A single longer text is a chunk of its own.
