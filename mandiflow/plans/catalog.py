@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mandiflow.plans import advice, board, community, history, pages, prices, streams, transport
+from mandiflow.plans import advice, board, community, datasets, history, pages, prices, streams, transport
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -34,7 +34,9 @@ QUERIES: dict[str, Query] = {
                          "recent_posts_per_user post_excerpts format_activity_dates user_crop_lists user_profiles "
                          "validate_posts_trimmed overview_stats community_feed user_dashboard "
                          "post_engagement_by_category admit_registrations append_new_posts apply_like_events "
-                         "update_last_login persist_community_tables cascade_delete_users"),
+                         "update_last_login persist_community_tables cascade_delete_users merge_duplicate_accounts "
+                         "crop_discussions"),
+    **_public(datasets, "daily_price_dataset reported_price_check"),
     **_public(advice, "best_net_market farmer_crop_prices arrivals_vs_price forecast_monthly_prices fill_trend_gaps"),
     **_public(streams, "stream_like_counts stream_last_login stream_quote_ingest refresh_overview_stream "
                        "stream_new_posts stream_latest_prices"),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from mandiflow.operators import community as C
 from mandiflow.operators import likes as LK
 from mandiflow.operators import registrations as RG
-from mandiflow.plans.sql_parts import plain_number_sql, strip_sql
+from mandiflow.operators.accounts import merge_duplicate_accounts as _merge_duplicate_accounts
+from mandiflow.operators.discussions import crop_discussions as _crop_discussions
+from mandiflow.plans.sql_parts import CLEAN_HISTORY, plain_number_sql, strip_sql
 from mandiflow.session import run_dir
 from mandiflow.sources.sinks import persist_table, read_persisted
 from mandiflow.sources.tables import declared_schema, read_table
@@ -397,3 +399,61 @@ SELECT f.seq, w.admitted, CASE WHEN w.admitted THEN (SELECT max(id) FROM users)
        f.email, f.phone, CASE WHEN w.admitted THEN f.fs END AS farm_size
 FROM forms f JOIN walk w ON w.seq = f.seq
 """
+
+
+def merge_duplicate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge accounts of the same person, store the new users and posts tables, and summarise every person."""
+    out = run_dir(spark, "merged_accounts")
+    users, posts = _merge_duplicate_accounts(_t(spark, tables_dir, "users"), _t(spark, tables_dir, "posts"))
+    forms = {"users": declared_schema("users").add("accounts", "long"), "posts": declared_schema("posts")}
+    persist_table(users, forms["users"], f"{out}/users")
+    persist_table(posts, forms["posts"], f"{out}/posts")
+    written = read_persisted(spark, forms["posts"], f"{out}/posts").groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("posts"))
+    return read_persisted(spark, forms["users"], f"{out}/users").join(written, "id", "left").select(
+        "id", "accounts", "created_at", "last_login", F.coalesce("posts", F.lit(0)).alias("posts"))
+
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = f"""
+WITH RECURSIVE contacts AS (
+  SELECT id, 'e' || lower({strip_sql("email")}) AS contact FROM users WHERE {strip_sql("email")} <> ''
+  UNION ALL
+  SELECT id, 'p' || regexp_replace(phone, '[^0-9]', '', 'g') FROM users WHERE regexp_replace(phone, '[^0-9]', '', 'g') <> ''
+),
+links AS (SELECT DISTINCT a.id, b.id AS other FROM contacts a JOIN contacts b USING (contact)),
+reached AS (SELECT id, id AS other FROM users UNION SELECT r.id, l.other FROM reached r JOIN links l ON l.id = r.other),
+owners AS (SELECT id, min(other) AS person FROM reached GROUP BY id),
+written AS (SELECT user_id, count(*) AS n FROM posts GROUP BY user_id)
+SELECT person AS id, count(*) AS accounts, min(created_at) AS created_at, max(last_login) AS last_login,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS posts
+FROM owners JOIN users USING (id) LEFT JOIN written ON user_id = id GROUP BY person
+"""
+
+
+def crop_discussions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts sorted into threads by the crops they mention and the state of their author, newest first."""
+    return _crop_discussions(*(_t(spark, tables_dir, t) for t in ("posts", "users", "commodity_aliases", "price_history")))
+
+
+def _plain_text_sql(x: str) -> str:
+    return f"regexp_replace(lower({x}), '\\s+', ' ', 'g')"
+
+
+CROP_DISCUSSIONS_SQL = f"""
+WITH {CLEAN_HISTORY.strip()},
+known AS (
+  SELECT commodity_key AS name, commodity_key FROM hist
+  UNION SELECT live_name, lower({strip_sql("canonical")}) FROM commodity_aliases
+  UNION SELECT canonical, lower({strip_sql("canonical")}) FROM commodity_aliases
+),
+names AS (SELECT DISTINCT {_plain_text_sql(strip_sql("name"))} AS name, commodity_key FROM known WHERE {strip_sql("name")} <> '' AND commodity_key <> ''),
+texts AS (SELECT id, {_plain_text_sql("title")} AS text FROM posts UNION ALL SELECT id, {_plain_text_sql("content")} FROM posts),
+near AS (SELECT id, text, name, commodity_key FROM texts JOIN names ON contains(text, name)),
+found AS (
+  SELECT DISTINCT id AS post_id, commodity_key FROM near
+  WHERE regexp_matches(text, '(^|[^\\pL\\p{{Nd}}\\pM])' || regexp_escape(name) || '($|[^\\pL\\p{{Nd}}\\pM])')
+)
+SELECT commodity_key, nullif(lower({strip_sql("u.state")}), '') AS state_key,
+       row_number() OVER (PARTITION BY commodity_key, nullif(lower({strip_sql("u.state")}), '') ORDER BY p.created_at DESC NULLS LAST, post_id DESC) AS position,
+       post_id
+FROM found JOIN posts p ON p.id = post_id LEFT JOIN users u ON u.id = p.user_id
+"""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from mandiflow.plans import advice, community, history, prices, streams, transport
+from mandiflow.plans import advice, community, datasets, history, prices, streams, transport
 from duck_compare import assert_same, duck
 
-MODULES = (advice, prices, history, transport, community, streams)
+MODULES = (advice, datasets, prices, history, transport, community, streams)
 
 
 def _pairs():
