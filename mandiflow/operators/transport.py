@@ -20,6 +20,7 @@ from mandiflow.functions import PLAIN_NUMBER, plain_number, strip
 from mandiflow.operators.joins import bounded_broadcast
 from mandiflow.operators.quotes import clean_prices, market_label, newest_snapshot, request_state
 from mandiflow.operators.rankings import top_k
+from mandiflow.session import checkpointed
 
 AMOUNTS = ("quantity", "price", "distance", "rate_per_km")
 DEFAULT_RATE_PER_KM = 25.0
@@ -195,31 +196,25 @@ def attach_route_distance(shipments: DataFrame, places: DataFrame, routes: DataF
     )
 
 
-def _ranked_board(quotes: DataFrame, by_state: bool, k: int) -> DataFrame:
-    board = newest_board(quotes)
-    keys = ["commodity"]
-    if by_state:
-        board = board.withColumn("state_key", request_state(F.col("state")))
-        keys.append("state_key")
-    ranked = top_k(board, keys, k, highest=True)
-    return ranked.select(*keys, "rank", "market_label", F.col("price").alias("board_price"))
+def _state_leaders(quotes: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best-paying rows of the newest board for each commodity and state, stored once.
 
+    The nationally best are among them, so both scopes start from this table
+    and the board itself is ranked only once.
+    """
+    board = newest_board(quotes).withColumn("state_key", request_state(F.col("state")))
+    ranked = top_k(board, ["commodity", "state_key"], k, highest=True)
+    return checkpointed(ranked.select("commodity", "state_key", "rank", "market_label", "price", "row_ord"))
 
-def opportunities(shipments: DataFrame, quotes: DataFrame, scope: str, k: int = OPPORTUNITY_K) -> DataFrame:
-    """The ``k`` best-paying newest-board markets for each parseable shipment's crop.
 
-    ``scope`` is ``national`` or ``state`` (inside the destination's state).
-    Ranking is by price alone; distance and net revenue do not reorder it.
-    """
+def _alternatives(shipments: DataFrame, leaders: DataFrame, scope: str, k: int) -> DataFrame:
     p = parse_amounts(shipments)
-    ranked = bounded_broadcast(_ranked_board(quotes, scope == "state", k))
     if scope == "state":
-        p = split_market_labels(p)
-        cond = (p["crop"] == ranked["commodity"]) & (p["dest_state"] == ranked["state_key"])
+        p, keys, ranked = split_market_labels(p), {"crop": "commodity", "dest_state": "state_key"}, leaders
     else:
-        cond = p["crop"] == ranked["commodity"]
-    joined = p.join(ranked, cond)
-    return joined.select(
+        keys, ranked = {"crop": "commodity"}, top_k(leaders.drop("rank"), ["commodity"], k, highest=True)
+    ranked = bounded_broadcast(ranked.select(*keys.values(), "rank", "market_label", F.col("price").alias("board_price")))
+    return p.join(ranked, [p[ours] == ranked[theirs] for ours, theirs in keys.items()]).select(
         "shipment_id",
         "rank",
         "market_label",
@@ -230,6 +225,15 @@ def opportunities(shipments: DataFrame, quotes: DataFrame, scope: str, k: int =
     )
 
 
+def opportunities(shipments: DataFrame, quotes: DataFrame, scope: str, k: int = OPPORTUNITY_K) -> DataFrame:
+    """The ``k`` best-paying newest-board markets for each parseable shipment's crop.
+
+    ``scope`` is ``national`` or ``state`` (inside the destination's state).
+    Ranking is by price alone; distance and net revenue do not reorder it.
+    """
+    return _alternatives(shipments, _state_leaders(quotes, k), scope, k)
+
+
 def national_opportunities(shipments: DataFrame, quotes: DataFrame, k: int = OPPORTUNITY_K) -> DataFrame:
     """The five best-paying newest-board markets for each shipment's crop nationally."""
     return opportunities(shipments, quotes, "national", k).drop("origin")
@@ -249,8 +253,9 @@ def opportunity_net_revenue(
     that cost; halves go away from zero. Alternatives without a route keep
     their row with NULL figures.
     """
-    opps = opportunities(shipments, quotes, "national", k).withColumn("scope", F.lit("national")).unionByName(
-        opportunities(shipments, quotes, "state", k).withColumn("scope", F.lit("state"))
+    leaders = _state_leaders(quotes, k)
+    opps = _alternatives(shipments, leaders, "national", k).withColumn("scope", F.lit("national")).unionByName(
+        _alternatives(shipments, leaders, "state", k).withColumn("scope", F.lit("state"))
     )
     routed = attach_route(opps, places, routes, "origin", "market_label")
     km = F.round(F.col("distance_m") / 1000, 0)
