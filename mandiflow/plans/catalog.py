@@ -36,7 +36,7 @@ QUERIES: dict[str, Query] = {
                          "post_engagement_by_category admit_registrations append_new_posts apply_like_events "
                          "update_last_login persist_community_tables cascade_delete_users merge_duplicate_accounts "
                          "crop_discussions"),
-    **_public(datasets, "daily_price_dataset reported_price_check"),
+    **_public(datasets, "daily_price_dataset reported_price_check suggest_aliases"),
     **_public(advice, "best_net_market farmer_crop_prices arrivals_vs_price forecast_monthly_prices fill_trend_gaps"),
     **_public(streams, "stream_like_counts stream_last_login stream_quote_ingest refresh_overview_stream "
                        "stream_new_posts stream_latest_prices"),

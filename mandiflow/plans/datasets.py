@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mandiflow.operators import datasets as DS
 from mandiflow.operators import ingest as IG
+from mandiflow.operators.aliases import suggest_aliases as _suggest_aliases
 from mandiflow.plans.sql_parts import PRICED_QUOTES, plain_number_sql
 from mandiflow.session import run_dir
 from mandiflow.sources import pages as PG
@@ -51,3 +52,8 @@ SELECT crop, destination, count(*) AS reports, median(reported) AS reported_pric
        (median(reported) - any_value(price)) / nullif(any_value(price), 0) * 100 AS difference_pct
 FROM reports LEFT JOIN official USING (crop, destination) GROUP BY crop, destination
 """
+
+
+def suggest_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history commodity that each live commodity name most likely means, to complete the alias list."""
+    return _suggest_aliases(*(read_table(spark, tables_dir, t) for t in ("live_quotes", "commodity_aliases", "price_history")))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from mandiflow.operators.accounts import duplicate_accounts, merge_duplicate_accounts
+from mandiflow.operators.aliases import suggest_aliases
 from mandiflow.operators.datasets import daily_price_dataset, reported_price_check
 from mandiflow.operators.discussions import crop_discussions, crop_mentions, numbered
 from mandiflow.sources.tables import SCHEMAS, read_table
@@ -101,3 +102,28 @@ def test_reported_prices_against_the_latest_quote(spark):
     got = sorted((tuple(r) for r in reported_price_check(spark.createDataFrame(reports, "crop string, destination string, price string"), quotes)
                   .select("destination", "reports", "reported_price", "official_price", "within", "difference_pct").collect()))
     assert got == [("A, Goa", 4, 25.0, 20.0, 2, 25.0), ("B, Goa", 1, 5.0, 0.0, None, None), ("Z", 1, 7.0, None, None, None)]
+
+
+def _suggested(spark, names, aliases, known):
+    quotes = spark.createDataFrame([(n,) for n in names], "commodity string")
+    history = spark.createDataFrame([(k,) for k in known], "commodity_key string")
+    return {r.live_key: r for r in suggest_aliases(quotes, spark.createDataFrame(aliases, SCHEMAS["commodity_aliases"]), history).collect()}
+
+
+def test_suggestions_follow_the_telling_words(spark):
+    names = ["Wheat", "WHEAT RED", "PALAK (LEAFY) RED", "ONION RED", "ONION LOCAL", "RED", "-", "Kiwi", " kiwi "]
+    known = ["wheat", "palak", "onion(kanda)", "red gram", None, "-"]
+    got = _suggested(spark, names, [("KIWI", "Onion")], known)
+    assert {k: r.suggestion for k, r in got.items()} == {
+        "WHEAT": "wheat", "WHEAT RED": "wheat", "PALAK (LEAFY) RED": "palak", "ONION RED": "onion(kanda)", "ONION LOCAL": "onion(kanda)",
+        "RED": None, "-": "-", "KIWI": None}
+    assert got["WHEAT"].score == 1 and got["KIWI"].score is None and got["KIWI"].canonical_key == "onion"
+    others = _suggested(spark, names, [("WHEAT RED", "Onion(Kanda)")], known)
+    assert {k: (r.suggestion, r.score) for k, r in others.items()} == {k: (r.suggestion, r.score) for k, r in got.items()}
+
+
+def test_suggestions_agree_with_the_alias_list(spark, sf001):
+    from mandiflow.plans.datasets import suggest_aliases as query
+
+    mapped = query(spark, sf001).where("canonical_key is not null").collect()
+    assert sum(r.suggestion == r.canonical_key for r in mapped) >= 0.9 * len(mapped) > 0
