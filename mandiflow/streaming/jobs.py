@@ -16,11 +16,14 @@ from mandiflow.sources.tables import SCHEMAS
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` (``<table>*.parquet``) arriving in ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the rows of ``table`` arriving in ``folder``, with the declared schema.
+
+    They come as ``<table>*.parquet``, each a file or, as Spark writes tables, a folder of files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _run(writer, trigger: dict, checkpoint: str, wait: bool = True):
@@ -258,7 +261,7 @@ def run_overview_refresh(spark: SparkSession, folder: str, out: str, trigger: di
 
 def current_overview(spark: SparkSession, users: DataFrame, out: str) -> DataFrame:
     """The last good counts (largest snapshot among good pages) with the farmer count."""
-    results = spark.read.schema(OVERVIEW_SCHEMA).parquet(f"{out}/results")
+    results = _stored(spark, OVERVIEW_SCHEMA, f"{out}/results")
     best = results.agg(F.max_by(F.struct("snapshot_id", "markets", "commodities", "states"), "snapshot_id").alias("r"))
     farmers = C.farmer_count(users)
     return best.select(

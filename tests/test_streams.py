@@ -150,6 +150,25 @@ def test_overview_stream_equals_batch_counts(spark, sf001):
         batch.farmers, batch.markets, batch.commodities, batch.states)
 
 
+def test_streams_read_tables_that_are_folders_of_files(spark):
+    # Made-up pages and events, written by Spark as folders.
+    arrivals, out = tempfile.mkdtemp(prefix="folders-"), tempfile.mkdtemp(prefix="folders-out-")
+    users = spark.createDataFrame([], SCHEMAS["users"])
+    J.run_overview_refresh(spark, arrivals, f"{out}/overview")
+    assert J.current_overview(spark, users, f"{out}/overview").collect() == []
+
+    row = "<tr>" + "".join(f"<td>{c}</td>" for c in ("Goa", "Mapusa", "Onion", "10", "20", "30")) + "</tr>"
+    pages = [(i, datetime(2025, 1, i), f"<table><tbody class='tbodya'><tr><td>State</td></tr>{row * i}</tbody></table>") for i in (1, 2)]
+    spark.createDataFrame(pages, SCHEMAS["quote_pages"]).repartition(2).write.parquet(f"{arrivals}/quote_pages.parquet")
+    events = [(i, datetime(2025, 1, 1), 7, "like", 1, None) for i in range(3)]
+    spark.createDataFrame(events, SCHEMAS["site_events"]).repartition(2).write.parquet(f"{arrivals}/site_events.parquet")
+
+    J.run_overview_refresh(spark, arrivals, f"{out}/overview")
+    assert [tuple(r) for r in J.current_overview(spark, users, f"{out}/overview").collect()] == [(2, 0, 1, 1, 1)]
+    J.run_like_counts(spark, arrivals, spark.createDataFrame([(1, 5)], "id long, likes long"), f"{out}/likes")
+    assert [tuple(r) for r in J.current_like_counts(spark, f"{out}/likes").collect()] == [(1, 8)]
+
+
 def test_overview_refresh_on_a_timer(spark, sf001):
     arrivals = tempfile.mkdtemp(prefix="overview-timer-")
     pq.write_table(pq.read_table(os.path.join(sf001, "quote_pages.parquet")),
