@@ -33,8 +33,8 @@ from mandiflow.session import ship_package
 
 #: Id pairs whose corpus counts a task holds at once, about.
 PAIRS_AT_ONCE = 4_000_000
-#: Characters of words that a task remembers before it starts afresh.
-REMEMBERED = 5_000_000
+#: Characters of new words after which a task forgets those that it has not used since the last time.
+REMEMBERED = 1_500_000
 
 #: Where a space stands alone between two words, it starts a token of either tokenizer.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -90,6 +90,7 @@ class Aligner:
         self.code = np.uint32 if len(self.bytes_a) * len(names) <= 1 << 32 else np.uint64
         self.splits = not any("▁" in p.lstrip("▁") for p in names)
         self.seen: dict[str, tuple[int, str, bytes]] = {}
+        self.older: dict[str, tuple[int, str, bytes]] = {}
         self.unspelt: set[str] = set()
         self.size = 0
 
@@ -127,10 +128,13 @@ class Aligner:
         """``n_a, n_b, n_groups, n_links, groups, links`` of each text; links are packed ``id_a * vocabulary_b + id_b``."""
         words = [self._words(t) if t else [] for t in texts]
         if self.size > REMEMBERED:
-            self.seen, self.unspelt, self.size = {}, set(), 0
-        seen = self.seen
-        new = list({w for ws in words for w in ws if w not in seen})
+            self.seen, self.older, self.size = {}, self.seen, 0
+            self.unspelt &= self.older.keys()
+        seen, older = self.seen, self.older
+        new = set().union(*words).difference(seen)
         self.size += sum(map(len, new))
+        seen.update([(w, older[w]) for w in new if w in older])
+        new = [w for w in new if w not in older]
         joined = [w for w in new if w == w.strip() and w]
         runs = [joined[at : at + 500] for at in range(0, len(joined), 500)] + [[w] for w in new if w != w.strip() or not w]
         for at in range(0, len(runs), 16):  # the tokenizers' own results are large
@@ -158,10 +162,15 @@ def _aligner(byte_level: str, pieces: str) -> Aligner:
     return _ALIGNERS[byte_level, pieces]
 
 
+def _forget_aligners() -> None:
+    """Free what a worker has kept of its alignment tasks, for the tasks that only count."""
+    _ALIGNERS.clear()
+
+
 def _align_rows(byte_level: str, pieces: str):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_level, pieces)
-        for ids, texts in text_chunks(batches, chars=3_000_000):
+        for ids, texts in text_chunks(batches, chars=1_500_000):
             a, b, groups, n_links, text, links = zip(*aligner(texts), strict=True)
             digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in text]
             yield pa.RecordBatch.from_arrays(
@@ -179,6 +188,7 @@ def _codes(column: pa.Array, code: type) -> tuple[np.ndarray, np.ndarray]:
 
 def _pair_counter(code: type):
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_aligners()
         for batch in batches:
             found, n = np.unique(_codes(batch.column(0), code)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "n"])
@@ -188,6 +198,7 @@ def _pair_counter(code: type):
 
 def _scorer(table, code: type):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_aligners()
         pairs, n, best = table.value
         for batch in batches:
             codes, cut = _codes(batch.column(1), code)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from mandiflow.llm import token_alignment
 from mandiflow.llm.token_alignment import Aligner, align_tokens, default_pieces
 from mandiflow.llm.token_ids import default_tokenizer
 
@@ -70,3 +72,19 @@ def test_alignment_of_no_texts(spark):
     assert table.count() == pairs.count() == 0
     table, _ = align_tokens(spark.createDataFrame([(1, None), (None, "")], docs.schema))
     assert sorted(tuple(r) for r in table.collect() if r.doc_id) == [(1, 0, 0, 0, 0, 0, 0, "")] and table.count() == 2
+
+
+def test_words_in_use_are_remembered_and_others_forgotten(monkeypatch):
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 300)
+    small, fresh = Aligner(default_tokenizer(), default_pieces()), Aligner(default_tokenizer(), default_pieces())
+    for at in range(0, 1000, 50):  # made-up words; the one with a block sign is spelt otherwise by a tokenizer
+        texts = [" ".join(f"word{i}" for i in range(at, at + 50)) + " common", "spelt▁otherwise common"]
+        assert small(texts) == fresh(texts)
+    assert "common" in small.seen and "word0" not in small.seen | small.older
+    assert len(small.seen | small.older) < 200
+
+
+def test_counting_tasks_free_what_alignment_tasks_kept():
+    token_alignment._aligner(default_tokenizer(), default_pieces())
+    assert list(token_alignment._pair_counter(np.uint32)(iter([]))) == []
+    assert not token_alignment._ALIGNERS
