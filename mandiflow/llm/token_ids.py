@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
+from itertools import pairwise
 
 import numpy as np
-
-#: Texts in which a space touches other white space are encoded as a whole: only elsewhere is a space always where a token starts.
-_WIDE_SPACE = re.compile(r" \s|\s ")
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def default_tokenizer() -> str:
@@ -21,35 +20,74 @@ class Encoder:
 
     The tokenizer never joins a word with the space after it, so the ids of a
     text are those of its words with their leading spaces, one after another.
-    The memory holds ``remembered`` words at most and is then started afresh.
-    The name of a special token in a text gives that token's id, as in a plain
-    call of the tokenizer.
+    Texts in which a space touches other white space are encoded as a whole.
+    New words are encoded many at a time; each begins where a token begins with
+    a space. When more than ``remembered`` words are new since the last time,
+    those not used since are forgotten. The name of a special token in a text
+    gives that token's id, as in a plain call of the tokenizer.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(self.tokenizer.get_vocab_size())])
+        # A text's first word has no space before it and is kept with one, all others without theirs.
         self.seen: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.remembered = remembered
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``, which are not in ``seen``."""
+        seen, older = self.seen, self.older
+        seen.update([(w, older[w]) for w in words if w in older])
+        new = words.difference(seen)
+        alone = [w for w in new if not w or w != w.strip()]
+        inner = list(new.difference(alone))
+        runs = [inner[at : at + 500] for at in range(0, len(inner), 500)]
+        for at in range(0, len(runs), 32):  # the tokenizer's own results are large
+            some = runs[at : at + 32]
+            for run, ids in zip(some, self._encode([" " + " ".join(run) for run in some]), strict=True):
+                starts = np.flatnonzero(self.spaced[np.frombuffer(ids, np.uint32)]) * 4
+                if len(starts) == len(run):
+                    edges = [*starts.tolist(), len(ids)]
+                    seen.update(zip(run, [ids[a:b] for a, b in pairwise(edges)], strict=True))
+                else:
+                    alone += run
+        seen.update(zip(alone, self._encode([w[1:] if w[:1] == " " else " " + w for w in alone]), strict=True))
+
     def __call__(self, texts: list[str], end: int) -> list[np.ndarray]:
         """The ids of each text, and ``end`` after them, as unsigned 32-bit integers."""
-        last = array("I", [end]).tobytes()
-        pieces = [[t] if _WIDE_SPACE.search(t) else _words(t) for t in texts]
-        if len(self.seen) > self.remembered:
-            self.seen = {}
-        seen = self.seen
-        new = list({p for ps in pieces if len(ps) > 1 for p in ps if p not in seen})
-        seen.update(zip(new, self._encode(new), strict=True))
-        whole = iter(self._encode([ps[0] for ps in pieces if len(ps) == 1]))
-        return [np.frombuffer((b"".join(map(seen.__getitem__, ps)) if len(ps) > 1 else next(whole)) + last, "<u4") for ps in pieces]
+        if not texts:
+            return []
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded, cut = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        words, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+        first, last = cut[:-1], cut[1:] - 1
 
+        # White space at an end of a word touches a space, but not at the start or end of the text.
+        length = pc.binary_length(coded.dictionary).to_numpy()
+        before, after = ((length == 0) | (pc.binary_length(trim(coded.dictionary)).to_numpy() < length)
+                         for trim in (pc.utf8_ltrim_whitespace, pc.utf8_rtrim_whitespace))
+        before, after = before[at], after[at]
+        before[first], after[last] = False, False
+        wide = np.logical_or.reduceat(before | after, first)
+
+        at[first], words = np.arange(len(texts)) + len(words), words + [" " + words[i] for i in at[first]]
+        if len(self.seen) > self.remembered:
+            self.seen, self.older = {}, self.seen
+        self._learn(set(words).difference(self.seen))
+        found = list(map(self.seen.__getitem__, words))
+        ids, size = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        start, size = (np.cumsum(size) - size)[at], size[at]
+        ends = np.cumsum(size)
+        ids = ids[np.repeat(start - ends + size, size) + np.arange(ends[-1])]
 
-def _words(text: str) -> list[str]:
-    first, *rest = text.split(" ")
-    return [first, *[" " + w for w in rest]]
+        whole = iter(self._encode([texts[i] for i in np.flatnonzero(wide)]))
+        edges = [0, *ends[last].tolist()]
+        return [np.append(np.frombuffer(next(whole), "<u4") if w else ids[a:b], np.uint32(end))
+                for w, (a, b) in zip(wide.tolist(), pairwise(edges), strict=True)]

@@ -259,3 +259,16 @@ def test_pages_and_archives_accept_an_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string, text string")
     assert page_text.extract_pages(pages).count() == 0
     assert warc_bundles.read_bundles(warc_bundles.write_bundles(pages, run_dir(spark, "t"))).count() == 0
+
+
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    # Made-up texts; memory for 20 words, so that words are also forgotten and learnt again.
+    encode, calls = Encoder(default_tokenizer(), 20), []
+    texts = [" ".join(f"{w}{i}" for i in range(at, at + 60)) for at in range(0, 300, 30) for w in ("word", "it's", "é.\nNew")]
+    texts += ["", " ", "a  b", "\nstart", "end\n", " lead", "a \n b", "x<|endoftext|> y <|endoftext|>", "\u3000a \u00a0b"]
+    plain = [e.ids + [7] for e in encode.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    own = encode._encode
+    monkeypatch.setattr(encode, "_encode", lambda some: calls.extend(some) or own(some))
+    found = [ids.tolist() for at in range(0, len(texts), 5) for ids in encode(texts[at : at + 5], 7)]
+    assert found == plain
+    assert len(calls) < 60
