@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandiflow.llm.tables import read, text_chunks
+from mandiflow.llm.tables import learnt, read, text_chunks
 from mandiflow.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -254,17 +254,20 @@ def fit_finder(docs: DataFrame, rows: int = TRAINING_DOCS) -> np.ndarray:
 
     picked = docs.where("text rlike '[0-9@]'").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left_semi")
-    found = sorted({r[0].replace("\n", " ") for r in sample.mapInArrow(cut, "passage string").collect()})
-    texts, labels = [], []
-    for number, text in enumerate(found[: 2 * rows]):
-        spans = pattern_spans(text)
-        texts.append(text)
-        labels.append(spans)
-        if spans and number % 3 == 0:
-            text, spans = _rewritten(text, spans, number)
+
+    def learn(found: list[tuple]) -> np.ndarray:
+        texts, labels = [], []
+        for number, text in enumerate(sorted({r[0].replace("\n", " ") for r in found})[: 2 * rows]):
+            spans = pattern_spans(text)
             texts.append(text)
             labels.append(spans)
-    return train(texts, labels)
+            if spans and number % 3 == 0:
+                text, spans = _rewritten(text, spans, number)
+                texts.append(text)
+                labels.append(spans)
+        return train(texts, labels)
+
+    return learnt(sample.mapInArrow(cut, "passage string"), learn)
 
 
 def added_spans(texts: list[str], known: list[list[Span]], weights: np.ndarray) -> list[list[Span]]:

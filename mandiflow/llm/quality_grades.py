@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandiflow.llm.tables import read, text_chunks
+from mandiflow.llm.tables import learnt, read, text_chunks
 from mandiflow.llm.text_model import Features, fit, graded_features, scores, sigmoid, telling_features
 from mandiflow.llm.words import Words
 from mandiflow.session import ship_package
@@ -41,8 +41,7 @@ def ratings(labels: DataFrame) -> DataFrame:
 def fit_grades(docs: DataFrame, rated: DataFrame, grades: int = GRADES, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds learnt from at most ``rows`` of the ``docs`` with a grade in ``rated``."""
     ship_package(docs.sparkSession)
-    found = graded_features(docs, rated, rows)
-    return fit(Features(found, telling_features(found, LEAST_SHARE)), grades)
+    return learnt(graded_features(docs, rated, rows), lambda found: fit(Features(found, telling_features(found, LEAST_SHARE)), grades))
 
 
 def grade_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep_chance: float = KEEP_CHANCE) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandiflow.llm.tables import read, text_chunks
+from mandiflow.llm.tables import learnt, read, text_chunks
 from mandiflow.llm.text_model import Features, fit, graded_features, scores, sigmoid, telling_features
 from mandiflow.llm.words import SPACE, Words, mix
 from mandiflow.session import ship_package
@@ -64,7 +64,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     of the at most ``rows`` labelled texts is held back to calibrate.
     """
     ship_package(docs.sparkSession)
-    found = graded_features(docs, labels, rows)
+    return learnt(graded_features(docs, labels, rows), _calibrated)
+
+
+def _calibrated(found: list) -> tuple[np.ndarray, float, float]:
+    """The model of ``fit_quality`` from its feature rows."""
     train = [r for i, r in enumerate(found) if i % 5]
     used = telling_features(train, LEAST_SHARE)
     weights, _ = fit(Features(train, used), 2)

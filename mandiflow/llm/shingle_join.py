@@ -16,9 +16,10 @@ prefix is long cannot link with anything and goes no further.
 
 Groups that share a shingle are not paired all with all. Each group first meets
 one other; then, round by round, a few groups of each list (one, six,
-twenty-four, ...) meet the rest of it. Pairs already known to be connected are left out, so a family of thousands of
-near copies costs about one comparison per member. No pair that could join
-two components is skipped.
+twenty-four, ...) meet the rest of it. Pairs already known to be connected are
+left out, so a family of thousands of near copies costs about one comparison
+per member. Once few pairs are left in all lists, one last round compares them
+all. No pair that could join two components is skipped.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ from mandiflow.session import ship_package
 
 WORDS = 5
 PERCENT = 80
+#: When the lists hold no more pairs than this, all of them are compared in one round.
+LAST_PAIRS = 1_000_000
 #: Shingles counted together in one task, about.
 RANGE_SHINGLES = 1_500_000
 #: A shingle in more documents of a chunk than this is sent once, with its count.
@@ -256,8 +259,11 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         split = (lists.join(members, "g").join(labels, "node").groupBy("token", "length")
                  .agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y and length > " + str(low)))
         lists = stored(lists.join(split.select("token"), "token", "left_semi"), "shingles")
-        if lists.isEmpty():
+        longest, pairs_left = lists.agg(F.max("length"), F.sum("length") / 2).first()
+        if longest is None:
             break
+        if pairs_left <= LAST_PAIRS:
+            high = max(high, longest + 1)
         ends = members.join(labels, "node").groupBy("g").agg(F.min("label").alias("x"), F.max("label").alias("y"))
         labelled = lists.join(ends, "g")
         hubs = labelled.select("token", F.col("g").alias("h"), F.col("n").alias("m"), F.col("pos").alias("at"),

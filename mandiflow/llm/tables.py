@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mandiflow.session import run_dir
 
@@ -24,6 +27,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def learnt(sample: DataFrame, learn: Callable[[list[tuple]], Any]) -> Any:
+    """What ``learn`` returns for the rows of a bounded ``sample``, in their order.
+
+    It runs in one task, so that neither the rows nor the memory it works in
+    burden the driver, which gets the result alone.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(learn(rows))], pa.binary())], names=["result"])
+
+    ordered = sample.withColumn("_place", F.monotonically_increasing_id()).repartition(1).sortWithinPartitions("_place").drop("_place")
+    result = ordered.mapInArrow(run, "result binary").collect()
+    return pickle.loads(result[0][0]) if result else learn([])  # no rows may mean no task
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], docs: int = 4096, chars: int = 3_000_000) -> Iterator[tuple[list, list]]:
     """The rows of ``(id, text)`` batches as chunks of ids and texts, bounded in number and in characters.
 

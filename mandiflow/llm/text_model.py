@@ -142,7 +142,7 @@ class Features:
         return np.bincount(self.row, weights[self.column] * self.value, len(self.grade))
 
 
-def graded_features(docs: DataFrame, grades: DataFrame, limit: int) -> list:
+def graded_features(docs: DataFrame, grades: DataFrame, limit: int) -> DataFrame:
     """Feature rows of at most ``limit`` of the ``docs(doc_id, text)`` with one of ``grades(doc_id, grade)``.
 
     They are drawn by a hash of the id before any text is read.
@@ -150,7 +150,7 @@ def graded_features(docs: DataFrame, grades: DataFrame, limit: int) -> list:
     picked = (docs.select("doc_id").join(grades.dropDuplicates(["doc_id"]), "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     return (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.col("grade").cast("int"), "text")
-            .mapInArrow(_feature_rows, "grade int, columns binary, values binary").collect())
+            .mapInArrow(_feature_rows, "grade int, columns binary, values binary"))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

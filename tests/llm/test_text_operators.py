@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from mandiflow.llm import id_coder, packing, page_text, personal_data, quality_grades, quality_rules, shingle_join, source_mix, warc_bundles
+from mandiflow.llm.tables import learnt
 from mandiflow.llm.token_ids import Encoder, default_tokenizer
 from mandiflow.session import run_dir
 
@@ -272,3 +274,26 @@ def test_new_words_are_encoded_many_at_a_time(monkeypatch):
     found = [ids.tolist() for at in range(0, len(texts), 5) for ids in encode(texts[at : at + 5], 7)]
     assert found == plain
     assert len(calls) < 60
+
+
+def test_models_are_learnt_outside_the_driver(spark):
+    rows = spark.range(0, 1000, 1, 7).selectExpr("id", "cast(id as string) as name")
+    process, seen = learnt(rows, lambda found: (os.getpid(), found))
+    assert process != os.getpid()
+    assert seen == [(i, str(i)) for i in range(1000)]
+    assert learnt(rows.where("id < 0"), len) == 0
+
+
+def test_few_pairs_are_compared_in_one_last_round(spark, monkeypatch):
+    # four families of copies; the rarest passage stands in one text of each and links none of them
+    bodies = [" ".join(f"b{k}x{i}" for i in range(60)) for k in range(4)]
+    texts = [" ".join([*WORDS[:8], body]) for body in bodies] + bodies * 6
+    docs, write, writes, found = _docs(spark, texts), shingle_join.stored, [], []
+    monkeypatch.setattr(shingle_join, "stored", lambda df, job: writes.append(job) or write(df, job))
+    for pairs in (shingle_join.LAST_PAIRS, 0):
+        monkeypatch.setattr(shingle_join, "LAST_PAIRS", pairs)
+        writes.clear()
+        found.append((sorted(map(tuple, shingle_join.near_copies(docs).collect())), len(writes)))
+    (at_once, few), (by_rounds, many) = found
+    assert at_once == by_rounds and {row[2] for row in at_once} == {0, 1, 2, 3}
+    assert few < many
