@@ -297,3 +297,29 @@ def test_few_pairs_are_compared_in_one_last_round(spark, monkeypatch):
     (at_once, few), (by_rounds, many) = found
     assert at_once == by_rounds and {row[2] for row in at_once} == {0, 1, 2, 3}
     assert few < many
+
+
+def test_words_are_encoded_once_whatever_follows_them(monkeypatch):
+    # Made-up texts: the same words before other punctuation and line ends.
+    encode, calls = Encoder(default_tokenizer()), []
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}é" for i in range(300)]
+    texts = [" ".join(w + mark for w in words) + " end" for mark in ("", ",", ".", "?", "\nand", ".\n\nBut", "'s", "-x")]
+    texts += ["a\t\n b", "a\n\n", "a \n\n\nb.", "\u2003a, b", "\x01a \x01b \x02", " \xa0<|endoftext|>a"]
+    plain = [e.ids + [7] for e in encode.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    own = encode._encode
+    monkeypatch.setattr(encode, "_encode", lambda some: calls.extend(some) or own(some))
+    assert [ids.tolist() for ids in encode(texts, 7)] == plain
+    assert sum(map(len, calls)) < 2 * len(texts[0])
+
+
+def test_blocks_of_a_file_share_what_was_learnt():
+    # Made-up ids: 400 phrases of 8 ids in random order, so most ids follow from the two before them.
+    rng = np.random.default_rng(3)
+    ids = rng.integers(0, 50_000, (400, 8))[rng.integers(0, 400, 40_000)].ravel().astype("<u4")
+    data = id_coder.pack_file([1], [ids])
+    assert (id_coder.unpack_file(data)[2] == ids).all()
+    assert len(data) * 8 < 3 * len(ids)
+    with pytest.raises(ValueError, match="damaged"):
+        id_coder.unpack_file(data[:-4])
+    with pytest.raises(ValueError, match="damaged"):
+        id_coder.unpack_file(data[:-900] + bytes([data[-900] ^ 1]) + data[-899:])
